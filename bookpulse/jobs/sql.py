@@ -276,3 +276,7 @@ SELECT parent_asin, asin, parent_title, parent_category,
        ',"3.0":' || count_if(rating = 3.0) || ',"4.0":' || count_if(rating = 4.0) ||
        ',"5.0":' || count_if(rating = 5.0) || '}}' AS rating_distribution
 FROM base GROUP BY parent_asin, asin, parent_title, parent_category"""
+
+# Landed lines of the review and catalogue feeds, one row per line.
+LANDED_REVIEW_LINES_SQL = "SELECT line FROM review_lines"
+LANDED_PRODUCT_LINES_SQL = "SELECT line FROM product_lines"

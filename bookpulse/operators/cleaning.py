@@ -6,7 +6,7 @@ compiles into one whole-stage-codegen span with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookpulse.functions.calendar import with_utc_calendar, year_start_seconds
@@ -22,12 +22,9 @@ FIRST_YEAR = 1990
 LAST_YEAR = 2025
 
 
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Keep rows with a rating and non-blank text, asin and user_id.
-
-    ``parent_asin`` is not required. Dropped rows are not quarantined.
-    """
-    return df.filter(
+def is_complete() -> Column:
+    """A rating and non-blank text, asin and user_id are present."""
+    return (
         F.col("rating").isNotNull()
         & ~is_blank("text")
         & ~is_blank("asin")
@@ -35,6 +32,14 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     )
 
 
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """Keep rows with a rating and non-blank text, asin and user_id.
+
+    ``parent_asin`` is not required. Dropped rows are not quarantined.
+    """
+    return df.filter(is_complete())
+
+
 def normalize_fields(df: DataFrame) -> DataFrame:
     """Trim the key and text fields and fill defaults for missing values.
 
@@ -53,20 +58,33 @@ def normalize_fields(df: DataFrame) -> DataFrame:
     )
 
 
+def event_seconds() -> Column:
+    """Whole seconds of the epoch-millisecond ``timestamp`` (integer division)."""
+    return F.expr("`timestamp` div 1000")
+
+
+def in_year_range(first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> Column:
+    """The event second lies in the inclusive UTC year range (NULL is outside).
+
+    The range is checked on the integer seconds before any timestamp is built,
+    so extreme values cannot overflow.
+    """
+    seconds = event_seconds()
+    return seconds.isNotNull() & (seconds >= F.lit(year_start_seconds(first_year))) & (
+        seconds < F.lit(year_start_seconds(last_year + 1))
+    )
+
+
 def parse_review_time(df: DataFrame, first_year: int = FIRST_YEAR,
                       last_year: int = LAST_YEAR) -> DataFrame:
     """Turn epoch milliseconds into ``review_time`` truncated to whole seconds.
 
     Rows whose time is NULL or falls outside the inclusive year range (UTC)
-    are dropped. The range is checked on the integer seconds before any
-    timestamp is built, so extreme values cannot overflow. Adds the UTC
-    calendar columns ``year``, ``month``, ``day`` and ``date_str``.
+    are dropped. Adds the UTC calendar columns ``year``, ``month``, ``day``
+    and ``date_str``.
     """
-    seconds = F.expr("`timestamp` div 1000")
-    lo = year_start_seconds(first_year)
-    hi = year_start_seconds(last_year + 1)
-    kept = df.filter((seconds >= F.lit(lo)) & (seconds < F.lit(hi)))
-    return with_utc_calendar(kept.withColumn("review_time", F.timestamp_seconds(seconds)))
+    kept = df.filter(in_year_range(first_year, last_year))
+    return with_utc_calendar(kept.withColumn("review_time", F.timestamp_seconds(event_seconds())))
 
 
 def clean_reviews(df: DataFrame, first_year: int = FIRST_YEAR,

@@ -27,10 +27,11 @@ def keyed_listings(raw: DataFrame) -> DataFrame:
     return raw.filter(~is_blank("parent_asin"))
 
 
-def product_attributes(raw: DataFrame) -> DataFrame:
+def product_attributes(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trimmed key, title, department and leaf category of each keyed listing,
-    with defaults; one row per raw listing."""
+    with defaults; one row per raw listing. Columns in ``keep`` are carried."""
     return keyed_listings(raw).select(
+        *keep,
         trim_spaces("parent_asin").alias("parent_asin"),
         F.coalesce(trim_spaces("title"), F.lit(UNKNOWN_PARENT_TITLE)).alias("parent_title"),
         F.coalesce(trim_spaces("main_category"), F.lit(UNKNOWN_MAIN_CATEGORY)).alias("main_category"),

@@ -30,8 +30,7 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def _object_kind(spark: SparkSession, name: str) -> str | None:
-    database, _, table = name.rpartition(".")
-    if not spark.catalog.tableExists(table, database or None):
+    if not spark.catalog.tableExists(name):
         return None
     return spark.catalog.getTable(name).tableType
 
