@@ -74,3 +74,10 @@ class Run:
         from bookpulse.operators.products import enrich_with_products
 
         return enrich_with_products(self.silver_frames.silver, self.products)
+
+    @cached_property
+    def sample(self) -> DataFrame:
+        """The rule-based enrichment sample over the lazily computed base."""
+        from bookpulse.operators.sampling import purposeful_sample
+
+        return purposeful_sample(self.lazy_base)

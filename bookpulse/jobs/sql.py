@@ -280,3 +280,148 @@ FROM base GROUP BY parent_asin, asin, parent_title, parent_category"""
 # Landed lines of the review and catalogue feeds, one row per line.
 LANDED_REVIEW_LINES_SQL = "SELECT line FROM review_lines"
 LANDED_PRODUCT_LINES_SQL = "SELECT line FROM product_lines"
+
+# Rule-based sample: listed years and ratings, eligible non-NULL parents.
+SAMPLE_CTE = BASE_CTE + """,
+recent AS (
+    SELECT * FROM base WHERE year IN (2022, 2023) AND rating IN (1.0, 2.0, 4.0, 5.0)
+),
+eligible AS (
+    SELECT parent_asin, count(*) AS review_count FROM recent GROUP BY parent_asin HAVING count(*) >= 20
+),
+sample AS (
+    SELECT r.* FROM recent r WHERE r.parent_asin IN (SELECT parent_asin FROM eligible WHERE parent_asin IS NOT NULL)
+)"""
+
+# Tokens, normalised tokens, lemmas and terms of every sample row.
+TERMS_CTE = SAMPLE_CTE + r""",
+lemma_map AS (
+    SELECT map_from_entries(list(struct_pack(k := form, v := lemma))) AS m FROM lemma_forms
+),
+stop_list AS (
+    SELECT list(lower(word)) AS words FROM stop_words
+),
+tokenized AS (
+    SELECT user_id, asin, regexp_extract_all(text_processed, '[^ \t\n\r\f\v]+') AS tokens FROM sample
+),
+normalized AS (
+    SELECT user_id, asin,
+           list_filter(list_transform(tokens, lambda t: regexp_replace(lower(t), '[^a-z0-9_]', '', 'g')),
+                       lambda t: t <> '') AS tokens
+    FROM tokenized
+),
+lemmatized AS (
+    SELECT user_id, asin, list_transform(tokens, lambda t: coalesce(lemma_map.m[t], t)) AS tokens
+    FROM normalized, lemma_map
+),
+termed AS (
+    SELECT user_id, asin, list_filter(tokens, lambda t: NOT list_contains(stop_list.words, lower(t))) AS terms
+    FROM lemmatized, stop_list
+),
+weight_map AS (
+    SELECT map_from_entries(list(struct_pack(k := term, v := weight))) AS m FROM sentiment_terms
+),
+scored AS (
+    SELECT user_id, asin, terms,
+           1.0 / (1.0 + exp(-coalesce(list_sum(list_transform(terms, lambda t: coalesce(weight_map.m[t], 0.0))), 0.0)))
+               AS positive_probability
+    FROM termed, weight_map
+),
+labelled AS (
+    SELECT user_id, asin, terms, positive_probability, 1.0 - positive_probability AS negative_probability,
+           CASE WHEN positive_probability >= 0.6 THEN 'positive'
+                WHEN 1.0 - positive_probability >= 0.6 THEN 'negative' ELSE 'neutral' END AS sentiment_label,
+           CASE WHEN positive_probability >= 0.6 THEN positive_probability
+                WHEN 1.0 - positive_probability >= 0.6 THEN 1.0 - positive_probability ELSE 0.0 END
+               AS sentiment_score
+    FROM scored
+),
+enriched_rows AS (
+    SELECT s.*, l.sentiment_label, l.sentiment_score
+    FROM sample s JOIN labelled l USING (user_id, asin)
+    WHERE len(l.terms) > 0
+)"""
+
+ELIGIBLE_PARENTS_SQL = f"WITH {SAMPLE_CTE} SELECT parent_asin, review_count FROM eligible"
+
+PURPOSEFUL_SAMPLE_SQL = f"WITH {SAMPLE_CTE} SELECT * FROM sample"
+
+ASSESS_SAMPLE_SIZE_SQL = f"""WITH {SAMPLE_CTE},
+n AS (SELECT count(*) AS sample_count FROM sample)
+SELECT sample_count, sample_count * 100.0 / 2000000 AS percent_of_target,
+       CASE WHEN sample_count < 1500000 THEN 'too small' WHEN sample_count > 2500000 THEN 'too large'
+            ELSE 'within' END AS verdict,
+       sample_count = 0 AS is_empty, sample_count < 1000 AS under_minimum
+FROM n"""
+
+TOKENIZE_REVIEW_TEXT_SQL = f"WITH {TERMS_CTE} SELECT user_id, asin, tokens FROM tokenized"
+
+NORMALIZE_REVIEW_TOKENS_SQL = f"WITH {TERMS_CTE} SELECT user_id, asin, tokens FROM normalized"
+
+LEMMATIZE_REVIEW_TOKENS_SQL = f"WITH {TERMS_CTE} SELECT user_id, asin, tokens FROM lemmatized"
+
+REMOVE_REVIEW_STOP_WORDS_SQL = f"WITH {TERMS_CTE} SELECT user_id, asin, terms FROM termed"
+
+REVIEW_TERMS_SQL = f"WITH {TERMS_CTE} SELECT user_id, asin, terms FROM termed WHERE len(terms) > 0"
+
+VOCABULARY_CTE = TERMS_CTE + """,
+docs AS (SELECT user_id, asin, terms FROM termed WHERE len(terms) > 0),
+occurrences AS (SELECT unnest(terms) AS term FROM docs),
+doc_terms AS (SELECT unnest(list_distinct(terms)) AS term FROM docs),
+term_counts AS (
+    SELECT o.term, o.term_count, d.doc_count
+    FROM (SELECT term, count(*) AS term_count FROM occurrences GROUP BY term) o
+    JOIN (SELECT term, count(*) AS doc_count FROM doc_terms GROUP BY term) d USING (term)
+),
+vocabulary AS (
+    SELECT term, CAST(row_number() OVER (ORDER BY term_count DESC, term ASC) - 1 AS INTEGER) AS term_index,
+           term_count, doc_count
+    FROM term_counts WHERE doc_count >= 5
+    ORDER BY term_count DESC, term ASC LIMIT 10000
+)"""
+
+BUILD_TERM_VOCABULARY_SQL = f"WITH {VOCABULARY_CTE} SELECT * FROM vocabulary"
+
+TERM_COUNT_VECTORS_SQL = f"""WITH {VOCABULARY_CTE},
+doc_occurrences AS (SELECT user_id, asin, unnest(terms) AS term FROM docs)
+SELECT user_id, asin, v.term_index, term, count(*) AS term_count
+FROM doc_occurrences JOIN vocabulary v USING (term)
+GROUP BY user_id, asin, v.term_index, term"""
+
+SCORE_SENTIMENT_TERMS_SQL = f"""WITH {TERMS_CTE}
+SELECT user_id, asin, positive_probability, negative_probability FROM labelled"""
+
+LABEL_SENTIMENT_SQL = f"""WITH {TERMS_CTE}
+SELECT user_id, asin, sentiment_label, sentiment_score FROM labelled"""
+
+SENTIMENT_BY_PARENT_SQL = f"""WITH {TERMS_CTE}
+SELECT parent_asin, sentiment_label, count(*) AS review_count, avg(rating) AS avg_rating,
+       avg(sentiment_score) AS avg_sentiment_score
+FROM enriched_rows GROUP BY parent_asin, sentiment_label"""
+
+SENTIMENT_RATING_CROSSTAB_SQL = f"""WITH {TERMS_CTE}
+SELECT rating, sentiment_label, count(*) AS review_count FROM enriched_rows GROUP BY rating, sentiment_label"""
+
+MONTHLY_SENTIMENT_SUMMARY_SQL = f"""WITH {TERMS_CTE}
+SELECT month, sentiment_label, count(*) AS review_count, year
+FROM enriched_rows GROUP BY year, month, sentiment_label"""
+
+TOPIC_KEYWORDS_SQL = """
+WITH ranked AS (
+    SELECT topic, term, row_number() OVER (PARTITION BY topic ORDER BY weight DESC, term ASC) AS rn
+    FROM topic_terms
+)
+SELECT CAST(topic AS INTEGER) AS topic, string_agg(term, ', ' ORDER BY rn) AS topic_keywords
+FROM ranked WHERE rn <= 7 GROUP BY topic"""
+
+DOMINANT_TOPIC_INDEX_SQL = """
+WITH parts AS (
+    SELECT vec_id, e.value, e.pos
+    FROM embeddings, LATERAL (SELECT unnest(embedding) AS value, generate_subscripts(embedding, 1) AS pos) e
+),
+best AS (
+    SELECT vec_id, arg_min(pos, (CASE WHEN isnan(value) THEN 0 ELSE 1 END, -value, pos)) AS pos
+    FROM parts WHERE value IS NOT NULL GROUP BY vec_id
+)
+SELECT e.vec_id, CAST(coalesce(b.pos - 1, -1) AS INTEGER) AS dominant_topic
+FROM embeddings e LEFT JOIN best b USING (vec_id)"""
