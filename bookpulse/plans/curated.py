@@ -36,10 +36,11 @@ class CuratedTables:
 
     products: DataFrame
     base: DataFrame
-    product_monthly: DataFrame
-    parent_summary: DataFrame
-    product_summary: DataFrame
-    monthly_stats: DataFrame
+    product_monthly: DataFrame | None
+    parent_summary: DataFrame | None
+    product_summary: DataFrame | None
+    monthly_stats: DataFrame | None
+    base_path: str = ""
 
 
 def write_products(spark: SparkSession, products_raw: DataFrame, lake: Lake) -> DataFrame:
@@ -99,9 +100,9 @@ def build_curated(spark: SparkSession, silver: DataFrame, products_raw: DataFram
     products = write_products(spark, products_raw, lake)
     base = write_base(spark, silver, products, lake)
     if not summaries:
-        return CuratedTables(products, base, None, None, None, None)
+        return CuratedTables(products, base, None, None, None, None, lake.curated(BASE_TABLE))
     monthly = write_product_monthly(spark, base, lake)
     parents = write_parent_summary(spark, base, lake)
     variants = write_product_summary(spark, base, lake)
     stats = write_monthly_stats(spark, monthly, lake)
-    return CuratedTables(products, base, monthly, parents, variants, stats)
+    return CuratedTables(products, base, monthly, parents, variants, stats, lake.curated(BASE_TABLE))
