@@ -29,6 +29,11 @@ def assess_sample_size(spark: SparkSession, source_dir: str) -> DataFrame:
     return sampling.assess_sample_size(Run(spark, source_dir, "sample-size").sample)
 
 
+def build_enriched_sample_into(run: Run) -> DataFrame:
+    """Build, write and register the enriched sample in the run's lake."""
+    return _enriched(run)
+
+
 def _enriched(run: Run) -> DataFrame:
     sampling.check_sample(run.sample)
     enriched, _ = enrich_sample(run.spark, run.sample, run.source("lemma_forms"), run.source("stop_words"),

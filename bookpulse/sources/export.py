@@ -53,21 +53,29 @@ def export_jdbc(spark: SparkSession, table: str, target: str, url: str,
     return rows
 
 
-def export_tables(spark: SparkSession, mapping: Mapping[str, str], url: str,
+def export_tables(spark: SparkSession, mapping: Mapping[str, tuple[str, str]], url: str,
                   properties: Mapping[str, str], mode: str = "overwrite",
-                  arrays_as_json: bool = False) -> DataFrame:
-    """Export each source table to its target in turn; a failure is reported
-    in that table's status and does not stop the others."""
+                  arrays_as_json: bool = False, verify: bool = True) -> DataFrame:
+    """Export each source in turn and report ``(source_table, target_table,
+    row_count, status)``.
+
+    ``mapping`` takes a source label to ``(catalog table, target table)``. A
+    failure is reported in that table's status and does not stop the others.
+    With ``verify`` the target is read back and its row count compared.
+    """
     outcomes: list[ExportOutcome] = []
-    for source, target in mapping.items():
+    for label, (table, target) in mapping.items():
         rows: int | None = None
         try:
-            rows = spark.table(source).count()
-            export_jdbc(spark, source, target, url, properties, mode, arrays_as_json)
+            rows = export_jdbc(spark, table, target, url, properties, mode, arrays_as_json)
             status = "ok"
+            if verify:
+                written = spark.read.jdbc(url, target, properties=dict(properties)).count()
+                if written != rows:
+                    status = f"row count mismatch: {rows} read, {written} written"
         except Exception as exc:  # reported per table, the others still run
             status = f"{type(exc).__name__}: {exc}".splitlines()[0][:1000]
-        outcomes.append(ExportOutcome(source, target, rows, status))
+        outcomes.append(ExportOutcome(label, target, rows, status))
     schema = "source_table string, target_table string, row_count bigint, status string"
     return spark.createDataFrame([(o.source_table, o.target_table, o.row_count, o.status) for o in outcomes],
                                  schema)
