@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,15 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
     return reader.parquet(path)
 
 
+def _as_written(line: Column, name: str, parsed: Column) -> Column:
+    """For a string field given as a flat JSON object or array, the value's
+    text exactly as written in the line (Spark's parser re-serialises it
+    without spaces). Nested structures keep the parser's text."""
+    raw = F.regexp_extract(line, '"' + name + r'"\s*:\s*(\{[^{}]*\}|\[[^\[\]]*\])', 1)
+    structured = parsed.startswith("{") | parsed.startswith("[")
+    return F.when(structured & (raw != F.lit("")), raw).otherwise(parsed)
+
+
 def parse_json_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line",
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse one JSON object per line with a fixed schema.
@@ -44,13 +53,21 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType, line_col: str = "li
     A line that is empty or only spaces gives no row. Any other line gives one
     row: a line that is not a JSON object gives all-NULL fields, and a value
     that does not fit its field's type is NULL while the other fields parse.
+    An object or array given where a string is declared keeps its JSON text.
     Columns named in ``keep`` (for example the file name and line number) are
     carried along.
     """
     parsed = lines.filter(~is_spaces_only(line_col)).select(
-        *keep, F.from_json(F.col(line_col), schema, {"mode": "PERMISSIVE"}).alias("_parsed")
+        *keep, F.col(line_col).alias("_line"),
+        F.from_json(F.col(line_col), schema, {"mode": "PERMISSIVE"}).alias("_parsed"),
     )
-    return parsed.select(*keep, *[F.col("_parsed." + f.name).alias(f.name) for f in schema.fields])
+    fields = []
+    for f in schema.fields:
+        value = F.col("_parsed." + f.name)
+        if isinstance(f.dataType, T.StringType):
+            value = _as_written(F.col("_line"), f.name, value)
+        fields.append(value.alias(f.name))
+    return parsed.select(*keep, *fields)
 
 
 def parse_review_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
