@@ -18,11 +18,16 @@ from pyspark.sql import functions as F
 MAX_LITERAL_ENTRIES = 20_000
 
 
+def unique_entries(table: DataFrame, key: str, value: str) -> DataFrame:
+    """One entry per non-NULL key; a key listed twice keeps its smallest value."""
+    return table.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias(value))
+
+
 def literal_map(table: DataFrame, key: str, value: str,
                 max_entries: int = MAX_LITERAL_ENTRIES) -> Column | None:
     """A map literal of ``key -> value`` when the table has at most
-    ``max_entries`` rows (checked first), else None."""
-    bounded = table.select(key, value).limit(max_entries + 1).collect()
+    ``max_entries`` keys (checked first), else None."""
+    bounded = unique_entries(table, key, value).limit(max_entries + 1).collect()
     if len(bounded) > max_entries:
         return None
     keys = [r[0] for r in bounded]
@@ -34,7 +39,7 @@ def literal_map(table: DataFrame, key: str, value: str,
 
 def literal_set(table: DataFrame, key: str, max_entries: int = MAX_LITERAL_ENTRIES) -> Column | None:
     """An array literal of the distinct keys when there are at most ``max_entries``."""
-    bounded = table.select(key).distinct().limit(max_entries + 1).collect()
+    bounded = table.select(key).filter(F.col(key).isNotNull()).distinct().limit(max_entries + 1).collect()
     if len(bounded) > max_entries:
         return None
     return F.lit([r[0] for r in bounded]).cast("array<string>")
@@ -57,7 +62,7 @@ def replace_tokens(df: DataFrame, keys: Sequence[str], col: str, table: DataFram
     mapping = literal_map(table, key, value, max_entries)
     if mapping is not None:
         return df.withColumn(col, F.transform(col, lambda t: F.coalesce(F.try_element_at(mapping, t), t)))
-    lookup = table.select(F.col(key).alias("_tok"), F.col(value).alias("_new"))
+    lookup = unique_entries(table, key, value).select(F.col(key).alias("_tok"), F.col(value).alias("_new"))
     joined = _explode(df, keys, col).join(lookup, "_tok", "left")
     regrouped = _regroup(joined, keys, F.coalesce(F.col("_new"), F.col("_tok")), col)
     return df.drop(col).join(regrouped, list(keys)).select(*df.columns)
@@ -72,7 +77,7 @@ def drop_tokens(df: DataFrame, keys: Sequence[str], col: str, out: str, table: D
     norm = (lambda t: F.lower(t)) if ignore_case else (lambda t: t)
     if members is not None:
         return df.withColumn(out, F.filter(col, lambda t: ~F.array_contains(members, norm(t))))
-    lookup = words.distinct().select(F.col(key).alias("_norm"), F.lit(True).alias("_stop"))
+    lookup = words.filter(F.col(key).isNotNull()).distinct().select(F.col(key).alias("_norm"), F.lit(True).alias("_stop"))
     exploded = _explode(df, keys, col).withColumn("_norm", norm(F.col("_tok")))
     kept = exploded.join(lookup, "_norm", "left").withColumn(
         "_pos", F.when(F.col("_stop").isNull(), F.col("_pos"))
@@ -89,7 +94,7 @@ def sum_token_weights(df: DataFrame, keys: Sequence[str], col: str, out: str, ta
         total = F.aggregate(col, F.lit(0.0).cast("double"),
                             lambda acc, t: acc + F.coalesce(F.try_element_at(mapping, t), F.lit(0.0)))
         return df.withColumn(out, total)
-    lookup = table.select(F.col(key).alias("_tok"), F.col(weight).cast("double").alias("_w"))
+    lookup = unique_entries(table, key, weight).select(F.col(key).alias("_tok"), F.col(weight).cast("double").alias("_w"))
     exploded = _explode(df, keys, col).join(lookup, "_tok", "left")
     sums = exploded.groupBy(*keys).agg(F.coalesce(F.sum("_w"), F.lit(0.0)).alias(out))
     return df.join(sums, list(keys))

@@ -60,12 +60,14 @@ def dominant_topic(df: DataFrame, col: str = "embedding", out: str = "dominant_t
 def keywords_from_weights(topic_terms: DataFrame, n: int = KEYWORDS_PER_TOPIC,
                           topic: str = "topic", term: str = "term", weight: str = "weight") -> DataFrame:
     """The ``n`` heaviest terms of each topic (ties by term), joined by ', '.
+    A term listed twice for a topic counts once, with its largest weight.
 
     ``row_number() <= n`` lets Spark limit each topic before the shuffle, and
     the regroup handles at most ``n`` rows per topic.
     """
     w = Window.partitionBy(topic).orderBy(F.col(weight).desc(), F.col(term).asc())
-    top = topic_terms.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n)
+    unique = topic_terms.groupBy(topic, term).agg(F.max(weight).alias(weight))
+    top = unique.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n)
     grouped = top.groupBy(topic).agg(F.sort_array(F.collect_list(F.struct("_rank", term))).alias("_items"))
     return grouped.select(
         F.col(topic).cast("int").alias("topic"),
