@@ -48,17 +48,25 @@ class Run:
         """Silver and quarantine written to the lake and read back."""
         return build_silver(self.spark, self.source("reviews_raw"), self.lake, self.as_of)
 
+    @cached_property
+    def stored_silver_table(self) -> DataFrame:
+        """Silver written and registered (without the quarantine), read back."""
+        if "stored_silver" in self.__dict__:
+            return self.stored_silver.silver
+        return build_silver(self.spark, self.source("reviews_raw"), self.lake, self.as_of,
+                            with_quarantine=False, publish_views=False).silver
+
     def publish_silver(self) -> SilverFrames:
         """Write silver and the quarantine and publish the dimension views."""
         return self.stored_silver
 
     @cached_property
     def curated(self) -> CuratedTables:
-        return build_curated(self.spark, self.stored_silver.silver, self.source("products_raw"), self.lake)
+        return build_curated(self.spark, self.stored_silver_table, self.source("products_raw"), self.lake)
 
     @cached_property
     def base_only(self) -> CuratedTables:
-        return build_curated(self.spark, self.stored_silver.silver, self.source("products_raw"), self.lake,
+        return build_curated(self.spark, self.stored_silver_table, self.source("products_raw"), self.lake,
                              summaries=False)
 
     @cached_property

@@ -41,23 +41,28 @@ def silver_frames(raw: DataFrame, as_of: datetime | None = None,
 
 
 def build_silver(spark: SparkSession, raw: DataFrame, lake: Lake,
-                 as_of: datetime | None = None) -> SilverFrames:
-    """Write silver and the quarantine, register both tables and publish the
-    two dimension views. Returns frames that read the stored tables back."""
+                 as_of: datetime | None = None, with_quarantine: bool = True,
+                 publish_views: bool = True) -> SilverFrames:
+    """Write silver and (optionally) the quarantine, register them and publish
+    the two dimension views. Returns frames that read the stored tables back;
+    without the quarantine its frame stays lazy."""
     frames = silver_frames(raw, as_of)
     write_partitioned(frames.silver, lake.silver, SILVER_PARTITIONS)
-    write_partitioned(frames.quarantine, lake.quarantine, QUARANTINE_PARTITIONS)
     stored_silver = read_partitioned(spark, lake.silver)
-    stored_quarantine = read_partitioned(spark, lake.quarantine)
     silver_name = lake.table(lake.processed_db, "reviews")
     register_table(spark, silver_name, lake.silver, stored_silver.schema, SILVER_PARTITIONS)
-    register_table(spark, lake.table(lake.processed_db, "reviews_validation_failures"),
-                   lake.quarantine, stored_quarantine.schema, QUARANTINE_PARTITIONS)
-    publish_view(spark, lake.table(lake.processed_db, "products_dim"),
-                 PRODUCTS_DIM_VIEW_SQL.format(source=silver_name))
-    publish_view(spark, lake.table(lake.processed_db, "users_dim"),
-                 USERS_DIM_VIEW_SQL.format(source=silver_name))
-    return SilverFrames(valid=frames.valid, silver=stored_silver, quarantine=stored_quarantine)
+    quarantine = frames.quarantine
+    if with_quarantine:
+        write_partitioned(frames.quarantine, lake.quarantine, QUARANTINE_PARTITIONS)
+        quarantine = read_partitioned(spark, lake.quarantine)
+        register_table(spark, lake.table(lake.processed_db, "reviews_validation_failures"),
+                       lake.quarantine, quarantine.schema, QUARANTINE_PARTITIONS)
+    if publish_views:
+        publish_view(spark, lake.table(lake.processed_db, "products_dim"),
+                     PRODUCTS_DIM_VIEW_SQL.format(source=silver_name))
+        publish_view(spark, lake.table(lake.processed_db, "users_dim"),
+                     USERS_DIM_VIEW_SQL.format(source=silver_name))
+    return SilverFrames(valid=frames.valid, silver=stored_silver, quarantine=quarantine)
 
 
 def silver_columns(df: DataFrame) -> DataFrame:
