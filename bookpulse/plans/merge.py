@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.operators.cleaning import project_silver
+from bookpulse.operators.cleaning import lowercase_text, project_silver
 from bookpulse.plans.lake import Lake
 from bookpulse.plans.silver import QUARANTINE_PARTITIONS, SILVER_PARTITIONS, silver_frames
 from bookpulse.sources.readers import parse_review_lines, read_partitioned
@@ -38,7 +38,7 @@ class MergeResult:
 def batch_frames(lines: DataFrame, as_of: datetime | None):
     """Valid silver-shaped rows (not deduplicated) and rejects of a line batch."""
     frames = silver_frames(parse_review_lines(lines), as_of)
-    return project_silver(frames.valid, keep_event_millis=True), frames.quarantine
+    return project_silver(lowercase_text(frames.valid), keep_event_millis=True), frames.quarantine
 
 
 def plan_merge(current: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -25,7 +25,7 @@ QUARANTINE_PARTITIONS = ("year", "month", "validation_error")
 class SilverFrames:
     """Lazy frames of one silver build."""
 
-    valid: DataFrame        # valid rows before deduplication (raw millis kept)
+    valid: DataFrame        # valid cleaned rows before deduplication
     silver: DataFrame       # one row per reviewer and variant (raw millis kept)
     quarantine: DataFrame   # rejected rows in quarantine column order
 
@@ -35,8 +35,9 @@ def silver_frames(raw: DataFrame, as_of: datetime | None = None,
     """Clean, validate, lower-case and deduplicate raw reviews (no I/O)."""
     tagged = tag_violations(clean_reviews(raw, first_year, last_year), as_of)
     valid, invalid = split_quarantine(tagged)
-    valid = lowercase_text(valid)
-    silver = project_silver(latest_review(valid), keep_event_millis=True)
+    # Lower-casing is per row, so it runs after deduplication: the shuffle then
+    # carries one copy of the text, and dropped duplicates are never lowered.
+    silver = project_silver(lowercase_text(latest_review(valid)), keep_event_millis=True)
     return SilverFrames(valid=valid, silver=silver, quarantine=invalid.select(*QUARANTINE_COLUMNS))
 
 
