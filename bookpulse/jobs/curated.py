@@ -93,3 +93,9 @@ def prepare_export_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The variant summary shaped for a row store."""
     run = Run(spark, source_dir, "export-rows")
     return prepare_export(summaries.product_summary(run.lazy_base))
+
+
+def rating_trend_by_parent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month change of each parent's mean rating, to flag products
+    whose reception is turning."""
+    return summaries.rating_trend(Run(spark, source_dir, "rating-trend").lazy_base)

@@ -425,3 +425,13 @@ best AS (
 )
 SELECT e.vec_id, CAST(coalesce(b.pos - 1, -1) AS INTEGER) AS dominant_topic
 FROM embeddings e LEFT JOIN best b USING (vec_id)"""
+
+RATING_TREND_BY_PARENT_SQL = f"""WITH {BASE_CTE},
+monthly AS (
+    SELECT parent_asin, year, month, count(*) AS review_count, avg(rating) AS avg_rating
+    FROM base GROUP BY parent_asin, year, month
+)
+SELECT *, avg_rating - previous_avg_rating AS rating_change FROM (
+    SELECT *, lag(avg_rating) OVER (PARTITION BY parent_asin ORDER BY year, month) AS previous_avg_rating
+    FROM monthly
+)"""
