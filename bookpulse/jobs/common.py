@@ -12,7 +12,7 @@ from bookpulse.plans.lake import Lake, new_lake
 from bookpulse.plans.silver import SilverFrames, build_silver, silver_frames
 from bookpulse.sources.readers import read_source
 
-# Reference instant for the future-timestamp rule. Pinned so that results do
+# Instant for the future-timestamp rule. Pinned so that results do
 # not depend on the day a job runs.
 AS_OF = datetime(2023, 10, 1, tzinfo=timezone.utc)
 

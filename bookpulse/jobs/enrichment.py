@@ -25,7 +25,7 @@ def purposeful_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def assess_sample_size(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sample's size judged against two million rows within a quarter."""
+    """The sample's size classified against two million rows within a quarter."""
     return sampling.assess_sample_size(Run(spark, source_dir, "sample-size").sample)
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the deterministic jobs, written for DuckDB.
+"""Expected results of the deterministic jobs, stated as DuckDB SQL.
 
 Each constant states what one job returns, over views named after the source
 tables (``reviews_raw``, ``products_raw``, ...). The tests run the job in

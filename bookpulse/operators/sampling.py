@@ -15,7 +15,7 @@ SAMPLE_YEARS = (2022, 2023)
 SAMPLE_RATINGS = (1.0, 2.0, 4.0, 5.0)
 MIN_REVIEWS = 20
 
-# Size the enrichment sample is judged against.
+# Size the enrichment sample is classified against.
 TARGET_ROWS = 2_000_000
 TOLERANCE = 0.25
 MINIMUM_ROWS = 1_000

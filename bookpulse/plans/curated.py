@@ -23,7 +23,7 @@ PRODUCT_MONTHLY_PARTITIONS = ("year",)
 PRODUCT_SUMMARY_PARTITIONS = ("first_letter_parent_asin",)
 
 # Curated table names (catalog) and folder names (lake).
-BASE_TABLE = "kindle_reviews_base"
+BASE_TABLE = "reviews_base"
 PRODUCT_MONTHLY_TABLE = "product_monthly_summary"
 PARENT_SUMMARY_TABLE = "parent_product_overall_summary"
 PRODUCT_SUMMARY_TABLE = "product_overall_summary"

@@ -23,7 +23,7 @@ from bookpulse.sources.sinks import overwrite_partitions, write_partitioned
 
 log = logging.getLogger(__name__)
 
-ENRICHED_TABLE = "kindle_reviews_enriched_sample"
+ENRICHED_TABLE = "reviews_enriched_sample"
 MONTHLY_SENTIMENT_TABLE = "monthly_sentiment_summary_sample"
 ENRICHED_PARTITIONS = ("year", "month")
 
@@ -45,7 +45,7 @@ def fit_review_topics(spark: SparkSession, docs: DataFrame, k: int = NUM_TOPICS,
     """Vocabulary, count vectors and the fitted LDA model for documents with terms.
 
     The documents are checkpointed first so the iterative fit re-reads a
-    short lineage instead of recomputing the text chain each round.
+    short lineage instead of recomputing the text chain each iteration.
     """
     docs = docs.checkpoint(eager=True)
     vocab_rows = build_vocabulary(docs).collect()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bookpulse.functions.calendar import with_utc_calendar
-from bookpulse.operators.feeds import VALID, judge_review_lines
+from bookpulse.operators.feeds import VALID, classify_review_lines
 from bookpulse.plans.lake import Lake
 from bookpulse.plans.merge import merge_reviews
 from bookpulse.sources.sinks import write_snapshot
@@ -63,8 +63,8 @@ def start_review_ingest(spark: SparkSession, lake: Lake, landing: str, checkpoin
 
 def monthly_valid_counts(lines: DataFrame, as_of: datetime | None) -> DataFrame:
     """Valid lines per (year, month) of review time; no deduplication."""
-    judged = judge_review_lines(lines, as_of)
-    valid = with_utc_calendar(judged.filter(F.col("outcome") == VALID))
+    classified = classify_review_lines(lines, as_of)
+    valid = with_utc_calendar(classified.filter(F.col("outcome") == VALID))
     return valid.groupBy("year", "month").agg(F.count(F.lit(1)).alias("review_count"))
 
 

@@ -7,7 +7,7 @@ from support import assert_same_rows, data_dir
 
 from bookpulse.jobs import merge, streaming
 from bookpulse.jobs.common import Run
-from bookpulse.operators.feeds import VALID, judge_review_lines
+from bookpulse.operators.feeds import VALID, classify_review_lines
 from bookpulse.operators.products import clean_products, enrich_with_products
 from bookpulse.operators.summaries import product_monthly
 from bookpulse.plans.merge import merge_reviews
@@ -70,8 +70,8 @@ def test_stream_counts_equal_batch_counts(spark):
     folder = data_dir(FOLDER)
     streamed = streaming.streaming_monthly_review_counts(spark, folder).collect()
     run = Run(spark, folder, "test-counts-expected")
-    judged = judge_review_lines(run.source("review_lines"), run.as_of).filter(F.col("outcome") == VALID)
-    expected = judged.groupBy(F.year("review_time").alias("year"), F.month("review_time").alias("month")).count()
+    classified = classify_review_lines(run.source("review_lines"), run.as_of).filter(F.col("outcome") == VALID)
+    expected = classified.groupBy(F.year("review_time").alias("year"), F.month("review_time").alias("month")).count()
     assert_same_rows(streamed, expected.collect())
 
 
