@@ -72,8 +72,8 @@ def test_outcomes_and_unreadable_lines(spark):
 
 def test_late_arrivals(spark):
     old = GOOD.replace('"timestamp": 1694569199904', '"timestamp": 1600000000000')
-    df = lines_df(spark, [GOOD, old, old])
+    df = lines_df(spark, [GOOD, old, old], "landing/reviews/dt=2023-09-13/feed-00-000.jsonl")
     row = late_arrivals(classify_review_lines(df, AS_OF)).collect()[0]
-    assert (row.arrival_date, row.review_count, row.late_count) == ("2023-09-14", 3, 2)
+    assert (row.arrival_date, row.review_count, row.late_count) == ("2023-09-13", 3, 2)
     assert row.oldest_review_time == dt.datetime(2020, 9, 13, 12, 26, 40)
     assert F is not None
