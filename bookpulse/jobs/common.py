@@ -89,3 +89,18 @@ class Run:
         from bookpulse.operators.sampling import purposeful_sample
 
         return purposeful_sample(self.lazy_base)
+
+    @cached_property
+    def stored_base(self) -> DataFrame:
+        """The base as stored by this run's curated build (built without the
+        summaries when none has run yet)."""
+        if "curated" in self.__dict__:
+            return self.curated.base
+        return self.base_only.base
+
+    @cached_property
+    def stored_sample(self) -> DataFrame:
+        """The enrichment sample drawn from the stored base."""
+        from bookpulse.operators.sampling import purposeful_sample
+
+        return purposeful_sample(self.stored_base)

@@ -35,8 +35,9 @@ def build_enriched_sample_into(run: Run) -> DataFrame:
 
 
 def _enriched(run: Run) -> DataFrame:
-    sampling.check_sample(run.sample)
-    enriched, _ = enrich_sample(run.spark, run.sample, run.source("lemma_forms"), run.source("stop_words"),
+    sample = run.stored_sample
+    sampling.check_sample(sample)
+    enriched, _ = enrich_sample(run.spark, sample, run.source("lemma_forms"), run.source("stop_words"),
                                 run.source("sentiment_terms"))
     return write_enriched(run.spark, enriched, run.lake)
 
