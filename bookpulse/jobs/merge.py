@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.jobs.common import Run
+from bookpulse.operators.cleaning import lowercase_text, project_silver
+from bookpulse.operators.dedup import latest_review
 from bookpulse.operators.products import enrich_with_products
 from bookpulse.operators.summaries import product_monthly
 from bookpulse.plans.curated import BASE_PARTITIONS, PRODUCT_MONTHLY_PARTITIONS, PRODUCT_MONTHLY_TABLE
@@ -28,6 +30,20 @@ def incremental_review_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver_columns(merged.silver)
 
 
+def recent_month_base(valid: DataFrame, products: DataFrame, year: int, month: int) -> DataFrame:
+    """Base rows of one month, rebuilt from valid reviews.
+
+    A key can only keep a row in the month if it has a candidate there, so
+    deduplication runs over those keys only (all their months), not over the
+    whole history.
+    """
+    in_month = (F.col("year") == year) & (F.col("month") == month)
+    keys = valid.filter(in_month).select("user_id", "asin").distinct()
+    relevant = valid.join(keys, ["user_id", "asin"], "left_semi")
+    winners = project_silver(lowercase_text(latest_review(relevant)))
+    return enrich_with_products(winners.filter(in_month), products)
+
+
 def refresh_recent_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the base, then rebuild only the latest month's partition from raw
     reviews plus the landed feed; returns the partitioned base read back."""
@@ -36,8 +52,8 @@ def refresh_recent_partitions(spark: SparkSession, source_dir: str) -> DataFrame
     raw_plus_feed = run.source("reviews_raw").select(*REVIEW_FIELDS).unionByName(
         parse_review_lines(run.source("review_lines")).select(*REVIEW_FIELDS)
     )
-    rebuilt = enrich_with_products(silver_frames(raw_plus_feed, run.as_of).silver, run.base_only.products)
-    batch = rebuilt.filter((F.col("year") == RECENT_YEAR) & (F.col("month") == RECENT_MONTH))
+    batch = recent_month_base(silver_frames(raw_plus_feed, run.as_of).valid, run.base_only.products,
+                              RECENT_YEAR, RECENT_MONTH)
     overwrite_partitions(batch, path, BASE_PARTITIONS)
     return read_partitioned(spark, path)
 

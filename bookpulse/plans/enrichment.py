@@ -79,12 +79,17 @@ def enrich_sample(spark: SparkSession, sample: DataFrame, lemmas: DataFrame, wor
 
 def write_enriched(spark: SparkSession, enriched: DataFrame, lake: Lake) -> DataFrame:
     """Replace the written year/month partitions of the enriched table, register
-    it and log the true written row count. Returns the stored table."""
+    it and report the true written row count (after reviews without terms
+    were dropped) in the log and as the table property ``written_rows``.
+    Returns the stored table."""
     path = lake.curated(ENRICHED_TABLE)
     overwrite_partitions(enriched, path, ENRICHED_PARTITIONS)
     stored = read_partitioned(spark, path)
-    register_table(spark, lake.table(lake.curated_db, ENRICHED_TABLE), path, stored.schema, ENRICHED_PARTITIONS)
-    log.info("enriched sample written: %d rows", stored.count())
+    name = lake.table(lake.curated_db, ENRICHED_TABLE)
+    register_table(spark, name, path, stored.schema, ENRICHED_PARTITIONS)
+    written = stored.count()
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('written_rows' = '{written}')")
+    log.info("enriched sample written: %d rows", written)
     return stored.select(*ENRICHED_COLUMNS)
 
 

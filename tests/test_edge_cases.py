@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from bookpulse.functions.collections import argmax_index
 from bookpulse.operators import products, quality, reports, sampling, summaries, text
@@ -230,4 +229,3 @@ def test_partition_overwrite_leaves_other_partitions(spark, tmp_path):
     overwrite_partitions(spark.createDataFrame([(2, "c")], "month int, v string"), path, ["month"])
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("month", "v").collect())
     assert got == [(1, "a"), (2, "c")]
-    assert F is not None

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from bookpulse.operators.feeds import classify_review_lines, late_arrivals, unreadable_lines
 from bookpulse.sources.readers import parse_product_lines, parse_review_lines
@@ -76,4 +75,3 @@ def test_late_arrivals(spark):
     row = late_arrivals(classify_review_lines(df, AS_OF)).collect()[0]
     assert (row.arrival_date, row.review_count, row.late_count) == ("2023-09-13", 3, 2)
     assert row.oldest_review_time == dt.datetime(2020, 9, 13, 12, 26, 40)
-    assert F is not None

@@ -12,7 +12,7 @@ from bookpulse.operators.products import clean_products, enrich_with_products
 from bookpulse.operators.summaries import product_monthly
 from bookpulse.plans.merge import merge_reviews
 from bookpulse.plans.silver import silver_columns, silver_frames
-from bookpulse.sources.readers import parse_review_lines, read_partitioned
+from bookpulse.sources.readers import parse_review_lines
 from bookpulse.sources.schemas import REVIEW_FIELDS
 
 FOLDER = "sf0.001"
@@ -96,4 +96,3 @@ def test_catalogue_upsert_prefers_newest_feed_listing(spark):
     current = {r.parent_asin for r in clean_products(run.source("products_raw")).collect()}
     assert current <= set(got)
     assert len(got) == len({*got})
-    assert read_partitioned is not None

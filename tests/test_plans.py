@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 from support import data_dir
 
 from bookpulse.jobs import catalogue, curated, silver, text
@@ -45,9 +44,15 @@ def test_core_jobs_stay_in_the_jvm(spark):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_silver_has_one_shuffle_for_dedup(spark):
+def test_dedup_combines_before_the_shuffle(spark):
     df = silver.raw_to_product_monthly(spark, data_dir("sf0.001"))
     df.collect()
-    assert F is not None
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning(user_id") + plan.count("Exchange hashpartitioning(asin") >= 1
+    plan = plan_of(df)
+    assert "partial_max(struct(review_time" in plan
+    assert "Exchange hashpartitioning(user_id" in plan
+
+
+def test_top_parents_limits_each_department_before_the_shuffle(spark):
+    df = curated.top_parents_per_category(spark, data_dir("sf0.001"))
+    df.collect()
+    assert "WindowGroupLimit" in plan_of(df)
