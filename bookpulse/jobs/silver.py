@@ -60,3 +60,9 @@ def raw_to_product_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
         "year", "month", "parent_asin", "asin", "total_reviews", "avg_rating",
         "total_helpful_votes", "total_verified_reviews",
     )
+
+
+def reviewer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviewers by month of first review, counted in each later active month."""
+    run = Run(spark, source_dir, "reviewer-cohorts")
+    return summaries.reviewer_cohorts(silver_columns(run.silver_frames.silver))

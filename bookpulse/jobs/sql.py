@@ -435,3 +435,10 @@ SELECT *, avg_rating - previous_avg_rating AS rating_change FROM (
     SELECT *, lag(avg_rating) OVER (PARTITION BY parent_asin ORDER BY year, month) AS previous_avg_rating
     FROM monthly
 )"""
+
+REVIEWER_COHORTS_SQL = f"""WITH {SILVER_CTE},
+user_months AS (SELECT DISTINCT user_id, year, month, year * 12 + month - 1 AS idx FROM silver),
+with_cohort AS (SELECT *, min(idx) OVER (PARTITION BY user_id) AS cohort FROM user_months)
+SELECT CAST(floor(cohort / 12) AS INTEGER) AS cohort_year, CAST(cohort % 12 + 1 AS INTEGER) AS cohort_month,
+       year, month, CAST(idx - cohort AS INTEGER) AS months_since_first, count(*) AS active_reviewers
+FROM with_cohort GROUP BY cohort, year, month, idx"""
