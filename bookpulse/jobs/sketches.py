@@ -31,5 +31,5 @@ def approx_helpful_vote_quantiles(spark: SparkSession, source_dir: str) -> DataF
 def approx_top_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximately the hundred most frequent review terms, from one pass."""
     run = Run(spark, source_dir, "approx-terms")
-    docs = text.with_terms(text.terms_of(run.sample, run.source("lemma_forms"), run.source("stop_words")))
+    docs = text.text_to_terms(run.sample, run.source("lemma_forms"), run.source("stop_words"))
     return sketches.approx_top_terms(docs)

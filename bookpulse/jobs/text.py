@@ -14,9 +14,15 @@ KEYS = ["user_id", "asin"]
 
 
 def _terms(run: Run) -> DataFrame:
+    """Every sample row with its terms (possibly none)."""
     return text.terms_of(run.sample, run.source("lemma_forms"), run.source("stop_words"))
 
 
+def _docs(run: Run) -> DataFrame:
+    """Sample rows with at least one term."""
+    return text.text_to_terms(run.sample, run.source("lemma_forms"), run.source("stop_words"))
+
+
 def tokenize_review_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ordered whitespace tokens of each sampled review's lower-cased text."""
     run = Run(spark, source_dir, "tokens")
@@ -43,17 +49,17 @@ def remove_review_stop_words(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Content terms of each sampled review; reviews with none are left out."""
-    return text.with_terms(_terms(Run(spark, source_dir, "terms"))).select(*KEYS, "terms")
+    return _docs(Run(spark, source_dir, "terms")).select(*KEYS, "terms")
 
 
 def build_term_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most frequent terms among those in at least five reviews (at most 10,000)."""
-    return text.build_vocabulary(text.with_terms(_terms(Run(spark, source_dir, "vocabulary"))))
+    return text.build_vocabulary(_docs(Run(spark, source_dir, "vocabulary")))
 
 
 def term_count_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw in-vocabulary term counts per review and term."""
-    docs = text.with_terms(_terms(Run(spark, source_dir, "term-counts")))
+    docs = _docs(Run(spark, source_dir, "term-counts"))
     return text.count_vectors(docs, text.build_vocabulary(docs)).select(
         *KEYS, "term_index", "term", "term_count"
     )
@@ -100,7 +106,7 @@ def train_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def fit_review_topics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit the fifteen-topic model; returns each topic's ten heaviest terms."""
     run = Run(spark, source_dir, "topic-model")
-    docs = text.with_terms(_terms(run))
+    docs = _docs(run)
     fitted = fit_topic_model(spark, docs)
     described = topics.model_topic_terms(fitted.model, fitted.vocabulary, 10)
     return topics.keywords_from_weights(described, 10).select(
@@ -111,7 +117,7 @@ def fit_review_topics(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_topic_mixtures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Topic mixture and dominant topic of each review with terms."""
     run = Run(spark, source_dir, "topic-mixtures")
-    docs = text.with_terms(_terms(run))
+    docs = _docs(run)
     fitted = fit_topic_model(spark, docs)
     return topics.topic_mixtures(fitted.vectors, fitted.model).select(
         *KEYS, "topic_distribution", "dominant_topic"

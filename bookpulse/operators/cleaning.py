@@ -87,6 +87,16 @@ def parse_review_time(df: DataFrame, first_year: int = FIRST_YEAR,
     return with_utc_calendar(kept.withColumn("review_time", F.timestamp_seconds(event_seconds())))
 
 
+def add_calendar(df: DataFrame, ts: str = "review_time") -> DataFrame:
+    """Add UTC ``year``, ``month``, ``day`` and ``date_str`` (yyyy-MM-dd)."""
+    return with_utc_calendar(df, ts)
+
+
+def filter_year_range(df: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """Keep rows whose ``year`` lies in the inclusive range; others are dropped."""
+    return df.filter(F.col("year").between(first_year, last_year))
+
+
 def clean_reviews(df: DataFrame, first_year: int = FIRST_YEAR,
                   last_year: int = LAST_YEAR) -> DataFrame:
     """Completeness filter, normalisation and event time, in that order."""

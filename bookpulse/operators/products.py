@@ -41,12 +41,23 @@ def product_attributes(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def leaf_category(df: DataFrame, col: str = "categories", out: str = "leaf_category") -> DataFrame:
+    """Adds the last element of the category path; NULL for a NULL or empty array."""
+    return df.withColumn(out, last_element(col))
+
+
+def dedup_products(products: DataFrame) -> DataFrame:
+    """One row per parent key: the smallest (title, department, leaf category).
+
+    An aggregate over a struct, so repeated listings of one key are combined
+    map-side before the shuffle."""
+    return keep_least(products, ["parent_asin"], ["parent_title", "main_category", "parent_category"])
+
+
 def clean_products(raw: DataFrame) -> DataFrame:
     """One product per trimmed parent key, keeping the smallest
     (title, department, leaf category) among repeated listings."""
-    return keep_least(
-        product_attributes(raw), ["parent_asin"], ["parent_title", "main_category", "parent_category"]
-    ).select(*PRODUCT_COLUMNS)
+    return dedup_products(product_attributes(raw)).select(*PRODUCT_COLUMNS)
 
 
 def item_metadata(raw: DataFrame) -> DataFrame:

@@ -53,6 +53,11 @@ def label_sentiment(df: DataFrame, threshold: float = LABEL_THRESHOLD) -> DataFr
     return df.withColumns({"sentiment_label": label, "sentiment_score": score.cast("double")})
 
 
+def monthly_sentiment(enriched: DataFrame) -> DataFrame:
+    """Reviews per (year, month, sentiment_label); absent combinations get no row."""
+    return enriched.groupBy("year", "month", "sentiment_label").agg(F.count(F.lit(1)).alias("review_count"))
+
+
 def embed_text(df: DataFrame, col: str = "text_processed", size: int = EMBEDDING_SIZE) -> DataFrame:
     """A fixed-length, L2-normalised vector of hashed term counts per review,
     as ``embedding`` (array of doubles)."""

@@ -59,6 +59,13 @@ def with_terms(df: DataFrame) -> DataFrame:
     return df.filter(F.size("terms") > 0)
 
 
+def text_to_terms(df: DataFrame, lemmas: DataFrame, words: DataFrame, col: str = "text_processed",
+                  keys: Sequence[str] = REVIEW_KEYS) -> DataFrame:
+    """Tokenize, normalise, lemmatise and remove stop words into ``terms``, and
+    drop rows left with no terms (they never reach the enriched table)."""
+    return with_terms(terms_of(df, lemmas, words, col, keys))
+
+
 def build_vocabulary(docs: DataFrame, size: int = VOCABULARY_SIZE, min_df: int = MIN_DOC_FREQ,
                      col: str = "terms") -> DataFrame:
     """Most frequent terms among those found in at least ``min_df`` rows.

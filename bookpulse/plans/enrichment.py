@@ -9,7 +9,7 @@ from pyspark.ml.clustering import LDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.operators.sentiment import NEUTRAL, label_sentiment, score_with_weights
+from bookpulse.operators.sentiment import NEUTRAL, label_sentiment, monthly_sentiment, score_with_weights
 from bookpulse.operators.text import build_vocabulary, terms_of, with_terms
 from bookpulse.operators.topics import (
     MAX_ITERATIONS, NO_KEYWORDS, NO_TOPIC, NUM_TOPICS, SEED, attach_topic_keywords, fit_topics,
@@ -96,9 +96,7 @@ def write_enriched(spark: SparkSession, enriched: DataFrame, lake: Lake) -> Data
 def write_monthly_sentiment(spark: SparkSession, enriched_stored: DataFrame, lake: Lake) -> DataFrame:
     """Enriched rows per (year, month, sentiment_label), written by year."""
     path = lake.curated(MONTHLY_SENTIMENT_TABLE)
-    summary = enriched_stored.groupBy("year", "month", "sentiment_label").agg(
-        F.count(F.lit(1)).alias("review_count")
-    ).select("month", "sentiment_label", "review_count", "year")
+    summary = monthly_sentiment(enriched_stored).select("month", "sentiment_label", "review_count", "year")
     write_partitioned(summary, path, ("year",))
     stored = read_partitioned(spark, path)
     register_table(spark, lake.table(lake.curated_db, MONTHLY_SENTIMENT_TABLE), path, stored.schema, ("year",))
