@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, Normalizer
 from pyspark.ml.functions import vector_to_array
@@ -73,29 +73,54 @@ def star_label(rating: str = "rating"):
     return F.when(r >= 4, F.lit(POSITIVE)).when(r <= 2, F.lit(NEGATIVE))
 
 
-def train_sentiment(sample: DataFrame, holdout: float = 0.2, seed: int = 42,
-                    col: str = "text_processed", features: int = 1 << 16) -> DataFrame:
-    """Fit a logistic regression on hashed, IDF-weighted tokens of the text
-    with star ratings as labels, and score the held-out reviews.
+def _tokens(df: DataFrame, col: str) -> DataFrame:
+    return normalize_tokens(tokenize(df, col, "_tokens"), "_tokens")
 
-    The split is a seeded random split, blind to rating and text. Returns
-    ``user_id, asin, label, positive_probability, predicted_label`` for the
-    held-out rows only.
-    """
-    labelled = tokenize(sample.withColumn("label", star_label()).filter(F.col("label").isNotNull()),
-                        col, "_tokens")
-    labelled = normalize_tokens(labelled, "_tokens").withColumn(
-        "_y", F.when(F.col("label") == POSITIVE, 1.0).otherwise(0.0)
-    )
-    train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
+
+def fit_sentiment_model(labelled: DataFrame, col: str = "text_processed", features: int = 1 << 16,
+                        label: str = "label") -> PipelineModel:
+    """Fit a logistic regression on hashed, IDF-weighted tokens of ``col`` with
+    ``label`` ('positive' or 'negative') as the target."""
+    train = _tokens(labelled, col).withColumn("_y", F.when(F.col(label) == POSITIVE, 1.0).otherwise(0.0))
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=features),
         IDF(inputCol="_tf", outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_y", maxIter=50, regParam=0.01,
                            probabilityCol="_prob", predictionCol="_pred", rawPredictionCol="_raw"),
     ])
-    model = pipeline.fit(train)
-    scored = model.transform(test).withColumn("positive_probability", vector_to_array("_prob")[1])
+    return pipeline.fit(train)
+
+
+def apply_sentiment_model(df: DataFrame, model: PipelineModel, col: str = "text_processed") -> DataFrame:
+    """Adds ``positive_probability`` and ``negative_probability`` from a fitted model."""
+    scored = model.transform(_tokens(df, col)).withColumn("positive_probability", vector_to_array("_prob")[1])
+    return scored.withColumn("negative_probability", F.lit(1.0) - F.col("positive_probability")).drop(
+        "_tokens", "_tf", "_features", "_prob", "_pred", "_raw"
+    )
+
+
+def classify_sentiment(df: DataFrame, model: DataFrame | PipelineModel, terms: str = "terms",
+                       text: str = "text_processed") -> DataFrame:
+    """Sentiment probabilities per review from either a supplied ``(term,
+    weight)`` table applied to ``terms`` or a model fitted on star ratings
+    applied to ``text``."""
+    if isinstance(model, DataFrame):
+        return score_with_weights(df, model, terms)
+    return apply_sentiment_model(df, model, text)
+
+
+def train_sentiment(sample: DataFrame, holdout: float = 0.2, seed: int = 42,
+                    col: str = "text_processed", features: int = 1 << 16) -> DataFrame:
+    """Fit on star-labelled reviews and score the held-out ones.
+
+    The split is a seeded random split, blind to rating and text, and the
+    model sees only the text. Returns ``user_id, asin, label,
+    positive_probability, predicted_label`` for the held-out rows only.
+    """
+    labelled = sample.withColumn("label", star_label()).filter(F.col("label").isNotNull())
+    train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
+    model = fit_sentiment_model(train, col, features)
+    scored = apply_sentiment_model(test, model, col)
     return scored.select(
         "user_id", "asin", "label", "positive_probability",
         F.when(F.col("positive_probability") >= 0.5, F.lit(POSITIVE)).otherwise(F.lit(NEGATIVE)).alias(
