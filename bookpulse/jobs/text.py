@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bookpulse.jobs.common import Run
 from bookpulse.operators import sentiment, text, topics
 from bookpulse.plans.enrichment import fit_review_topics as fit_topic_model
-from bookpulse.plans.enrichment import scored_terms
+from bookpulse.plans.enrichment import mixtures_of, scored_terms
 
 KEYS = ["user_id", "asin"]
 
@@ -108,6 +108,8 @@ def fit_review_topics(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run(spark, source_dir, "topic-model")
     docs = _docs(run)
     fitted = fit_topic_model(spark, docs)
+    if fitted.model is None:
+        return spark.createDataFrame([], "topic int, terms array<string>")
     described = topics.model_topic_terms(fitted.model, fitted.vocabulary, 10)
     return topics.keywords_from_weights(described, 10).select(
         "topic", F.split("topic_keywords", ", ").alias("terms")
@@ -119,6 +121,6 @@ def review_topic_mixtures(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run(spark, source_dir, "topic-mixtures")
     docs = _docs(run)
     fitted = fit_topic_model(spark, docs)
-    return topics.topic_mixtures(fitted.vectors, fitted.model).select(
+    return mixtures_of(fitted).select(
         *KEYS, "topic_distribution", "dominant_topic"
     )

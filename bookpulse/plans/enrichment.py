@@ -31,8 +31,9 @@ ENRICHED_PARTITIONS = ("year", "month")
 @dataclass
 class TopicModel:
     vocabulary: DataFrame
-    vectors: DataFrame
-    model: LDAModel
+    vectors: DataFrame          # documents with count vectors (or the documents alone without a model)
+    model: LDAModel | None      # None when no term reaches the vocabulary
+    k: int = NUM_TOPICS
 
 
 def scored_terms(sample: DataFrame, lemmas: DataFrame, words: DataFrame, weights: DataFrame) -> DataFrame:
@@ -50,9 +51,19 @@ def fit_review_topics(spark: SparkSession, docs: DataFrame, k: int = NUM_TOPICS,
     docs = docs.checkpoint(eager=True)
     vocab_rows = build_vocabulary(docs).collect()
     vocabulary = spark.createDataFrame(vocab_rows, "term string, term_index int, term_count bigint, doc_count bigint")
+    if not vocab_rows:
+        return TopicModel(vocabulary, docs, None, k)
     vectors = term_vectors(docs, vocabulary)
     model = fit_topics(vectors, k=k, max_iter=max_iter, seed=seed)
-    return TopicModel(vocabulary, vectors, model)
+    return TopicModel(vocabulary, vectors, model, k)
+
+
+def mixtures_of(topics: TopicModel) -> DataFrame:
+    """Topic mixtures of the documents; all zeros (topic 0) without a model."""
+    if topics.model is None:
+        zeros = F.array_repeat(F.lit(0.0), topics.k)
+        return topics.vectors.withColumns({"topic_distribution": zeros, "dominant_topic": F.lit(0)})
+    return topic_mixtures(topics.vectors, topics.model)
 
 
 def project_enriched(df: DataFrame) -> DataFrame:
@@ -72,6 +83,10 @@ def enrich_sample(spark: SparkSession, sample: DataFrame, lemmas: DataFrame, wor
     """The enriched rows (sample rows with at least one term) and the topic model."""
     docs = with_terms(scored_terms(sample, lemmas, words, weights))
     topics = fit_review_topics(spark, docs, k, max_iter, seed)
+    if topics.model is None:
+        # No vocabulary, so no mixture: the topic defaults apply.
+        return project_enriched(topics.vectors.withColumns(
+            {"dominant_topic": F.lit(None).cast("int"), "topic_keywords": F.lit(None).cast("string")})), topics
     mixed = topic_mixtures(topics.vectors, topics.model)
     keywords = keywords_from_weights(model_topic_terms(topics.model, topics.vocabulary))
     return project_enriched(attach_topic_keywords(mixed, keywords)), topics

@@ -90,3 +90,23 @@ def test_top_terms_within_error(spark):
     for term, count in exact.items():
         if count > kth + 0.002 * total:
             assert term in got
+
+
+def test_no_vocabulary_gives_topic_defaults(spark):
+    from bookpulse.plans.enrichment import enrich_sample
+
+    # Made-up sample rows: too few reviews for any term to reach five documents.
+    sample = spark.createDataFrame(
+        [("P1", f"B{i}", f"U{i}", 2023, 5, "2023-05-01", 5.0, 0, True, f"word{i} great", "T", "M", "C", [])
+         for i in range(3)],
+        "parent_asin string, asin string, user_id string, year int, month int, date_str string, rating float, "
+        "helpful_vote int, verified_purchase boolean, text_processed string, parent_title string, "
+        "main_category string, parent_category string, images array<string>",
+    ).withColumn("review_time", F.current_timestamp())
+    lemmas = spark.createDataFrame([("x", "y")], "form string, lemma string")
+    words = spark.createDataFrame([("the",)], "word string")
+    weights = spark.createDataFrame([("great", 2.0)], "term string, weight double")
+    enriched, topics = enrich_sample(spark, sample, lemmas, words, weights)
+    rows = enriched.collect()
+    assert topics.model is None and len(rows) == 3
+    assert {(r.dominant_topic, r.topic_keywords, r.sentiment_label) for r in rows} == {(-1, "N/A", "positive")}
