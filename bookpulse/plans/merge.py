@@ -41,11 +41,13 @@ def batch_frames(lines: DataFrame, as_of: datetime | None):
     return project_silver(lowercase_text(frames.valid), keep_event_millis=True), frames.quarantine
 
 
-def plan_merge(current: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows to write, affected partitions) for upserting ``new_rows``.
+def merge_changes(current: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The rows a batch changes, flagged by ``_winner``.
 
     Current rows take part only for keys the batch touches. A key is changed
-    when a batch row wins or when silver holds more than one row for it.
+    when a batch row wins or when silver holds more than one row for it; for
+    each changed key the result holds its winning row (``_winner`` true) and
+    every current row it replaces (``_winner`` false).
     """
     columns = current.columns
     touched = new_rows.select(*KEYS).distinct()
@@ -60,12 +62,17 @@ def plan_merge(current: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, Data
         F.max(packed).alias("_best"), F.sum("_current").alias("_current_rows")
     )
     changed = best.filter((F.col("_best._current") == 0) | (F.col("_current_rows") > 1))
-    winners = changed.select(*KEYS, "_best.*").select(*columns)
-    changed_keys = changed.select(*KEYS)
-    old_parts = existing.join(changed_keys, KEYS, "left_semi").select(*PARTITIONS)
-    affected = winners.select(*PARTITIONS).unionByName(old_parts).distinct()
-    kept = current.join(affected, PARTITIONS, "left_semi").join(changed_keys, KEYS, "left_anti")
-    return kept.unionByName(winners), affected
+    winners = changed.select(*KEYS, "_best.*").select(*columns).withColumn("_winner", F.lit(True))
+    replaced = existing.join(changed.select(*KEYS), KEYS, "left_semi").withColumn("_winner", F.lit(False))
+    return winners.unionByName(replaced)
+
+
+def partition_filter(parts: list[tuple[int, int]]):
+    """A predicate selecting the listed (year, month) partitions."""
+    cond = F.lit(False)
+    for year, month in parts:
+        cond = cond | ((F.col("year") == year) & (F.col("month") == month))
+    return cond
 
 
 def empty_partitions(spark: SparkSession, table: str, partitions: list[tuple[int, int]],
@@ -91,28 +98,35 @@ def merge_reviews(spark: SparkSession, lake: Lake, lines: DataFrame, as_of: date
                   quarantine_path: str | None = None) -> MergeResult:
     """Upsert a batch of landed review lines into the stored silver table.
 
-    The silver table must be registered (as the silver job does). Rejected
-    lines are appended to the quarantine, or written to ``quarantine_path``
-    when given, replacing what a previous attempt of the same batch wrote.
+    The changed rows are staged first; the partitions they touch are then
+    read with a static partition filter, rewritten from staging, and the
+    partitions left without rows are cleared. The silver table must be
+    registered (as the silver job does). Rejected lines are appended to the
+    quarantine, or written to ``quarantine_path`` when given, replacing what a
+    previous attempt of the same batch wrote there.
     """
     table = lake.table(lake.processed_db, "reviews")
     new_rows, rejected = batch_frames(lines, as_of)
     current = read_partitioned(spark, lake.silver)
-    rewrite, affected = plan_merge(current, new_rows)
-    staged = lake.staging("silver-merge")
-    write_snapshot(rewrite, staged)
-    staged_rows = spark.read.parquet(staged).select(*current.columns)
-    written = {(r["year"], r["month"]) for r in staged_rows.select(*PARTITIONS).distinct().collect()}
-    affected_parts = {(r["year"], r["month"]) for r in affected.collect()}
-    if written:
-        overwrite_partitions(staged_rows, lake.silver, SILVER_PARTITIONS)
-    emptied = sorted(affected_parts - written)
-    if emptied:
-        empty_partitions(spark, table, emptied, current)
-    if affected_parts:
+    changes_path = lake.staging("silver-changes")
+    write_snapshot(merge_changes(current, new_rows), changes_path)
+    changes = spark.read.parquet(changes_path)
+    affected = sorted((r["year"], r["month"]) for r in changes.select(*PARTITIONS).distinct().collect())
+    if affected:
+        winners = changes.filter(F.col("_winner")).drop("_winner")
+        kept = current.filter(partition_filter(affected)).join(winners.select(*KEYS), KEYS, "left_anti")
+        rewrite_path = lake.staging("silver-rewrite")
+        write_snapshot(kept.unionByName(winners.select(*current.columns)), rewrite_path)
+        rewrite = spark.read.parquet(rewrite_path).select(*current.columns)
+        written = {(r["year"], r["month"]) for r in rewrite.select(*PARTITIONS).distinct().collect()}
+        if written:
+            overwrite_partitions(rewrite, lake.silver, SILVER_PARTITIONS)
+        emptied = sorted(set(affected) - written)
+        if emptied:
+            empty_partitions(spark, table, emptied, current)
         spark.catalog.recoverPartitions(table)
     if quarantine_path is None:
         append_partitions(rejected, lake.quarantine, QUARANTINE_PARTITIONS)
     else:
         write_snapshot(rejected, quarantine_path)
-    return MergeResult(read_partitioned(spark, lake.silver), sorted(affected_parts), rejected)
+    return MergeResult(read_partitioned(spark, lake.silver), affected, rejected)
