@@ -23,7 +23,7 @@ def export_curated_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     relational database (an in-process embedded one here), one outcome row per
     table; a failing table does not stop the others."""
     run = Run(spark, source_dir, "export")
-    run.curated
+    run.curated.base  # writes and registers the base and the four summaries
     build_enriched_sample_into(run)
     db = run.lake.curated_db
     sources = {
