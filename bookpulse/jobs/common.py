@@ -58,17 +58,27 @@ class Run:
         return build_silver(self.spark, self.source("reviews_raw"), self.lake, self.as_of,
                             with_quarantine=False, publish_views=False).silver
 
+    @property
+    def silver_source(self) -> DataFrame:
+        """Silver for building the base: the stored table when this run wrote
+        it, else computed from raw in the same lineage as the base write."""
+        if "stored_silver" in self.__dict__:
+            return self.stored_silver.silver
+        if "stored_silver_table" in self.__dict__:
+            return self.stored_silver_table
+        return self.silver_frames.silver
+
     def publish_silver(self) -> SilverFrames:
         """Write silver and the quarantine and publish the dimension views."""
         return self.stored_silver
 
     @cached_property
     def curated(self) -> CuratedTables:
-        return build_curated(self.spark, self.stored_silver_table, self.source("products_raw"), self.lake)
+        return build_curated(self.spark, self.silver_source, self.source("products_raw"), self.lake)
 
     @cached_property
     def base_only(self) -> CuratedTables:
-        return build_curated(self.spark, self.stored_silver_table, self.source("products_raw"), self.lake,
+        return build_curated(self.spark, self.silver_source, self.source("products_raw"), self.lake,
                              summaries=False)
 
     @cached_property

@@ -55,7 +55,7 @@ def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three pairs of counts between silver, the base and two summaries."""
     run = Run(spark, source_dir, "reconcile")
     cur = run.curated
-    return reports.reconcile_counts(run.stored_silver_table, cur.base, cur.parent_summary, cur.monthly_stats)
+    return reports.reconcile_counts(run.silver_source, cur.base, cur.parent_summary, cur.monthly_stats)
 
 
 def month_partition_count(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,6 +62,7 @@ def refresh_summaries_after_merge(spark: SparkSession, source_dir: str) -> DataF
     """After merging the feed into silver, rewrite only the changed years of the
     variant-month summary; returns the summary read back."""
     run = Run(spark, source_dir, "refresh-summaries")
+    run.stored_silver_table  # the merge below upserts into the stored silver table
     curated = run.curated
     merged = merge_reviews(spark, run.lake, run.source("review_lines"), run.as_of)
     changed_years = sorted({year for year, _ in merged.changed_partitions})
