@@ -89,10 +89,20 @@ def test_feed_outcomes_account_for_every_line(spark):
 
 def test_catalogue_upsert_prefers_newest_feed_listing(spark):
     folder = data_dir(FOLDER)
+    from pyspark.sql import Window
+
     from bookpulse.jobs import feeds
+    from bookpulse.operators.products import product_attributes
+    from bookpulse.sources.readers import parse_product_lines
 
-    got = {r.parent_asin: r for r in feeds.catalogue_upsert(spark, folder).collect()}
+    got = {r.parent_asin: tuple(r) for r in feeds.catalogue_upsert(spark, folder).collect()}
     run = Run(spark, folder, "test-upsert")
-    current = {r.parent_asin for r in clean_products(run.source("products_raw")).collect()}
-    assert current <= set(got)
-    assert len(got) == len({*got})
+    current = {r.parent_asin: tuple(r) for r in clean_products(run.source("products_raw")).collect()}
+    feed = product_attributes(parse_product_lines(run.source("product_lines"), keep=("file_name", "line_no")),
+                              keep=("file_name", "line_no"))
+    newest = feed.withColumn("_rn", F.row_number().over(
+        Window.partitionBy("parent_asin").orderBy(F.col("file_name").desc(), F.col("line_no").desc())))
+    latest = {r.parent_asin: (r.parent_asin, r.parent_title, r.main_category, r.parent_category)
+              for r in newest.filter("_rn = 1").collect()}
+    expected = {**current, **latest}
+    assert got == expected
