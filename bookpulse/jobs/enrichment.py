@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from bookpulse.jobs.common import Run
 from bookpulse.operators import sampling
 from bookpulse.operators.text import with_terms
-from bookpulse.plans.enrichment import (
-    ENRICHED_TABLE, enrich_sample, scored_terms, write_enriched, write_monthly_sentiment,
-)
-from bookpulse.sources.readers import read_partitioned
+from bookpulse.plans.enrichment import enrich_sample, scored_terms, write_enriched, write_monthly_sentiment
 from bookpulse.sources.schemas import BASE_COLUMNS
 
 
@@ -61,9 +58,7 @@ def build_enriched_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_sentiment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched reviews per month and sentiment label, from the stored table."""
     run = Run(spark, source_dir, "monthly-sentiment")
-    _enriched(run)
-    stored = read_partitioned(spark, run.lake.curated(ENRICHED_TABLE))
-    return write_monthly_sentiment(spark, stored, run.lake)
+    return write_monthly_sentiment(spark, _enriched(run), run.lake)
 
 
 def sentiment_by_parent(spark: SparkSession, source_dir: str) -> DataFrame:

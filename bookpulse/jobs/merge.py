@@ -15,7 +15,7 @@ from bookpulse.plans.merge import merge_reviews
 from bookpulse.plans.silver import silver_columns, silver_frames
 from bookpulse.sources.readers import parse_review_lines, read_partitioned
 from bookpulse.sources.schemas import REVIEW_FIELDS
-from bookpulse.sources.sinks import overwrite_partitions
+from bookpulse.sources.sinks import overwrite_partitions, stored_schema
 
 # The month that the recent-partition refresh rebuilds.
 RECENT_YEAR = 2023
@@ -55,7 +55,7 @@ def refresh_recent_partitions(spark: SparkSession, source_dir: str) -> DataFrame
     batch = recent_month_base(silver_frames(raw_plus_feed, run.as_of).valid, run.base_only.products,
                               RECENT_YEAR, RECENT_MONTH)
     overwrite_partitions(batch, path, BASE_PARTITIONS)
-    return read_partitioned(spark, path)
+    return read_partitioned(spark, path, stored_schema(batch, BASE_PARTITIONS))
 
 
 def refresh_summaries_after_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def refresh_summaries_after_merge(spark: SparkSession, source_dir: str) -> DataF
         merged_base = enrich_with_products(merged.silver.filter(F.col("year").isin(changed_years)),
                                            curated.products)
         overwrite_partitions(product_monthly(merged_base), path, PRODUCT_MONTHLY_PARTITIONS)
-    return read_partitioned(spark, path)
+    return read_partitioned(spark, path, curated.product_monthly.schema)

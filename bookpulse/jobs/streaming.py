@@ -40,7 +40,7 @@ def streaming_review_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     start_review_ingest(spark, run.lake, landing, checkpoint, run.as_of).awaitTermination()
     land_feed_batch(late, landing, files=3)
     start_review_ingest(spark, run.lake, landing, checkpoint, run.as_of).awaitTermination()
-    return silver_columns(read_partitioned(spark, run.lake.silver))
+    return silver_columns(read_partitioned(spark, run.lake.silver, run.stored_silver.silver.schema))
 
 
 def streaming_monthly_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:

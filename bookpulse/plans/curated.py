@@ -16,7 +16,7 @@ from bookpulse.operators.summaries import monthly_stats, parent_summary, product
 from bookpulse.plans.lake import Lake
 from bookpulse.sources.catalog import register_table
 from bookpulse.sources.readers import read_partitioned
-from bookpulse.sources.sinks import overwrite_partitions, write_snapshot
+from bookpulse.sources.sinks import overwrite_partitions, stored_schema, write_snapshot
 
 BASE_PARTITIONS = ("year", "month")
 PRODUCT_MONTHLY_PARTITIONS = ("year",)
@@ -54,16 +54,18 @@ def write_products(spark: SparkSession, products_raw: DataFrame, lake: Lake) ->
 def write_base(spark: SparkSession, silver: DataFrame, products: DataFrame, lake: Lake) -> DataFrame:
     """Join silver to products and replace the written year/month partitions."""
     path = lake.curated(BASE_TABLE)
-    overwrite_partitions(enrich_with_products(silver, products), path, BASE_PARTITIONS)
-    stored = read_partitioned(spark, path)
+    base = enrich_with_products(silver, products)
+    overwrite_partitions(base, path, BASE_PARTITIONS)
+    stored = read_partitioned(spark, path, stored_schema(base, BASE_PARTITIONS))
     register_table(spark, lake.table(lake.curated_db, BASE_TABLE), path, stored.schema, BASE_PARTITIONS)
     return stored
 
 
 def write_product_monthly(spark: SparkSession, base: DataFrame, lake: Lake) -> DataFrame:
     path = lake.curated(PRODUCT_MONTHLY_TABLE)
-    overwrite_partitions(product_monthly(base), path, PRODUCT_MONTHLY_PARTITIONS)
-    stored = read_partitioned(spark, path)
+    monthly = product_monthly(base)
+    overwrite_partitions(monthly, path, PRODUCT_MONTHLY_PARTITIONS)
+    stored = read_partitioned(spark, path, stored_schema(monthly, PRODUCT_MONTHLY_PARTITIONS))
     register_table(spark, lake.table(lake.curated_db, PRODUCT_MONTHLY_TABLE), path, stored.schema,
                    PRODUCT_MONTHLY_PARTITIONS)
     return stored
@@ -79,8 +81,9 @@ def write_parent_summary(spark: SparkSession, base: DataFrame, lake: Lake) -> Da
 
 def write_product_summary(spark: SparkSession, base: DataFrame, lake: Lake) -> DataFrame:
     path = lake.curated(PRODUCT_SUMMARY_TABLE)
-    overwrite_partitions(product_summary(base), path, PRODUCT_SUMMARY_PARTITIONS)
-    stored = read_partitioned(spark, path, product_summary(base).schema)
+    variants = product_summary(base)
+    overwrite_partitions(variants, path, PRODUCT_SUMMARY_PARTITIONS)
+    stored = read_partitioned(spark, path, stored_schema(variants, PRODUCT_SUMMARY_PARTITIONS))
     register_table(spark, lake.table(lake.curated_db, PRODUCT_SUMMARY_TABLE), path, stored.schema,
                    PRODUCT_SUMMARY_PARTITIONS)
     return stored

@@ -19,7 +19,7 @@ from bookpulse.plans.lake import Lake
 from bookpulse.sources.catalog import register_table
 from bookpulse.sources.readers import read_partitioned
 from bookpulse.sources.schemas import BASE_COLUMNS, ENRICHED_COLUMNS
-from bookpulse.sources.sinks import overwrite_partitions, write_partitioned
+from bookpulse.sources.sinks import overwrite_partitions, stored_schema, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +99,7 @@ def write_enriched(spark: SparkSession, enriched: DataFrame, lake: Lake) -> Data
     Returns the stored table."""
     path = lake.curated(ENRICHED_TABLE)
     overwrite_partitions(enriched, path, ENRICHED_PARTITIONS)
-    stored = read_partitioned(spark, path)
+    stored = read_partitioned(spark, path, stored_schema(enriched, ENRICHED_PARTITIONS))
     name = lake.table(lake.curated_db, ENRICHED_TABLE)
     register_table(spark, name, path, stored.schema, ENRICHED_PARTITIONS)
     written = stored.count()
@@ -113,6 +113,6 @@ def write_monthly_sentiment(spark: SparkSession, enriched_stored: DataFrame, lak
     path = lake.curated(MONTHLY_SENTIMENT_TABLE)
     summary = monthly_sentiment(enriched_stored).select("month", "sentiment_label", "review_count", "year")
     write_partitioned(summary, path, ("year",))
-    stored = read_partitioned(spark, path)
+    stored = read_partitioned(spark, path, stored_schema(summary, ("year",)))
     register_table(spark, lake.table(lake.curated_db, MONTHLY_SENTIMENT_TABLE), path, stored.schema, ("year",))
     return stored

@@ -18,7 +18,7 @@ from bookpulse.operators.cleaning import lowercase_text, project_silver
 from bookpulse.plans.lake import Lake
 from bookpulse.plans.silver import QUARANTINE_PARTITIONS, SILVER_PARTITIONS, silver_frames
 from bookpulse.sources.readers import parse_review_lines, read_partitioned
-from bookpulse.sources.sinks import append_partitions, overwrite_partitions, write_snapshot
+from bookpulse.sources.sinks import append_partitions, overwrite_partitions, stored_schema, write_snapshot
 
 KEYS = ["user_id", "asin"]
 PARTITIONS = list(SILVER_PARTITIONS)
@@ -107,7 +107,8 @@ def merge_reviews(spark: SparkSession, lake: Lake, lines: DataFrame, as_of: date
     """
     table = lake.table(lake.processed_db, "reviews")
     new_rows, rejected = batch_frames(lines, as_of)
-    current = read_partitioned(spark, lake.silver)
+    silver_schema = stored_schema(new_rows, SILVER_PARTITIONS)
+    current = read_partitioned(spark, lake.silver, silver_schema)
     changes_path = lake.staging("silver-changes")
     write_snapshot(merge_changes(current, new_rows), changes_path)
     changes = spark.read.parquet(changes_path)
@@ -129,4 +130,4 @@ def merge_reviews(spark: SparkSession, lake: Lake, lines: DataFrame, as_of: date
         append_partitions(rejected, lake.quarantine, QUARANTINE_PARTITIONS)
     else:
         write_snapshot(rejected, quarantine_path)
-    return MergeResult(read_partitioned(spark, lake.silver), affected, rejected)
+    return MergeResult(read_partitioned(spark, lake.silver, silver_schema), affected, rejected)

@@ -15,7 +15,7 @@ from bookpulse.plans.lake import Lake
 from bookpulse.sources.catalog import publish_view, register_table
 from bookpulse.sources.readers import read_partitioned
 from bookpulse.sources.schemas import QUARANTINE_COLUMNS, SILVER_COLUMNS
-from bookpulse.sources.sinks import write_partitioned
+from bookpulse.sources.sinks import stored_schema, write_partitioned
 
 SILVER_PARTITIONS = ("year", "month")
 QUARANTINE_PARTITIONS = ("year", "month", "validation_error")
@@ -49,13 +49,14 @@ def build_silver(spark: SparkSession, raw: DataFrame, lake: Lake,
     without the quarantine its frame stays lazy."""
     frames = silver_frames(raw, as_of)
     write_partitioned(frames.silver, lake.silver, SILVER_PARTITIONS)
-    stored_silver = read_partitioned(spark, lake.silver)
+    stored_silver = read_partitioned(spark, lake.silver, stored_schema(frames.silver, SILVER_PARTITIONS))
     silver_name = lake.table(lake.processed_db, "reviews")
     register_table(spark, silver_name, lake.silver, stored_silver.schema, SILVER_PARTITIONS)
     quarantine = frames.quarantine
     if with_quarantine:
         write_partitioned(frames.quarantine, lake.quarantine, QUARANTINE_PARTITIONS)
-        quarantine = read_partitioned(spark, lake.quarantine)
+        quarantine = read_partitioned(spark, lake.quarantine,
+                                      stored_schema(frames.quarantine, QUARANTINE_PARTITIONS))
         register_table(spark, lake.table(lake.processed_db, "reviews_validation_failures"),
                        lake.quarantine, quarantine.schema, QUARANTINE_PARTITIONS)
     if publish_views:

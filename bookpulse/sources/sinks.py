@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 
 def _rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -46,3 +47,11 @@ def append_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned Snappy Parquet dataset."""
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+
+
+def stored_schema(df: DataFrame, by: Sequence[str]) -> T.StructType:
+    """The schema a partitioned write of ``df`` stores: data columns, then the
+    partition columns in ``by`` order. Reading back with it works even when
+    the write held no rows, and keeps partition column types."""
+    fields = [f for f in df.schema.fields if f.name not in by] + [df.schema[c] for c in by]
+    return T.StructType(fields)
