@@ -15,6 +15,8 @@ from bookpulse.plans.lake import checkpoint_root
 
 # ASCII white space, the only separator between words.
 SPACE = r"[\x20\x09-\x0D]"
+# Removes a query's shuffle files when it ends; nothing reads them after a table was written.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -27,14 +29,19 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def staged(frame: DataFrame, name: str) -> DataFrame:
-    """The frame written as Parquet and read back, which cuts its lineage.
+    """The frame written as Parquet and read back, which cuts its lineage and frees its shuffle files.
 
     The files stay below the checkpoint folder, because later reads and
     restarted tasks need them; they expire with that folder.
     """
-    path = new_folder(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark, path = frame.sparkSession, new_folder(frame.sparkSession, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def whole_text(column: str = "text") -> Column:

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from bookpulse.llm.bpe import encoding_digests
 from bookpulse.llm.common import held_out, read_table
+from bookpulse.llm.exact import exact_duplicates
 from bookpulse.llm.language import fit_languages, identify_language
 from bookpulse.llm.packing import pack_documents
 from bookpulse.llm.quality import judge_quality
+from bookpulse.llm.substrings import remove_repeated_passages
+from bookpulse.llm.suffixes import remove_repeated_bytes
 from bookpulse.llm.urls import Rule, judge_urls
 
 URL_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"),
@@ -47,3 +50,21 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in sequences of 4,096 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def exact_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays for its text."""
+    found = exact_duplicates(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def substring_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that occur in earlier ones."""
+    left = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def suffix_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    left = remove_repeated_bytes(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
