@@ -11,6 +11,7 @@ from bookpulse.llm.bpe import encoding_digests
 from bookpulse.llm.common import held_out, read_table
 from bookpulse.llm.exact import exact_duplicates
 from bookpulse.llm.language import fit_languages, identify_language
+from bookpulse.llm.near import near_duplicate_classes
 from bookpulse.llm.packing import pack_documents
 from bookpulse.llm.quality import judge_quality
 from bookpulse.llm.substrings import remove_repeated_passages
@@ -68,3 +69,8 @@ def suffix_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur earlier."""
     left = remove_repeated_bytes(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates and how many documents it is linked to."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))
