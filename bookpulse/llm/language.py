@@ -123,7 +123,7 @@ def elect(names: list[str], margins: dict[tuple[str, str], np.ndarray], rows: in
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every document, from its whole text alone.
+    """``lang_pred`` and ``score`` (0 to 1) of every document, from its whole text alone, with its columns in ``row``.
 
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if the model knows no language. Repeated rows are judged alike.
@@ -146,11 +146,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 score[rows] = sure[rows] * sure_within
             readable = batch.column("readable").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.where(readable, lang, UNKNOWN), pa.string()),
-                 pa.array(np.where(readable, score, 0.0))], ["doc_id", "lang_pred", "score"])
+                [batch.column("row"), pa.array(np.where(readable, lang, UNKNOWN), pa.string()),
+                 pa.array(np.where(readable, score, 0.0))], ["row", "lang_pred", "score"])
 
-    docs = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("readable"))
+    docs = docs.select(F.struct("*").alias("row"), "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("readable"))
     if not model.families:
-        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+        return docs.select("row", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    schema = docs.select("row").schema.add("lang_pred", "string").add("score", "double")
+    return docs.mapInArrow(predict, schema)

@@ -11,6 +11,7 @@ from bookpulse.llm.bpe import encoding_digests
 from bookpulse.llm.common import held_out, read_table
 from bookpulse.llm.exact import exact_duplicates
 from bookpulse.llm.language import fit_languages, identify_language
+from bookpulse.llm.markov import score_documents
 from bookpulse.llm.near import near_duplicate_classes
 from bookpulse.llm.packing import pack_documents
 from bookpulse.llm.quality import judge_quality
@@ -40,7 +41,8 @@ def language_identification(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language; a quarter of the ids is never learned from."""
     docs = read_table(spark, folder, "documents")
     model = fit_languages(docs.where(~held_out("doc_id", 4)))
-    return identify_language(docs, model).select("doc_id", held_out("doc_id", 4).alias("held_out"), "lang_pred", "score")
+    judged = identify_language(docs.select("doc_id", "text"), model)
+    return judged.select("row.doc_id", held_out("row.doc_id", 4).alias("held_out"), "lang_pred", "score")
 
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,10 +69,16 @@ def substring_deduplication(spark: SparkSession, folder: str) -> DataFrame:
 
 def suffix_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur earlier."""
-    left = remove_repeated_bytes(read_table(spark, folder, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+    left = remove_repeated_bytes(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates and how many documents it is linked to."""
     return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document scored by a model that a seventh of the ids is held out from."""
+    docs = read_table(spark, folder, "documents")
+    return score_documents(docs.select("doc_id", "text", held_out("doc_id", 7).alias("held_out")), "held_out")

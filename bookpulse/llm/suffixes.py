@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookpulse.llm.common import slices
-from bookpulse.llm.windows import Rule, columns, documents, group_starts, is_later, repeated_spans, spans_of
+from bookpulse.llm.common import slices, whole_text
+from bookpulse.llm.windows import Rule, columns, group_starts, is_later, repeated_spans, spans_of
 
 # Bytes of an anchor; the first eight of them lead its suffix.
 ANCHOR = 16
@@ -59,27 +59,48 @@ def repeated_strings(contexts: pa.Table, width: int) -> tuple[np.ndarray, np.nda
     return doc[later], start[later], start[later] + width
 
 
-def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
-    """``doc_id``, ``text`` (bytes) without what repeats, ``n_bytes``, ``n_removed`` and ``n_spans`` of every document.
+def whole_characters(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans without the characters that they cut in two."""
+    inside = lambda i: i < len(text) and text[i] & 0xC0 == 0x80
+    found = []
+    for start, stop in spans:
+        while inside(start):
+            start += 1
+        while inside(stop):
+            stop -= 1
+        found.append((start, stop))
+    return found
+
+
+def remove_repeated_bytes(docs: DataFrame, width: int = 100, characters: bool = False) -> DataFrame:
+    """``left`` (the bytes that don't repeat), ``n_bytes``, ``n_removed`` and ``n_spans`` of every document, with its columns in ``row``.
 
     A byte goes if it lies in a string of ``width`` bytes that also starts
-    earlier: in a document with a smaller id or before in the same one. A null
-    text counts as empty. Rows that repeat an id count as one document and
-    lose the same bytes; rows without an id keep their text.
+    earlier: in a document with a smaller id or before in the same one. With
+    ``characters``, a character goes only if all its bytes do. A null text
+    counts as empty. Rows that repeat an id count as one document and lose the
+    same bytes; rows without an id keep their text.
     """
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
             for text, spans in zip(batch.column("text").to_pylist(), spans_of(batch)):
+                if characters:
+                    spans = whole_characters(text, spans)
                 edges = [0, *(edge for span in spans for edge in span), len(text)]
                 left = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((left, len(text), len(text) - len(left), len(spans)))
             arrays = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.binary(), *[pa.int64()] * 3))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "text", "n_bytes", "n_removed", "n_spans"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *arrays], ["row", "left", "n_bytes", "n_removed", "n_spans"])
 
     rule = Rule(width, min(ANCHOR, width // 2), words=False, within=True)
     lead = F.substring("content", F.col("anchor").cast("int") + 1, F.lit(min(8, rule.gram)))
     spans = repeated_spans(docs, rule, lambda contexts: repeated_strings(contexts, width), lambda contexts: contexts.repartitionByRange(lead))
-    return documents(docs).join(spans, "doc_id", "left").mapInArrow(
-        remove, "doc_id long, text binary, n_bytes long, n_removed long, n_spans long")
+    # The text goes beside the row, in bytes.
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), whole_text().cast("binary").alias("text"))
+    joined = rows.join(spans, F.col("row.doc_id") == F.col("doc_id"), "left").drop("doc_id")
+    schema = rows.select("row").schema.add("left", "binary")
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        schema = schema.add(name, "long")
+    return joined.mapInArrow(remove, schema)
