@@ -124,7 +124,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             for text in batch.column("text").to_pylist():
                 counts.update(text.lower().split())
             counts[END] += batch.num_rows
-            if len(counts) > 500_000:
+            if len(counts) > 250_000:
                 yield rows()
                 counts.clear()
         yield rows()
@@ -210,7 +210,7 @@ def score_documents(docs: DataFrame, held: str, rounds: int = 3) -> DataFrame:
     model = train(encoded.where("NOT held_out"), prior, rounds)
 
     def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "rare"):
+        for batch in slices(batches, "rare", 3 << 20):
             rows: dict[bytes, list[int]] = {}
             for key, text in zip(batch.column("key").to_pylist(), batch.column("rare").to_pylist()):
                 for word in text.split():
