@@ -1,21 +1,22 @@
-"""Applying small lookup tables (dictionaries, stop lists, weights) to token arrays.
+"""Applying dictionaries (lemmas, stop lists, weights) to token arrays.
 
-A dictionary whose size is checked to be under ``max_entries`` becomes a map
-literal inside the expression: the lookup then runs per row inside whole-stage
-code generation, with no join and no shuffle. A larger table falls back to an
-exploded join on the token followed by a regroup on the row key, which scales
-with the table.
+A dictionary becomes one literal of many small maps, chosen by the token's
+hash. A lookup searches one map of a few entries, so its cost doesn't depend on
+the size of the dictionary, and rows need neither a join nor a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table embedded in an expression; bigger tables are joined.
-MAX_LITERAL_ENTRIES = 20_000
+# Mean entries of a small map.
+ENTRIES_PER_MAP = 4
+# A dictionary is sent with the plan; a larger table is refused, not cut.
+MOST_ENTRIES = 2_000_000
 
 
 def unique_entries(table: DataFrame, key: str, value: str) -> DataFrame:
@@ -23,78 +24,37 @@ def unique_entries(table: DataFrame, key: str, value: str) -> DataFrame:
     return table.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias(value))
 
 
-def literal_map(table: DataFrame, key: str, value: str,
-                max_entries: int = MAX_LITERAL_ENTRIES) -> Column | None:
-    """A map literal of ``key -> value`` when the table has at most
-    ``max_entries`` keys (checked first), else None."""
-    bounded = unique_entries(table, key, value).limit(max_entries + 1).collect()
-    if len(bounded) > max_entries:
-        return None
-    keys = [r[0] for r in bounded]
-    values = [r[1] for r in bounded]
-    if not keys:
-        return F.map_from_arrays(F.array().cast("array<string>"), F.array().cast(f"array<{table.schema[value].dataType.simpleString()}>"))
-    return F.map_from_arrays(F.lit(keys), F.lit(values))
+def dictionary(table: DataFrame, key: str, value: str) -> Callable[[Column], Column]:
+    """A function from a token to its value in ``table``, NULL if it has none."""
+    entries = unique_entries(table, key, value).select(key, value, F.xxhash64(key)).limit(MOST_ENTRIES + 1).collect()
+    if len(entries) > MOST_ENTRIES:
+        raise ValueError(f"a dictionary may have {MOST_ENTRIES} entries; join a larger table on the exploded tokens")
+    count = max(1, len(entries) // ENTRIES_PER_MAP)
+    maps: list[dict] = [{} for _ in range(count)]
+    for token, found, hashed in entries:
+        maps[hashed % count][token] = found
+    kind = table.schema[value].dataType.simpleString()
+    literal = F.from_json(F.lit(json.dumps(maps)), f"array<map<string,{kind}>>")
+    return lambda token: F.try_element_at(F.get(literal, F.pmod(F.xxhash64(token), F.lit(count)).cast("int")), token)
 
 
-def literal_set(table: DataFrame, key: str, max_entries: int = MAX_LITERAL_ENTRIES) -> Column | None:
-    """An array literal of the distinct keys when there are at most ``max_entries``."""
-    bounded = table.select(key).filter(F.col(key).isNotNull()).distinct().limit(max_entries + 1).collect()
-    if len(bounded) > max_entries:
-        return None
-    return F.lit([r[0] for r in bounded]).cast("array<string>")
-
-
-def _explode(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    return df.select(*keys, F.posexplode_outer(col).alias("_pos", "_tok"))
-
-
-def _regroup(exploded: DataFrame, keys: Sequence[str], value: Column, out: str) -> DataFrame:
-    item = F.when(F.col("_pos").isNotNull(), F.struct(F.col("_pos"), value.alias("_v")))
-    grouped = exploded.groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias("_items"))
-    return grouped.select(*keys, F.transform("_items", lambda x: x["_v"]).alias(out))
-
-
-def replace_tokens(df: DataFrame, keys: Sequence[str], col: str, table: DataFrame,
-                   key: str, value: str, max_entries: int = MAX_LITERAL_ENTRIES) -> DataFrame:
+def replace_tokens(df: DataFrame, col: str, table: DataFrame, key: str, value: str) -> DataFrame:
     """Replace each token found in ``table[key]`` by ``table[value]``; others pass.
     Order, length and repeats are kept."""
-    mapping = literal_map(table, key, value, max_entries)
-    if mapping is not None:
-        return df.withColumn(col, F.transform(col, lambda t: F.coalesce(F.try_element_at(mapping, t), t)))
-    lookup = unique_entries(table, key, value).select(F.col(key).alias("_tok"), F.col(value).alias("_new"))
-    joined = _explode(df, keys, col).join(lookup, "_tok", "left")
-    regrouped = _regroup(joined, keys, F.coalesce(F.col("_new"), F.col("_tok")), col)
-    return df.drop(col).join(regrouped, list(keys)).select(*df.columns)
+    found = dictionary(table, key, value)
+    return df.withColumn(col, F.transform(col, lambda t: F.coalesce(found(t), t)))
 
 
-def drop_tokens(df: DataFrame, keys: Sequence[str], col: str, out: str, table: DataFrame,
-                key: str, ignore_case: bool = True, max_entries: int = MAX_LITERAL_ENTRIES) -> DataFrame:
+def drop_tokens(df: DataFrame, col: str, out: str, table: DataFrame, key: str, ignore_case: bool = True) -> DataFrame:
     """Keep the tokens of ``col`` that equal no ``table[key]`` (case-insensitive
     when asked), in order with repeats, as ``out``."""
-    words = table.select(F.lower(key).alias(key)) if ignore_case else table.select(key)
-    members = literal_set(words, key, max_entries)
-    norm = (lambda t: F.lower(t)) if ignore_case else (lambda t: t)
-    if members is not None:
-        return df.withColumn(out, F.filter(col, lambda t: ~F.array_contains(members, norm(t))))
-    lookup = words.filter(F.col(key).isNotNull()).distinct().select(F.col(key).alias("_norm"), F.lit(True).alias("_stop"))
-    exploded = _explode(df, keys, col).withColumn("_norm", norm(F.col("_tok")))
-    kept = exploded.join(lookup, "_norm", "left").withColumn(
-        "_pos", F.when(F.col("_stop").isNull(), F.col("_pos"))
-    )
-    regrouped = _regroup(kept, keys, F.col("_tok"), out)
-    return df.join(regrouped, list(keys))
+    norm = F.lower if ignore_case else (lambda t: t)
+    found = dictionary(table.select(norm(F.col(key)).alias(key), F.lit(True).alias("_listed")), key, "_listed")
+    return df.withColumn(out, F.filter(col, lambda t: found(norm(t)).isNull()))
 
 
-def sum_token_weights(df: DataFrame, keys: Sequence[str], col: str, out: str, table: DataFrame,
-                      key: str, weight: str, max_entries: int = MAX_LITERAL_ENTRIES) -> DataFrame:
+def sum_token_weights(df: DataFrame, col: str, out: str, table: DataFrame, key: str, weight: str) -> DataFrame:
     """Sum over the tokens (repeats counted) of their weight, 0 for unlisted tokens."""
-    mapping = literal_map(table, key, weight, max_entries)
-    if mapping is not None:
-        total = F.aggregate(col, F.lit(0.0).cast("double"),
-                            lambda acc, t: acc + F.coalesce(F.try_element_at(mapping, t), F.lit(0.0)))
-        return df.withColumn(out, total)
-    lookup = unique_entries(table, key, weight).select(F.col(key).alias("_tok"), F.col(weight).cast("double").alias("_w"))
-    exploded = _explode(df, keys, col).join(lookup, "_tok", "left")
-    sums = exploded.groupBy(*keys).agg(F.coalesce(F.sum("_w"), F.lit(0.0)).alias(out))
-    return df.join(sums, list(keys))
+    found = dictionary(table, key, weight)
+    return df.withColumn(out, F.aggregate(
+        col, F.lit(0.0).cast("double"), lambda total, t: total + F.coalesce(found(t), F.lit(0.0))))

@@ -11,7 +11,7 @@ from bookpulse.operators.dedup import latest_review
 from bookpulse.operators.products import enrich_with_products
 from bookpulse.operators.summaries import product_monthly
 from bookpulse.plans.curated import BASE_PARTITIONS, PRODUCT_MONTHLY_PARTITIONS, PRODUCT_MONTHLY_TABLE
-from bookpulse.plans.merge import merge_reviews
+from bookpulse.plans.merge import empty_partitions, merge_reviews
 from bookpulse.plans.silver import silver_columns, silver_frames
 from bookpulse.sources.readers import parse_review_lines, read_partitioned
 from bookpulse.sources.schemas import REVIEW_FIELDS
@@ -71,4 +71,8 @@ def refresh_summaries_after_merge(spark: SparkSession, source_dir: str) -> DataF
         merged_base = enrich_with_products(merged.silver.filter(F.col("year").isin(changed_years)),
                                            curated.products)
         overwrite_partitions(product_monthly(merged_base), path, PRODUCT_MONTHLY_PARTITIONS)
+        left = {r["year"] for r in merged.silver.select("year").distinct().collect()}
+        empty_partitions(spark, run.lake.table(run.lake.curated_db, PRODUCT_MONTHLY_TABLE),
+                         [(year,) for year in changed_years if year not in left],
+                         curated.product_monthly, PRODUCT_MONTHLY_PARTITIONS)
     return read_partitioned(spark, path, curated.product_monthly.schema)

@@ -110,11 +110,11 @@ def lowercase_text(df: DataFrame) -> DataFrame:
     )
 
 
-def project_silver(df: DataFrame, keep_event_millis: bool = False) -> DataFrame:
-    """Select the silver columns; optionally keep the raw epoch milliseconds.
+def project_silver(df: DataFrame, for_merging: bool = False) -> DataFrame:
+    """Select the silver columns; optionally keep what merges need.
 
-    The stored silver table keeps ``timestamp`` so that later merges can break
-    ties within the same second exactly as the first build did.
+    The stored silver table keeps ``timestamp`` and the original ``text`` so that
+    later merges can break ties exactly as the first build did.
     """
-    cols = list(SILVER_COLUMNS) + (["timestamp"] if keep_event_millis else [])
+    cols = list(SILVER_COLUMNS) + (["timestamp", "text"] if for_merging else [])
     return df.select(*cols)

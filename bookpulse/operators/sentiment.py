@@ -3,8 +3,6 @@ classifier fitted on star ratings."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, Normalizer
@@ -26,12 +24,11 @@ LABEL_THRESHOLD = 0.6
 EMBEDDING_SIZE = 256
 
 
-def score_with_weights(df: DataFrame, weights: DataFrame, col: str = "terms",
-                       keys: Sequence[str] = REVIEW_KEYS, term: str = "term",
+def score_with_weights(df: DataFrame, weights: DataFrame, col: str = "terms", term: str = "term",
                        weight: str = "weight") -> DataFrame:
     """Logistic scores from summed term weights (repeats counted, unlisted 0):
     ``positive_probability = 1 / (1 + exp(-z))`` and its complement."""
-    scored = sum_token_weights(df, keys, col, "_z", weights, term, weight)
+    scored = sum_token_weights(df, col, "_z", weights, term, weight)
     positive = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_z")))
     return scored.withColumn("positive_probability", positive).withColumn(
         "negative_probability", F.lit(1.0) - F.col("positive_probability")

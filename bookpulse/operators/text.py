@@ -35,23 +35,22 @@ def normalize_tokens(df: DataFrame, col: str = "tokens") -> DataFrame:
 
 
 def lemmatize(df: DataFrame, lemmas: DataFrame, col: str = "tokens",
-              keys: Sequence[str] = REVIEW_KEYS, form: str = "form", lemma: str = "lemma") -> DataFrame:
+              form: str = "form", lemma: str = "lemma") -> DataFrame:
     """Replace tokens equal to a dictionary form by its lemma."""
-    return replace_tokens(df, keys, col, lemmas, form, lemma)
+    return replace_tokens(df, col, lemmas, form, lemma)
 
 
 def remove_stopwords(df: DataFrame, words: DataFrame, col: str = "tokens", out: str = "terms",
-                     keys: Sequence[str] = REVIEW_KEYS, word: str = "word") -> DataFrame:
+                     word: str = "word") -> DataFrame:
     """Drop tokens equal to a stop word, ignoring case; repeats of others stay."""
-    return drop_tokens(df, keys, col, out, words, word, ignore_case=True)
+    return drop_tokens(df, col, out, words, word, ignore_case=True)
 
 
-def terms_of(df: DataFrame, lemmas: DataFrame, words: DataFrame, col: str = "text_processed",
-             keys: Sequence[str] = REVIEW_KEYS) -> DataFrame:
+def terms_of(df: DataFrame, lemmas: DataFrame, words: DataFrame, col: str = "text_processed") -> DataFrame:
     """Tokenize, normalise, lemmatise and remove stop words into ``terms``
     (every row kept, possibly with an empty array)."""
     tokens = normalize_tokens(tokenize(df, col))
-    return remove_stopwords(lemmatize(tokens, lemmas, keys=keys), words, keys=keys).drop("tokens")
+    return remove_stopwords(lemmatize(tokens, lemmas), words).drop("tokens")
 
 
 def with_terms(df: DataFrame) -> DataFrame:
@@ -59,11 +58,10 @@ def with_terms(df: DataFrame) -> DataFrame:
     return df.filter(F.size("terms") > 0)
 
 
-def text_to_terms(df: DataFrame, lemmas: DataFrame, words: DataFrame, col: str = "text_processed",
-                  keys: Sequence[str] = REVIEW_KEYS) -> DataFrame:
+def text_to_terms(df: DataFrame, lemmas: DataFrame, words: DataFrame, col: str = "text_processed") -> DataFrame:
     """Tokenize, normalise, lemmatise and remove stop words into ``terms``, and
     drop rows left with no terms (they never reach the enriched table)."""
-    return with_terms(terms_of(df, lemmas, words, col, keys))
+    return with_terms(terms_of(df, lemmas, words, col))
 
 
 def build_vocabulary(docs: DataFrame, size: int = VOCABULARY_SIZE, min_df: int = MIN_DOC_FREQ,

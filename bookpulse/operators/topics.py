@@ -33,7 +33,7 @@ def term_vectors(docs: DataFrame, vocabulary: DataFrame, col: str = "terms",
 
 
 def fit_topics(vectors: DataFrame, k: int = NUM_TOPICS, max_iter: int = MAX_ITERATIONS,
-               seed: int = SEED, subsampling_rate: float = 0.05, features: str = "features") -> LDAModel:
+               seed: int = SEED, subsampling_rate: float = 1.0, features: str = "features") -> LDAModel:
     """Online variational LDA on the count vectors."""
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol=features,
               subsamplingRate=subsampling_rate, topicDistributionCol="topic_distribution")

@@ -8,6 +8,7 @@ by an interrupted rewrite, so replaying a batch after a failure converges.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -24,8 +25,7 @@ KEYS = ["user_id", "asin"]
 PARTITIONS = list(SILVER_PARTITIONS)
 
 # Order that decides the surviving review of a key across silver and a batch.
-# Silver keeps the lower-cased text, so that is the text tie-breaker here.
-MERGE_ORDER = ["review_time", "timestamp", "rating", "helpful_vote", "text_processed"]
+MERGE_ORDER = ["review_time", "timestamp", "rating", "helpful_vote", "text"]
 
 
 @dataclass
@@ -38,7 +38,7 @@ class MergeResult:
 def batch_frames(lines: DataFrame, as_of: datetime | None):
     """Valid silver-shaped rows (not deduplicated) and rejects of a line batch."""
     frames = silver_frames(parse_review_lines(lines), as_of)
-    return project_silver(lowercase_text(frames.valid), keep_event_millis=True), frames.quarantine
+    return project_silver(lowercase_text(frames.valid), for_merging=True), frames.quarantine
 
 
 def merge_changes(current: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def merge_changes(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     )
     rest = [c for c in columns if c not in KEYS and c not in MERGE_ORDER]
     # On a full tie the current row wins, so a repeated batch changes nothing.
-    packed = F.struct(*[F.col(c) for c in MERGE_ORDER + ["_current"] + rest])
+    packed = F.struct(*[F.col(c) for c in MERGE_ORDER + rest + ["_current"]])
     best = candidates.groupBy(*KEYS).agg(
         F.max(packed).alias("_best"), F.sum("_current").alias("_current_rows")
     )
@@ -75,19 +75,20 @@ def partition_filter(parts: list[tuple[int, int]]):
     return cond
 
 
-def empty_partitions(spark: SparkSession, table: str, partitions: list[tuple[int, int]],
-                     schema_of: DataFrame) -> None:
-    """Replace each listed (year, month) partition of a catalog table with no
-    rows, removing rows that moved to another partition."""
-    data_cols = [c for c in schema_of.columns if c not in PARTITIONS]
+def empty_partitions(spark: SparkSession, table: str, partitions: list[tuple],
+                     schema_of: DataFrame, by: Sequence[str] = SILVER_PARTITIONS) -> None:
+    """Replace each listed partition of a catalog table, given by its values of
+    ``by``, with no rows, removing rows that moved to another partition."""
+    data_cols = [c for c in schema_of.columns if c not in by]
     schema = schema_of.select(*data_cols).schema
     empty = spark.createDataFrame([], schema)
     view = f"_empty_{abs(hash((table, tuple(partitions)))) % 10**9}"
     empty.createOrReplaceTempView(view)
     try:
-        for year, month in partitions:
+        for values in partitions:
+            where = ", ".join(f"{column} = {int(value)}" for column, value in zip(by, values))
             spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (year = {int(year)}, month = {int(month)}) "
+                f"INSERT OVERWRITE TABLE {table} PARTITION ({where}) "
                 f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {view}"
             )
     finally:
@@ -128,6 +129,9 @@ def merge_reviews(spark: SparkSession, lake: Lake, lines: DataFrame, as_of: date
         spark.catalog.recoverPartitions(table)
     if quarantine_path is None:
         append_partitions(rejected, lake.quarantine, QUARANTINE_PARTITIONS)
+        quarantine = lake.table(lake.processed_db, "reviews_validation_failures")
+        if spark.catalog.tableExists(quarantine):
+            spark.catalog.recoverPartitions(quarantine)
     else:
         write_snapshot(rejected, quarantine_path)
     return MergeResult(read_partitioned(spark, lake.silver, silver_schema), affected, rejected)

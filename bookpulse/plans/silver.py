@@ -37,7 +37,7 @@ def silver_frames(raw: DataFrame, as_of: datetime | None = None,
     valid, invalid = split_quarantine(tagged)
     # Lower-casing is per row, so it runs after deduplication: the shuffle then
     # carries one copy of the text, and dropped duplicates are never lowered.
-    silver = project_silver(lowercase_text(latest_review(valid)), keep_event_millis=True)
+    silver = project_silver(lowercase_text(latest_review(valid)), for_merging=True)
     return SilverFrames(valid=valid, silver=silver, quarantine=invalid.select(*QUARANTINE_COLUMNS))
 
 
@@ -68,5 +68,5 @@ def build_silver(spark: SparkSession, raw: DataFrame, lake: Lake,
 
 
 def silver_columns(df: DataFrame) -> DataFrame:
-    """The published silver columns, without the raw milliseconds."""
+    """The published silver columns, without what only merges need."""
     return df.select(*SILVER_COLUMNS)

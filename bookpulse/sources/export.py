@@ -74,7 +74,7 @@ def export_tables(spark: SparkSession, mapping: Mapping[str, tuple[str, str]], u
                 if written != rows:
                     status = f"row count mismatch: {rows} read, {written} written"
         except Exception as exc:  # reported per table, the others still run
-            status = f"{type(exc).__name__}: {exc}".splitlines()[0][:1000]
+            status = f"{type(exc).__name__}: {exc}"
         outcomes.append(ExportOutcome(label, target, rows, status))
     schema = "source_table string, target_table string, row_count bigint, status string"
     return spark.createDataFrame([(o.source_table, o.target_table, o.row_count, o.status) for o in outcomes],

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from bookpulse.functions.collections import argmax_index
 from bookpulse.operators import products, quality, reports, sampling, summaries, text
@@ -191,21 +192,22 @@ def test_terms_pipeline_examples(spark):
     assert sorted(r.user_id for r in text.with_terms(text.terms_of(docs, lemmas, words)).collect()) == ["U1", "U3"]
 
 
-def test_lookup_fallback_matches_literal_path(spark):
+def test_dictionaries_of_any_size(spark):
     from bookpulse.functions.lookup import drop_tokens, replace_tokens, sum_token_weights
 
-    docs = spark.createDataFrame([("U1", "B1", ["a", "b", "a", "c"]), ("U2", "B2", [])],
-                                 "user_id string, asin string, tokens array<string>")
-    table = spark.createDataFrame([("a", "x"), ("c", "y")], "form string, lemma string")
-    weights = spark.createDataFrame([("a", 1.5), ("c", -0.5)], "term string, weight double")
-    keys = ["user_id", "asin"]
-    for limit in (100, 0):
-        rep = {r.user_id: r.tokens for r in replace_tokens(docs, keys, "tokens", table, "form", "lemma", limit).collect()}
-        assert rep == {"U1": ["x", "b", "x", "y"], "U2": []}
-        kept = {r.user_id: r.terms for r in drop_tokens(docs, keys, "tokens", "terms", table, "form", True, limit).collect()}
-        assert kept == {"U1": ["b"], "U2": []}
-        z = {r.user_id: r.z for r in sum_token_weights(docs, keys, "tokens", "z", weights, "term", "weight", limit).collect()}
-        assert z == {"U1": pytest.approx(2.5), "U2": 0.0}
+    # A NULL key, repeated keys, repeated rows and a row without keys.
+    docs = spark.createDataFrame([("U1", ["a", "b", "a", "c", None]), ("U2", []), (None, ["c"]), (None, ["c"]), ("U3", None)],
+                                 "user_id string, tokens array<string>")
+    for size in (0, 30_000):
+        more = [(f"word{i}", "z") for i in range(size)]
+        table = spark.createDataFrame([("a", "x"), ("c", "y"), ("a", "zz"), (None, "q"), *more], "form string, lemma string")
+        rows = replace_tokens(docs, "tokens", table, "form", "lemma").collect()
+        assert [r.tokens for r in rows] == [["x", "b", "x", "y", None], [], ["y"], ["y"], None]
+        rows = drop_tokens(docs, "tokens", "terms", table, "form").collect()
+        assert [r.terms for r in rows] == [["b", None], [], [], [], None]
+        weights = table.select("form", F.when(F.col("form") == "a", 1.5).otherwise(-0.5).alias("weight"))
+        rows = sum_token_weights(docs, "tokens", "total", weights, "form", "weight").collect()
+        assert [r.total for r in rows] == [2.5, 0.0, -0.5, -0.5, None]
 
 
 def test_sentiment_labels(spark):
