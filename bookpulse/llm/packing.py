@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,16 @@ def best_fit(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int
     return steps
 
 
+@lru_cache(maxsize=1)
+def open_tokenizer(content: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
+    """The tokenizer and the ids of words it has met, kept for the next tasks of this Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, {}
+
+
 def cut_documents(docs: DataFrame, tokenizer_file: str, size: int) -> DataFrame:
     """Each document's ids and the end id, cut into pieces of at most ``size`` ids.
 
@@ -105,11 +116,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, size: int) -> DataFrame:
     end = np.uint32(END_ID).tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        known: dict[bytes, bytes] = {}
+        tokenizer, known = open_tokenizer(content)
         part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in slices(batches):
             texts = [text.split() for text in batch.column("text").to_pylist()]
