@@ -28,8 +28,7 @@ def is_blank(c: str | Column) -> Column:
 
 def is_spaces_only(c: str | Column) -> Column:
     """True for an empty line or one made of U+0020 only (NULL counts as empty)."""
-    c = col_of(c)
-    return c.isNull() | c.rlike("^ *$")
+    return is_blank(c)
 
 
 def ascii_word_chars(c: str | Column) -> Column:

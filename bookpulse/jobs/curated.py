@@ -51,6 +51,11 @@ def category_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.category_monthly(Run(spark, source_dir, "category-monthly").lazy_base)
 
 
+def verified_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of verified purchases per department and month, a trust signal for dashboards."""
+    return summaries.verified_share(Run(spark, source_dir, "verified-share").lazy_base)
+
+
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three pairs of counts between silver, the base and two summaries."""
     run = Run(spark, source_dir, "reconcile")

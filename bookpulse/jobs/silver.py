@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bookpulse.jobs.common import Run
 from bookpulse.operators import dedup, quality, summaries
 from bookpulse.plans.silver import silver_columns
+from bookpulse.sources.schemas import QUARANTINE_COLUMNS
 
 
 def build_silver_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def quarantine_invalid_reviews(spark: SparkSession, source_dir: str) -> DataFram
     """Every cleaned review that breaks a rule, tagged with the last rule broken,
     as stored in the quarantine."""
     run = Run(spark, source_dir, "quarantine")
-    return run.stored_silver.quarantine.select(*run.silver_frames.quarantine.columns)
+    return run.stored_silver.quarantine.select(*QUARANTINE_COLUMNS)
 
 
 def validation_error_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -227,6 +227,12 @@ CATEGORY_MONTHLY_SUMMARY_SQL = f"""WITH {BASE_CTE}
 SELECT year, month, main_category, {CORE_MEASURES}
 FROM base GROUP BY year, month, main_category"""
 
+VERIFIED_SHARE_BY_CATEGORY_SQL = f"""WITH {BASE_CTE}
+SELECT year, month, main_category, count(*) AS total_reviews,
+       count(*) FILTER (WHERE verified_purchase) AS verified_reviews,
+       count(*) FILTER (WHERE verified_purchase) / count(*) AS verified_share
+FROM base GROUP BY year, month, main_category"""
+
 RECONCILE_COUNTS_SQL = f"""WITH {BASE_CTE},
 parents AS (SELECT DISTINCT parent_asin FROM base),
 months AS (SELECT DISTINCT year, month FROM base),

@@ -38,7 +38,7 @@ def streaming_review_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     early, late = _split_by_first_day(run.source("review_lines"))
     land_feed_batch(early, landing)
     start_review_ingest(spark, run.lake, landing, checkpoint, run.as_of).awaitTermination()
-    land_feed_batch(late, landing, files=3)
+    land_feed_batch(late, landing)
     start_review_ingest(spark, run.lake, landing, checkpoint, run.as_of).awaitTermination()
     return silver_columns(read_partitioned(spark, run.lake.silver, run.stored_silver.silver.schema))
 
@@ -53,6 +53,6 @@ def streaming_monthly_review_counts(spark: SparkSession, source_dir: str) -> Dat
     early, late = _split_by_first_day(run.source("review_lines"))
     land_feed_batch(early, landing)
     start_monthly_counts(spark, landing, output, checkpoint, run.as_of).awaitTermination()
-    land_feed_batch(late, landing, files=3)
+    land_feed_batch(late, landing)
     start_monthly_counts(spark, landing, output, checkpoint, run.as_of).awaitTermination()
     return spark.read.parquet(output).select("year", "month", "review_count")

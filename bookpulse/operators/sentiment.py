@@ -110,14 +110,14 @@ def train_sentiment(sample: DataFrame, holdout: float = 0.2, seed: int = 42,
                     col: str = "text_processed", features: int = 1 << 16) -> DataFrame:
     """Fit on star-labelled reviews and score the held-out ones.
 
-    The split is a seeded random split, blind to rating and text, and the
-    model sees only the text. Returns ``user_id, asin, label,
+    The split depends on a hash of reviewer and variant alone, so a review is
+    on the same side however rows are partitioned; the model sees only the text. Returns ``user_id, asin, label,
     positive_probability, predicted_label`` for the held-out rows only.
     """
     labelled = sample.withColumn("label", star_label()).filter(F.col("label").isNotNull())
-    train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
-    model = fit_sentiment_model(train, col, features)
-    scored = apply_sentiment_model(test, model, col)
+    held_out = F.pmod(F.xxhash64("user_id", "asin", F.lit(seed)), F.lit(10_000)) < round(10_000 * holdout)
+    model = fit_sentiment_model(labelled.filter(~held_out), col, features)
+    scored = apply_sentiment_model(labelled.filter(held_out), model, col)
     return scored.select(
         "user_id", "asin", "label", "positive_probability",
         F.when(F.col("positive_probability") >= 0.5, F.lit(POSITIVE)).otherwise(F.lit(NEGATIVE)).alias(

@@ -19,6 +19,7 @@ from bookpulse.operators.cleaning import lowercase_text, project_silver
 from bookpulse.plans.lake import Lake
 from bookpulse.plans.silver import QUARANTINE_PARTITIONS, SILVER_PARTITIONS, silver_frames
 from bookpulse.sources.readers import parse_review_lines, read_partitioned
+from bookpulse.sources.schemas import LINE_POSITION
 from bookpulse.sources.sinks import append_partitions, overwrite_partitions, stored_schema, write_snapshot
 
 KEYS = ["user_id", "asin"]
@@ -37,7 +38,7 @@ class MergeResult:
 
 def batch_frames(lines: DataFrame, as_of: datetime | None):
     """Valid silver-shaped rows (not deduplicated) and rejects of a line batch."""
-    frames = silver_frames(parse_review_lines(lines), as_of)
+    frames = silver_frames(parse_review_lines(lines, keep=tuple(LINE_POSITION)), as_of)
     return project_silver(lowercase_text(frames.valid), for_merging=True), frames.quarantine
 
 
@@ -95,16 +96,23 @@ def empty_partitions(spark: SparkSession, table: str, partitions: list[tuple],
         spark.catalog.dropTempView(view)
 
 
-def merge_reviews(spark: SparkSession, lake: Lake, lines: DataFrame, as_of: datetime | None,
-                  quarantine_path: str | None = None) -> MergeResult:
+def quarantine_rejects(spark: SparkSession, lake: Lake, rejected: DataFrame) -> None:
+    """Add the rejected lines that the quarantine doesn't hold yet."""
+    stored = read_partitioned(spark, lake.quarantine, stored_schema(rejected, QUARANTINE_PARTITIONS))
+    known = stored.filter(F.col("file_name").isNotNull()).select(*LINE_POSITION)
+    append_partitions(rejected.join(known, list(LINE_POSITION), "left_anti"), lake.quarantine, QUARANTINE_PARTITIONS)
+    spark.catalog.recoverPartitions(lake.table(lake.processed_db, "reviews_validation_failures"))
+
+
+def merge_reviews(spark: SparkSession, lake: Lake, lines: DataFrame, as_of: datetime | None) -> MergeResult:
     """Upsert a batch of landed review lines into the stored silver table.
 
     The changed rows are staged first; the partitions they touch are then
     read with a static partition filter, rewritten from staging, and the
-    partitions left without rows are cleared. The silver table must be
-    registered (as the silver job does). Rejected lines are appended to the
-    quarantine, or written to ``quarantine_path`` when given, replacing what a
-    previous attempt of the same batch wrote there.
+    partitions left without rows are cleared. The silver and quarantine tables
+    must be registered (as the silver job does). Rejected lines join the
+    quarantine once, however often their batch is merged: a line already there
+    is known by its file name and number. Lines without those are always added.
     """
     table = lake.table(lake.processed_db, "reviews")
     new_rows, rejected = batch_frames(lines, as_of)
@@ -127,11 +135,5 @@ def merge_reviews(spark: SparkSession, lake: Lake, lines: DataFrame, as_of: date
         if emptied:
             empty_partitions(spark, table, emptied, current)
         spark.catalog.recoverPartitions(table)
-    if quarantine_path is None:
-        append_partitions(rejected, lake.quarantine, QUARANTINE_PARTITIONS)
-        quarantine = lake.table(lake.processed_db, "reviews_validation_failures")
-        if spark.catalog.tableExists(quarantine):
-            spark.catalog.recoverPartitions(quarantine)
-    else:
-        write_snapshot(rejected, quarantine_path)
+    quarantine_rejects(spark, lake, rejected)
     return MergeResult(read_partitioned(spark, lake.silver, silver_schema), affected, rejected)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookpulse.operators.cleaning import FIRST_YEAR, LAST_YEAR, clean_reviews, lowercase_text, project_silver
 from bookpulse.operators.dedup import latest_review
@@ -14,7 +15,7 @@ from bookpulse.operators.summaries import PRODUCTS_DIM_VIEW_SQL, USERS_DIM_VIEW_
 from bookpulse.plans.lake import Lake
 from bookpulse.sources.catalog import publish_view, register_table
 from bookpulse.sources.readers import read_partitioned
-from bookpulse.sources.schemas import QUARANTINE_COLUMNS, SILVER_COLUMNS
+from bookpulse.sources.schemas import LINE_POSITION, QUARANTINE_COLUMNS, SILVER_COLUMNS
 from bookpulse.sources.sinks import stored_schema, write_partitioned
 
 SILVER_PARTITIONS = ("year", "month")
@@ -27,7 +28,7 @@ class SilverFrames:
 
     valid: DataFrame        # valid cleaned rows before deduplication
     silver: DataFrame       # one row per reviewer and variant (raw millis kept)
-    quarantine: DataFrame   # rejected rows in quarantine column order
+    quarantine: DataFrame   # rejected rows, with their landed file and line if they have one
 
 
 def silver_frames(raw: DataFrame, as_of: datetime | None = None,
@@ -38,7 +39,8 @@ def silver_frames(raw: DataFrame, as_of: datetime | None = None,
     # Lower-casing is per row, so it runs after deduplication: the shuffle then
     # carries one copy of the text, and dropped duplicates are never lowered.
     silver = project_silver(lowercase_text(latest_review(valid)), for_merging=True)
-    return SilverFrames(valid=valid, silver=silver, quarantine=invalid.select(*QUARANTINE_COLUMNS))
+    position = [F.col(c) if c in raw.columns else F.lit(None).cast(kind).alias(c) for c, kind in LINE_POSITION.items()]
+    return SilverFrames(valid=valid, silver=silver, quarantine=invalid.select(*QUARANTINE_COLUMNS, *position))
 
 
 def build_silver(spark: SparkSession, raw: DataFrame, lake: Lake,

@@ -57,6 +57,9 @@ QUARANTINE_COLUMNS = REVIEW_FIELDS + [
     "review_time", "day", "date_str", "year", "month", "validation_error",
 ]
 
+# Where a rejected review was landed; NULL for reviews that came from no landed file.
+LINE_POSITION = {"file_name": "string", "line_no": "bigint"}
+
 # Cleaned product table: one row per parent product.
 PRODUCT_COLUMNS = ["parent_asin", "parent_title", "main_category", "parent_category"]
 

@@ -23,32 +23,30 @@ from bookpulse.sources.sinks import write_snapshot
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def land_feed_batch(lines: DataFrame, landing: str, files: int = 1) -> None:
-    """Append landed lines to the streaming landing folder as new files."""
-    lines.select("file_name", "line_no", "line").repartition(files, "file_name").write.mode("append").parquet(landing)
+def land_feed_batch(lines: DataFrame, landing: str) -> None:
+    """Append landed lines to the streaming landing folder, one new file per task."""
+    lines.select("file_name", "line_no", "line").write.mode("append").parquet(landing)
 
 
-def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of lines, oldest files first."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing)
-    )
+def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder as a stream of lines, oldest files first; a batch
+    takes all files that wait, or at most ``max_files_per_trigger``."""
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def start_review_ingest(spark: SparkSession, lake: Lake, landing: str, checkpoint: str,
-                        as_of: datetime | None, max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Upsert each micro-batch into silver; rejects go to a per-batch folder of
-    the feed quarantine, which a replay of the same batch overwrites.
+                        as_of: datetime | None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Upsert each micro-batch into silver and add its rejects to the quarantine;
+    replaying a batch changes neither.
 
     Runs until the files present at start are consumed (available-now)."""
-    rejects_root = lake.path("processed", "reviews_quarantine_feed")
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            merge_reviews(spark, lake, batch, as_of, quarantine_path=f"{rejects_root}/batch_id={batch_id}")
+            merge_reviews(spark, lake, batch, as_of)
         finally:
             batch.unpersist()
 
@@ -69,7 +67,7 @@ def monthly_valid_counts(lines: DataFrame, as_of: datetime | None) -> DataFrame:
 
 
 def start_monthly_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                         as_of: datetime | None, max_files_per_trigger: int = 1) -> StreamingQuery:
+                         as_of: datetime | None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running counts of valid landed reviews per month, rewritten in full to
     ``output`` after every micro-batch. No watermark: a late review updates its
     own month however late it arrives; the state holds one row per month."""

@@ -10,6 +10,7 @@ import datetime as dt
 
 
 from bookpulse.operators.feeds import classify_review_lines, late_arrivals, unreadable_lines
+from bookpulse.sources.landing import land_lines, read_landed
 from bookpulse.sources.readers import parse_product_lines, parse_review_lines
 from bookpulse.sources.schemas import REVIEW_SCHEMA
 
@@ -75,3 +76,14 @@ def test_late_arrivals(spark):
     row = late_arrivals(classify_review_lines(df, AS_OF)).collect()[0]
     assert (row.arrival_date, row.review_count, row.late_count) == ("2023-09-13", 3, 2)
     assert row.oldest_review_time == dt.datetime(2020, 9, 13, 12, 26, 40)
+
+
+def test_landing_again_replaces_the_first_landing(spark, tmp_path):
+    df = lines_df(spark, [GOOD, "", "null"])
+    for _ in range(2):
+        land_lines(df, str(tmp_path))
+    assert sorted(r.line for r in read_landed(spark, str(tmp_path)).collect()) == sorted([GOOD, "", "null"])
+
+
+def test_only_spaces_make_a_line_blank(spark):
+    assert parse_review_lines(lines_df(spark, ["", "  ", "\r", "\t"])).count() == 2

@@ -8,10 +8,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from bookpulse.jobs.merge import refresh_summaries_after_merge
 from bookpulse.plans.lake import new_lake
 from bookpulse.plans.merge import merge_reviews
 from bookpulse.plans.silver import build_silver
-from bookpulse.sources.schemas import REVIEW_SCHEMA
+from bookpulse.sources.schemas import PRODUCT_SCHEMA, REVIEW_SCHEMA
 
 AS_OF = dt.datetime(2023, 10, 1, tzinfo=dt.timezone.utc)
 MAY_2020 = 1589000000000      # 2020-05-09
@@ -59,3 +60,32 @@ def test_month_emptied_by_a_merge_is_cleared(spark):
     result = merge_reviews(spark, lake, lines(spark, [review("U1", SEPT_2023)]), AS_OF)
     assert [(r.year, r.month) for r in result.silver.collect()] == [(2023, 9)]
     assert spark.table(f"{lake.processed_db}.reviews").filter("year = 2020").count() == 0
+
+
+def raw_reviews(spark, *rows):
+    return spark.createDataFrame([tuple(r[f.name] for f in REVIEW_SCHEMA.fields) for r in rows], REVIEW_SCHEMA)
+
+
+def test_rejects_join_the_quarantine_once(spark):
+    lake = new_lake(spark, "test-merge-rejects")
+    build_silver(spark, raw_reviews(spark, review("U1", MAY_2020), review("U2", MAY_2020, rating=9.0)), lake, AS_OF)
+    batch = lines(spark, [review("U3", SEPT_2023, rating=7.0), review("U3", SEPT_2023, rating=7.0), review("U4", SEPT_2023)])
+    quarantine = f"{lake.processed_db}.reviews_validation_failures"
+    for _ in range(2):
+        merge_reviews(spark, lake, batch, AS_OF)
+        assert sorted(r.user_id for r in spark.table(quarantine).collect()) == ["U2", "U3", "U3"]
+
+
+def test_ties_are_broken_by_the_original_text(spark):
+    lake = new_lake(spark, "test-merge-ties")
+    build_silver(spark, raw_reviews(spark, review("U1", MAY_2020) | {"text": "Zebra"}), lake, AS_OF)
+    result = merge_reviews(spark, lake, lines(spark, [review("U1", MAY_2020) | {"text": "apple"}]), AS_OF)
+    assert [r.text_processed for r in result.silver.collect()] == ["apple"]
+
+
+def test_summary_forgets_a_year_emptied_by_a_merge(spark, tmp_path):
+    raw_reviews(spark, review("U1", MAY_2020)).write.parquet(f"{tmp_path}/reviews_raw.parquet")
+    spark.createDataFrame([], PRODUCT_SCHEMA).write.parquet(f"{tmp_path}/products_raw.parquet")
+    lines(spark, [review("U1", SEPT_2023)]).write.parquet(f"{tmp_path}/review_lines.parquet")
+    rows = refresh_summaries_after_merge(spark, str(tmp_path)).collect()
+    assert [(r.year, r.month, r.total_reviews) for r in rows] == [(2023, 9, 1)]
