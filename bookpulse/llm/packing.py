@@ -9,13 +9,16 @@ finds its place by its running number among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ from tokenizers import Tokenizer
 from bookpulse.llm.common import slices, staged, whole_text
 
 END_ID = 1
-# Words whose ids a task remembers, so that frequent words are encoded once.
+# Words, and pieces of words, whose ids a task remembers, so that frequent ones are encoded once.
 REMEMBERED = 600_000
 
 
@@ -94,14 +97,69 @@ def best_fit(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int
     return steps
 
 
+class WordIds:
+    """The ids of words, for a tokenizer that drops separators, folds case and marks the last id of each piece.
+
+    New words are split into pieces by the tokenizer's own pattern, and new
+    pieces are encoded many at a time. Words that need more care (other
+    scripts, combining marks, special tokens) are encoded whole.
+    """
+
+    PLAIN = re.compile("[!-;=-~\u00a1-\u024f]+")
+    TOGETHER = 1000
+
+    def __init__(self, content: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(content)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        settings = json.loads(content)
+        self.split = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        vocabulary, suffix = self.tokenizer.get_vocab(), settings["model"]["end_of_word_suffix"]
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.words: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: set[bytes]) -> None:
+        """Remember the ids of all these words, as little-endian unsigned 32-bit integers."""
+        new = words.difference(self.words)
+        if len(self.words) + len(new) > REMEMBERED:
+            self.words.clear()
+            new = words
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        split, whole = {}, []
+        for word in new:
+            text = word.decode()
+            if self.PLAIN.fullmatch(text):
+                split[word] = self.split(text.lower())
+            else:
+                whole.append(word)
+        pieces = list(set().union(*split.values()).difference(self.pieces))
+        for i in range(0, len(pieces), self.TOGETHER):
+            some = pieces[i:i + self.TOGETHER]
+            ids = np.array(self.encode([" ".join(some)])[0], "<u4")
+            stops = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            data = ids.tobytes()
+            for piece, start, stop in zip(some, [0, *stops[:-1]], stops, strict=True):
+                self.pieces[piece] = data[start:stop]
+        ids_of = self.pieces.__getitem__
+        for word, parts in split.items():
+            self.words[word] = ids_of(parts[0]) if len(parts) == 1 else b"".join(map(ids_of, parts))
+        for i in range(0, len(whole), self.TOGETHER):
+            some = whole[i:i + self.TOGETHER]
+            for word, ids in zip(some, self.encode([w.decode() for w in some])):
+                self.words[word] = np.array(ids, "<u4").tobytes()
+
+
 @lru_cache(maxsize=1)
-def open_tokenizer(content: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    """The tokenizer and the ids of words it has met, kept for the next tasks of this Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, {}
+def word_ids(content: str) -> WordIds:
+    """Kept for the next tasks of this Python worker."""
+    return WordIds(content)
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, size: int) -> DataFrame:
@@ -116,22 +174,14 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, size: int) -> DataFrame:
     end = np.uint32(END_ID).tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = open_tokenizer(content)
+        words = word_ids(content)
         part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in slices(batches):
             texts = [text.split() for text in batch.column("text").to_pylist()]
-            new = set().union(*texts).difference(known)
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = set().union(*texts)
-            words = list(new)
-            for i in range(0, len(words), 10_000):
-                some = words[i:i + 10_000]
-                for word, found in zip(some, tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
+            words.learn(set().union(*texts))
             columns: list[list] = [[] for _ in range(7)]
             for row, text in enumerate(texts):
-                ids = b"".join(map(known.__getitem__, text)) + end
+                ids = b"".join(map(words.words.__getitem__, text)) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * size)):
                     cut_off = ids[start:start + 4 * size]
                     length = len(cut_off) // 4
