@@ -130,7 +130,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=2 << 20):  # the trigrams of a text take many times its size
             n = batch.num_rows
             grams, starts = trigrams(pc.fill_null(batch.column("text"), ""))
             sizes = np.diff(starts, append=len(grams))

@@ -27,8 +27,9 @@ from tokenizers import Tokenizer
 from bookpulse.llm.common import slices, staged, whole_text
 
 END_ID = 1
-# Words, and pieces of words, whose ids a task remembers, so that frequent ones are encoded once.
-REMEMBERED = 600_000
+# Words, and pieces of words, whose ids a task remembers, so that frequent ones are encoded once. Beyond
+# this number it keeps those of the texts at hand.
+REMEMBERED = 400_000
 
 
 class OpenSequences:
@@ -128,10 +129,7 @@ class WordIds:
         """Remember the ids of all these words, as little-endian unsigned 32-bit integers."""
         new = words.difference(self.words)
         if len(self.words) + len(new) > REMEMBERED:
-            self.words.clear()
-            new = words
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
+            self.words = {word: self.words[word] for word in words.difference(new)}
         split, whole = {}, []
         for word in new:
             text = word.decode()
@@ -139,7 +137,10 @@ class WordIds:
                 split[word] = self.split(text.lower())
             else:
                 whole.append(word)
-        pieces = list(set().union(*split.values()).difference(self.pieces))
+        needed = set().union(*split.values())
+        pieces = list(needed.difference(self.pieces))
+        if len(self.pieces) + len(pieces) > REMEMBERED:
+            self.pieces = {piece: self.pieces[piece] for piece in needed.difference(pieces)}
         for i in range(0, len(pieces), self.TOGETHER):
             some = pieces[i:i + self.TOGETHER]
             ids = np.array(self.encode([" ".join(some)])[0], "<u4")
