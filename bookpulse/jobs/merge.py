@@ -50,7 +50,7 @@ def refresh_recent_partitions(spark: SparkSession, source_dir: str) -> DataFrame
     run = Run(spark, source_dir, "refresh-recent")
     path = run.base_only.base_path
     raw_plus_feed = run.source("reviews_raw").select(*REVIEW_FIELDS).unionByName(
-        parse_review_lines(run.source("review_lines")).select(*REVIEW_FIELDS)
+        parse_review_lines(run.source("review_lines"), run.lake.staging("review-lines")).select(*REVIEW_FIELDS)
     )
     batch = recent_month_base(silver_frames(raw_plus_feed, run.as_of).valid, run.base_only.products,
                               RECENT_YEAR, RECENT_MONTH)

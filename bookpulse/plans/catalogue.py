@@ -10,14 +10,15 @@ from bookpulse.sources.readers import parse_product_lines
 from bookpulse.sources.schemas import PRODUCT_COLUMNS
 
 
-def upsert_products(current: DataFrame, product_lines: DataFrame) -> DataFrame:
+def upsert_products(current: DataFrame, product_lines: DataFrame, landing: str) -> DataFrame:
     """Merge parsed, cleaned feed listings into the cleaned products.
 
     Per parent key the feed row from the greatest (file_name, line_no) wins
     over the current product; keys only in the feed are added. Both sides go
-    through one aggregation on the key, whose partial step runs map-side.
+    through one aggregation on the key, whose partial step runs map-side. The
+    lines are landed in the new folder ``landing`` to be parsed.
     """
-    feed = product_attributes(parse_product_lines(product_lines, keep=("file_name", "line_no")),
+    feed = product_attributes(parse_product_lines(product_lines, landing, keep=("file_name", "line_no")),
                               keep=("file_name", "line_no"))
     feed_rows = feed.select(
         "parent_asin", F.lit(1).alias("_source"), "file_name", "line_no",

@@ -36,9 +36,9 @@ class MergeResult:
     rejected: DataFrame         # the batch's rejected rows, quarantine-shaped
 
 
-def batch_frames(lines: DataFrame, as_of: datetime | None):
+def batch_frames(lines: DataFrame, landing: str, as_of: datetime | None):
     """Valid silver-shaped rows (not deduplicated) and rejects of a line batch."""
-    frames = silver_frames(parse_review_lines(lines, keep=tuple(LINE_POSITION)), as_of)
+    frames = silver_frames(parse_review_lines(lines, landing, keep=tuple(LINE_POSITION)), as_of)
     return project_silver(lowercase_text(frames.valid), for_merging=True), frames.quarantine
 
 
@@ -115,7 +115,7 @@ def merge_reviews(spark: SparkSession, lake: Lake, lines: DataFrame, as_of: date
     is known by its file name and number. Lines without those are always added.
     """
     table = lake.table(lake.processed_db, "reviews")
-    new_rows, rejected = batch_frames(lines, as_of)
+    new_rows, rejected = batch_frames(lines, lake.staging("review-lines"), as_of)
     silver_schema = stored_schema(new_rows, SILVER_PARTITIONS)
     current = read_partitioned(spark, lake.silver, silver_schema)
     changes_path = lake.staging("silver-changes")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bookpulse.functions.strings import is_spaces_only
+from bookpulse.sources.landing import LINE_SEPARATOR, land_lines
 from bookpulse.sources.schemas import PRODUCT_SCHEMA, REVIEW_SCHEMA
 
 
@@ -37,47 +38,49 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
     return reader.parquet(path)
 
 
-def _as_written(line: Column, name: str, parsed: Column) -> Column:
-    """For a string field given as a flat JSON object or array, the value's
-    text exactly as written in the line (Spark's parser re-serialises it
-    without spaces). Nested structures keep the parser's text."""
-    raw = F.regexp_extract(line, '"' + name + r'"\s*:\s*(\{[^{}]*\}|\[[^\[\]]*\])', 1)
-    structured = parsed.startswith("{") | parsed.startswith("[")
-    return F.when(structured & (raw != F.lit("")), raw).otherwise(parsed)
+# Name under which a line's kept columns travel inside its JSON object, and its text at the line's start.
+POSITION = "_position"
+POSITION_TEXT = r'^\{"_position":(\{(?:[^"}]|"(?:[^"\\]|\\.)*")*\})'
 
 
-def parse_json_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line",
-                     keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_json_lines(lines: DataFrame, schema: T.StructType, landing: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse one JSON object per line with a fixed schema.
 
+    The lines are written as text to the new folder ``landing`` and read by
+    Spark's JSON reader: it keeps an object or array given where a string is
+    declared exactly as written, which parsing a column doesn't.
+
     A line that is empty or only spaces gives no row. Any other line gives one
     row: a line that is not a JSON object gives all-NULL fields, and a value
     that does not fit its field's type is NULL while the other fields parse.
-    An object or array given where a string is declared keeps its JSON text.
     Columns named in ``keep`` (for example the file name and line number) are
     carried along.
     """
-    parsed = lines.filter(~is_spaces_only(line_col)).select(
-        *keep, F.col(line_col).alias("_line"),
-        F.from_json(F.col(line_col), schema, {"mode": "PERMISSIVE"}).alias("_parsed"),
-    )
-    fields = []
-    for f in schema.fields:
-        value = F.col("_parsed." + f.name)
-        if isinstance(f.dataType, T.StringType):
-            value = _as_written(F.col("_line"), f.name, value)
-        fields.append(value.alias(f.name))
-    return parsed.select(*keep, *fields)
-
-
-def parse_review_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Landed review lines parsed with the ten-field review schema."""
-    return parse_json_lines(lines, REVIEW_SCHEMA, keep=keep)
-
-
-def parse_product_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Landed catalogue lines parsed with the fourteen-field product schema."""
-    return parse_json_lines(lines, PRODUCT_SCHEMA, keep=keep)
+    position = T.StructType([lines.schema[c] for c in keep])
+    head = F.concat(F.lit(f'"{POSITION}":'), F.to_json(F.struct(*keep))) if keep else F.lit("")
+    comma = F.lit("," if keep else "")
+    rest = F.regexp_replace("line", r"^[ \t\r]*\{", "")
+    text = F.when(F.col("line").rlike(r"^[ \t\r]*\{"), F.concat(F.lit("{"), head, comma, rest))
+    land_lines(lines.filter(~is_spaces_only("line")).select(
+        F.coalesce(text, F.concat(F.lit("{"), head, F.lit("}"))).alias("line")), landing)
+    reader = lines.sparkSession.read.option("mode", "PERMISSIVE").option("lineSep", LINE_SEPARATOR)
+    if not keep:
+        return reader.schema(schema).json(landing)
+    fields = T.StructType([T.StructField(POSITION, position), *schema.fields, T.StructField("_broken", T.StringType())])
+    parsed = reader.schema(fields).option("columnNameOfCorruptRecord", "_broken").json(landing)
+    # A line that breaks off loses its parsed position too; its text still has it.
+    found = F.coalesce(POSITION, F.from_json(F.regexp_extract("_broken", POSITION_TEXT, 1), position))
+    return parsed.withColumn(POSITION, found).select(f"{POSITION}.*", *schema.names)
+
+
+def parse_review_lines(lines: DataFrame, landing: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Review lines parsed with the ten-field review schema."""
+    return parse_json_lines(lines, REVIEW_SCHEMA, landing, keep)
+
+
+def parse_product_lines(lines: DataFrame, landing: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Catalogue lines parsed with the fourteen-field product schema."""
+    return parse_json_lines(lines, PRODUCT_SCHEMA, landing, keep)
 
 
 def all_fields_null(schema: T.StructType):

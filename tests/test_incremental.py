@@ -20,7 +20,7 @@ FOLDER = "sf0.001"
 
 def _silver_over_raw_and_feed(spark, run):
     both = run.source("reviews_raw").select(*REVIEW_FIELDS).unionByName(
-        parse_review_lines(run.source("review_lines")).select(*REVIEW_FIELDS))
+        parse_review_lines(run.source("review_lines"), run.lake.staging("lines")).select(*REVIEW_FIELDS))
     return silver_frames(both, run.as_of).silver
 
 
@@ -98,7 +98,7 @@ def test_catalogue_upsert_prefers_newest_feed_listing(spark):
     got = {r.parent_asin: tuple(r) for r in feeds.catalogue_upsert(spark, folder).collect()}
     run = Run(spark, folder, "test-upsert")
     current = {r.parent_asin: tuple(r) for r in clean_products(run.source("products_raw")).collect()}
-    feed = product_attributes(parse_product_lines(run.source("product_lines"), keep=("file_name", "line_no")),
+    feed = product_attributes(parse_product_lines(run.source("product_lines"), run.lake.staging("lines"), keep=("file_name", "line_no")),
                               keep=("file_name", "line_no"))
     newest = feed.withColumn("_rn", F.row_number().over(
         Window.partitionBy("parent_asin").orderBy(F.col("file_name").desc(), F.col("line_no").desc())))
