@@ -130,7 +130,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=2 << 20):  # the trigrams of a text take many times its size
+        # The texts are sent once, within their rows; their trigrams take many times their size.
+        texts = (batch.append_column("text", pc.struct_field(batch.column("row"), "text")) for batch in batches)
+        for batch in slices(texts, limit=2 << 20):
             n = batch.num_rows
             grams, starts = trigrams(pc.fill_null(batch.column("text"), ""))
             sizes = np.diff(starts, append=len(grams))
@@ -149,7 +151,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 [batch.column("row"), pa.array(np.where(readable, lang, UNKNOWN), pa.string()),
                  pa.array(np.where(readable, score, 0.0))], ["row", "lang_pred", "score"])
 
-    docs = docs.select(F.struct("*").alias("row"), "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("readable"))
+    docs = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("readable"))
     if not model.families:
         return docs.select("row", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     schema = docs.select("row").schema.add("lang_pred", "string").add("score", "double")
