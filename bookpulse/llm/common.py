@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from bookpulse.plans.lake import checkpoint_root
 SPACE = r"[\x20\x09-\x0D]"
 # Removes a query's shuffle files when it ends; nothing reads them after a table was written.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The folders that staged() has written in this process, by the frame that reads them.
+WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -41,7 +44,16 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    WRITTEN[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files behind a frame that ``staged`` returned, once nothing reads it any more."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(WRITTEN.pop(table))
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def whole_text(column: str = "text") -> Column:

@@ -1,46 +1,67 @@
 """A hidden Markov language model, trained by Baum-Welch over all partitions.
 
-Words that make up at least a 20,000th of the training tokens, which can't be
-more than 20,000, and the end of a text are symbols of their own. All other
-words share one symbol; which of them it is depends on its count alone. So the
-model covers every word while its tables stay bounded, and the counts of rare
-words are joined to the documents instead of sent to every task.
+Every word of the training texts, and the end of a text, has a probability of
+its own in each state, however many words there are. Texts are kept in blocks
+of bounded size. What the states emit is a table with one row per block and
+word: it is summed by word over all blocks, and each block gets the rows of
+its own words back, so no task holds the whole vocabulary.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from bookpulse.llm.common import slices, staged, whole_text
+from bookpulse.llm.common import discard, slices, staged, whole_text
 
-FREQUENT = 20_000
 # Three bits of a document's first guess.
 STATES = 8
+SUMS = [f"s{k}" for k in range(STATES)]
 # The end of a text in the table of words; no word is empty.
 END = b""
+# A block ends with the text that reaches this many tokens.
+BLOCK = 1 << 22
 
 
 @dataclass
 class Model:
     start: np.ndarray  # by state
     move: np.ndarray  # by state and next state
-    emit: np.ndarray  # by symbol and state
+    emit: np.ndarray  # by word of a block and state
 
-    @staticmethod
-    def from_counts(counts: np.ndarray, prior: np.ndarray) -> Model:
-        """Normalised counts: rows for the symbols, then for the states before, then for the first state."""
-        emit = counts[:len(prior)] + prior[:, None]
-        move = counts[len(prior):-1] + 0.1 / STATES
-        start = counts[-1] + 1.0
-        return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+
+@dataclass
+class Totals:
+    """What holds for all words: sizes of the training texts, and sums over them by state."""
+
+    tokens: int
+    types: int
+    lean: np.ndarray  # mean sign of a token, by bit of the first guess
+    sums: np.ndarray | None = None  # rows for the states before, for the first state and for all tokens
+
+    def prior(self, words: pa.Table) -> np.ndarray:
+        """Each word's share by its count alone; one more share is left for a word that was never seen."""
+        return (words.column("n").to_numpy() + 1.0) / (self.tokens + self.types + 1)
+
+    def model(self, words: pa.Table) -> Model:
+        """The model for the words of a block.
+
+        A state's counts are joined by as many tokens, spread like all words,
+        as there are different words. So rare and new words keep a share in
+        every state.
+        """
+        extra = max(1, self.types)
+        emit = np.stack([words.column(s).to_numpy() for s in SUMS], axis=1) + extra * self.prior(words)[:, None]
+        move, start = self.sums[:STATES] + 0.1 / STATES, self.sums[STATES] + 1.0
+        return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / (self.sums[-1] + extra))
 
 
 class Lanes:
@@ -75,7 +96,7 @@ def likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
 
 
 def expected_counts(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
-    """How often each state is expected to emit each symbol, to follow each state and to come first."""
+    """How often each state is expected to emit each word, to follow each state and to come first."""
     lanes = Lanes(sequences)
     steps, symbols = lanes.steps(), lanes.symbols
     start, move, emit = (x.astype(np.float32) for x in (model.start, model.move, model.emit))
@@ -97,95 +118,93 @@ def expected_counts(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([emitted, moves * move, state[:lanes.active[0]].sum(axis=0, dtype=np.float64)[None]])
 
 
-def first_counts(prior: np.ndarray, sequences: list[np.ndarray]) -> np.ndarray:
+def first_counts(signs: np.ndarray, sequences: list[np.ndarray]) -> np.ndarray:
     """A first guess: each document stays in one state, given by how its words differ from the average.
 
     Random projections of the word frequencies give the state's bits, so
     documents with similar words get the same state.
     """
-    signs = np.random.default_rng(5).choice([-1.0, 1.0], (len(prior), STATES.bit_length() - 1))
-    signs -= prior @ signs / prior.sum()
-    counts = np.zeros((len(prior) + STATES + 1, STATES))
-    for symbols in sequences:
-        state = int((signs[symbols].sum(axis=0) > 0) @ (1 << np.arange(signs.shape[1])))
-        counts[:len(prior), state] += np.bincount(symbols, minlength=len(prior))
-        counts[len(prior) + state, state] += len(symbols) - 1
-        counts[-1, state] += 1
-    return counts
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n`` over all documents, the end of each text included."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-        rows = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
-        for batch in slices(batches):
-            for text in batch.column("text").to_pylist():
-                counts.update(text.lower().split())
-            counts[END] += batch.num_rows
-            if len(counts) > 250_000:
-                yield rows()
-                counts.clear()
-        yield rows()
+    size = np.fromiter(map(len, sequences), np.int64, len(sequences))
+    symbols = np.concatenate(sequences)
+    leans = np.add.reduceat(signs[symbols], np.cumsum(size) - size) > 0
+    state = leans @ (1 << np.arange(signs.shape[1]))
+    emitted = np.bincount(symbols * STATES + np.repeat(state, size), minlength=len(signs) * STATES).reshape(-1, STATES)
+    return np.concatenate([emitted, np.diag(np.bincount(state, size - 1, STATES)), np.bincount(state, minlength=STATES)[None]])
 
-    return docs.select(whole_text().cast("binary").alias("text")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def number_words(docs: DataFrame, held: str) -> DataFrame:
+    """Blocks of texts with the words of each block numbered by ``place``.
 
-def encode_symbols(docs: DataFrame, frequent: dict[bytes, int], held: str) -> DataFrame:
-    """Each row with a ``key`` of its own, its ``symbols`` and its other words (``rare``)."""
-    other = len(frequent)
-    number = {word: i for i, word in enumerate(frequent)}
-    logs = np.append(np.log10(np.array(list(frequent.values())) + 1.0), 0)
+    A row is either a text with its words' places (``symbols``), or a ``word``
+    of a block with its count in the texts to learn from (``n``).
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"block long, doc_id {kind}, held_out boolean, symbols binary, place int, word binary, n long"
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size, places, learned = TaskContext.get().partitionId() << 12, 0, {}, [np.zeros(0, np.uint32)]
+
+        def words() -> pa.RecordBatch:
+            n = np.bincount(np.concatenate(learned), minlength=len(places))
+            return batch_of(len(places), block=pa.array(np.full(len(places), block)), place=pa.array(np.arange(len(places)), pa.int32()),
+                            word=pa.array(list(places), pa.binary()), n=pa.array(n))
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = TaskContext.get().partitionId() << 40
         for batch in slices(batches):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                words = [*text.lower().split(), END]
-                symbols = np.array([number.get(word, other) for word in words], np.uint16)
-                rare = b" ".join([word for word in words if word not in number])
-                known = len(words) - int((symbols == other).sum())
-                rows.append((key, symbols.tobytes(), rare, len(words), known, float(logs[symbols].sum())))
-                key += 1
-            arrays = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.float64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *arrays], names)
-
-    names = ["doc_id", "held_out", "key", "symbols", "rare", "n_tokens", "n_frequent", "frequent_log"]
+            blocks, found = [], []
+            for text, out in zip(batch.column("text").to_pylist(), batch.column("held_out").to_pylist()):
+                own = [*text.lower().split(), END]
+                symbols = np.fromiter((places.setdefault(word, len(places)) for word in own), np.uint32, len(own))
+                blocks.append(block)
+                found.append(symbols.tobytes())
+                size += len(own)
+                if out is False:
+                    learned.append(symbols)
+                if size >= BLOCK:
+                    yield words()
+                    block, size, places, learned = block + 1, 0, {}, learned[:1]
+            yield batch_of(len(found), block=pa.array(blocks, pa.int64()), doc_id=batch.column("doc_id"),
+                           held_out=batch.column("held_out"), symbols=pa.array(found, pa.binary()))
+        if places:
+            yield words()
+
+    def batch_of(rows: int, **columns: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(rows, f.type) for f in fields], schema=fields)
+
     docs = docs.select("doc_id", F.col(held).alias("held_out"), whole_text().cast("binary").alias("text"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(encode, f"doc_id {kind}, held_out boolean, key long, symbols binary, rare binary, n_tokens long, n_frequent long, frequent_log double")
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return docs.mapInArrow(number, schema)
 
 
-def summed_counts(encoded: DataFrame, counts_of) -> np.ndarray:
-    """``counts_of`` all sequences: summed within each task, then row by row across tasks."""
-    names = [f"s{k}" for k in range(STATES)]
+def symbol_lists(texts: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.uint32).astype(np.int64) for x in texts.column("symbols").to_pylist()]
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(counts_of(symbol_lists(batch)) for batch in slices(batches, "symbols", 4 << 20))
-        if not np.isscalar(total):
-            rows = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(x) for x in total[rows].T)], ["row", *names])
 
-    parts = encoded.select("symbols").mapInArrow(count, "row long, " + ", ".join(f"{n} double" for n in names))
-    return np.array([tuple(r) for r in parts.groupBy("row").agg(*(F.sum(n) for n in names)).collect()]).reshape(-1, STATES + 1)
+def summed_counts(texts: DataFrame, words: DataFrame, counts_of: Callable[[pa.Table, list[np.ndarray]], np.ndarray]) -> tuple[DataFrame, np.ndarray]:
+    """``counts_of`` each block, by block and word, and their sums by state over all blocks."""
 
+    def count(own: pa.Table, known: pa.Table) -> pa.Table:
+        known, n = known.sort_by("place"), known.num_rows
+        counts = counts_of(known, symbol_lists(own)) if own.num_rows else np.zeros((n + STATES + 1, STATES))
+        counts = np.concatenate([counts, counts[:n].sum(axis=0)[None]]).astype(np.float32)
+        more = len(counts) - n
+        columns = {"block": pa.array(np.full(len(counts), known.column("block")[0].as_py())), "place": pa.array(np.append(np.arange(n), np.arange(more)), pa.int32())}
+        columns |= {c: pa.chunked_array([*known.column(c).chunks, pa.nulls(more, pa.int64())]) for c in ("word", "n")}
+        return pa.table(columns | {s: pa.array(x) for s, x in zip(SUMS, counts.T)})
 
-def symbol_lists(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(x, np.uint16).astype(np.int64) for x in batch.column("symbols").to_pylist()]
+    found = texts.select("block", "symbols").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
+        count, "block long, place int, word long, n long, " + ", ".join(f"{s} float" for s in SUMS))
+    found = staged(found, "counts")
+    sums = np.zeros((STATES + 2, STATES))
+    for row in found.where("n IS NULL").groupBy("place").agg(*(F.sum(s) for s in SUMS)).collect():
+        sums[row["place"]] = row[1:]
+    return found, sums
 
 
-def train(encoded: DataFrame, prior: np.ndarray, rounds: int) -> Model:
-    """Baum-Welch: ``rounds`` passes over all sequences after the first guess."""
-    model = None
-    for _ in range(rounds + 1):
-        counts_of = (lambda x: first_counts(prior, x)) if model is None else (lambda x, model=model: expected_counts(model, x))
-        found = summed_counts(encoded, counts_of)
-        counts = np.zeros((len(prior) + STATES + 1, STATES))
-        counts[found[:, 0].astype(np.int64)] = found[:, 1:]
-        model = Model.from_counts(counts, prior)
-    return model
+def summed_words(found: DataFrame) -> DataFrame:
+    """The words of each block with their counts summed over all blocks."""
+    by_word = Window.partitionBy("word")
+    shared = found.where("word IS NOT NULL").select("block", "place", "word", "n", *(F.sum(s).over(by_word).cast("float").alias(s) for s in SUMS))
+    return found.where("word IS NULL AND n IS NOT NULL").unionAll(shared)
 
 
 def score_documents(docs: DataFrame, held: str, rounds: int = 3) -> DataFrame:
@@ -196,38 +215,41 @@ def score_documents(docs: DataFrame, held: str, rounds: int = 3) -> DataFrame:
     text, which is all that a null or empty text has. With nothing to learn
     from, every token is equally unlikely. Repeated rows are scored alike.
     """
-    learned = docs.where(~F.col(held))
-    counts = staged(count_words(learned), "words")
-    tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    # No more than FREQUENT words can have that share.
-    often = counts.where((F.col("n") * FREQUENT >= tokens) & (F.col("n") > 0)).orderBy("word").collect()
-    frequent = {END: 0} | {bytes(r["word"]): r["n"] for r in often}
-    whole = tokens + types + 1
-    rest = max(1, whole - sum(frequent.values()) - len(frequent))
-    prior = np.append(np.array(list(frequent.values())) + 1.0, rest) / whole
-
-    encoded = staged(encode_symbols(docs, frequent, held), "symbols")
-    model = train(encoded.where("NOT held_out"), prior, rounds)
-
-    def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "rare", 3 << 20):
-            rows: dict[bytes, list[int]] = {}
-            for key, text in zip(batch.column("key").to_pylist(), batch.column("rare").to_pylist()):
-                for word in text.split():
-                    rows.setdefault(word, []).append(key)
-            yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.binary()), pa.array(list(rows.values()), pa.list_(pa.int64()))], ["word", "keys"])
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "symbols"):
-            yield batch.drop_columns(["symbols"]).append_column("sequence", pa.array(likelihoods(model, symbol_lists(batch))))
-
-    places = encoded.select("key", "rare").mapInArrow(invert, "word binary, keys array<long>")
-    rare = places.join(counts, "word").select(F.explode("keys").alias("key"), F.log10(F.col("n") + 1).alias("log"))
-    rare = rare.groupBy("key").agg(F.sum("log").alias("rare_log"), F.count("*").alias("n_rare"))
-    scored = encoded.drop("rare").mapInArrow(score, encoded.drop("rare", "symbols").schema.add("sequence", "double"))
-    rare_log = F.coalesce("rare_log", F.lit(0.0))
-    return scored.join(rare, "key", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("frequent_log") + rare_log - F.col("n_tokens") * float(np.log10(whole))).alias("base_score"),
-        (F.col("sequence") + rare_log - (F.col("n_tokens") - F.col("n_frequent")) * float(np.log10(rest))).alias("score"))
+    rows = staged(number_words(docs, held), "blocks")
+    texts = rows.where("word IS NULL").select("block", "doc_id", "held_out", "symbols")
+    # A word of several blocks is known by the first block and place that have it; others need no name.
+    by_word, at = Window.partitionBy("word"), F.shiftleft("block", 31) + F.col("place")
+    words = staged(rows.where("word IS NOT NULL").select(
+        "block", "place", F.when(F.count("*").over(by_word) > 1, F.min(at).over(by_word)).alias("word"), F.sum("n").over(by_word).alias("n"),
+        F.pmod(F.xxhash64("word"), F.lit(STATES)).alias("guess")), "words")
+    bits = range(STATES.bit_length() - 1)
+    tokens, types, *lean = words.where(F.col("word").isNull() | (F.col("word") == at)).agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1)),
+        *(F.coalesce(F.sum(F.col("n") * (F.shiftright("guess", b) % 2 * 2 - 1)), F.lit(0)) for b in bits)).first()
+    totals = Totals(tokens, types, np.array(lean) / max(1, tokens))
+
+    def guess(known: pa.Table, sequences: list[np.ndarray]) -> np.ndarray:
+        guesses = known.column("guess").to_numpy()
+        return first_counts(np.stack([(guesses >> b) % 2 * 2 - 1 for b in bits], axis=1) - totals.lean, sequences)
+
+    learned = texts.where("NOT held_out")
+    found, totals.sums = summed_counts(learned, words, guess)
+    discard(words)
+    for _ in range(rounds):
+        before, now = found, replace(totals)
+        found, totals.sums = summed_counts(learned, summed_words(before), lambda known, x, now=now: expected_counts(now.model(known), x))
+        discard(before)
+
+    def score(own: pa.Table, known: pa.Table) -> pa.Table:
+        known, sequences = known.sort_by("place"), symbol_lists(own)
+        seen, logs = known.column("n").to_numpy() > 0, np.log10(totals.prior(known))
+        found = own.select(["doc_id", "held_out"])
+        for name, values in {"n_tokens": [len(x) for x in sequences], "n_known": [int(seen[x].sum()) for x in sequences],
+                             "base_score": [float(logs[x].sum()) for x in sequences], "score": likelihoods(totals.model(known), sequences)}.items():
+            found = found.append_column(name, pa.array(values))
+        return found.append_column("train_tokens", pa.array(np.full(len(sequences), tokens))).select(names)
+
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return texts.groupBy("block").cogroup(summed_words(found).groupBy("block")).applyInArrow(
+        score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

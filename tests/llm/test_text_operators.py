@@ -183,6 +183,17 @@ def test_language_model(docs, odd, empty):
     assert score_documents(empty.withColumn("out", F.lit(False)), "out").count() == 0
 
 
+def test_language_model_learns_which_rare_words_go_together(spark):
+    """Made-up texts: of 180,000 words, each of 20 rare ones occurs eight times, in texts of one of two kinds."""
+    kinds = [[f"{kind}{i}" for i in range(10)] for kind in ("left", "right")]
+    text = lambda words: " ".join(f"{w} " + "the " * 1100 for w in words)
+    rows = [(i, text(kinds[i % 2][i // 2 % 2 * 5:][:5]), False) for i in range(32)]
+    rows += [(100, text(kinds[0][:4]), True), (101, text(kinds[0][:2] + kinds[1][:2]), True)]
+    found = {r["doc_id"]: r for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string, out boolean"), "out").collect()}
+    assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+    assert found[100]["score"] > found[101]["score"] + 0.5
+
+
 def test_quality_measures_and_bound(spark, docs, odd, empty):
     for row in measure_documents(docs).collect():
         text = plain(docs)[row["doc_id"]]
