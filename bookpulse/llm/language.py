@@ -72,15 +72,30 @@ def separate(features: np.ndarray, labels: np.ndarray, steps: int = 150, penalty
     return weights[:-1], float(weights[-1])
 
 
-def fit_languages(docs: DataFrame, per_language: int = 800, longest: int = 20_000) -> LanguageModel:
+def trigram_shares(sample: DataFrame) -> DataFrame:
+    """The ``grams`` that each text has and their ``shares`` of it, which stay small however long the text is."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, shares = [], []
+            for text in batch.column("text"):
+                found, _ = trigrams(pa.array([text.as_py()]))
+                counts = np.bincount(found, minlength=1 << BITS)
+                grams.append(np.flatnonzero(counts).astype(np.uint16).tobytes())
+                shares.append((counts[counts > 0] / len(found)).astype(np.float32).tobytes())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(grams, pa.binary()), pa.array(shares, pa.binary())], [*kept, "grams", "shares"])
+
+    kept = [c for c in sample.columns if c != "text"]
+    return sample.mapInArrow(count, sample.drop("text").schema.add("grams", "binary").add("shares", "binary"))
+
+
+def fit_languages(docs: DataFrame, per_language: int = 800) -> LanguageModel:
     """Learn from about ``per_language`` labelled documents of each language, chosen by a hash of their ids.
 
-    The sample is bounded by these two parameters: only documents of at most
-    ``longest`` characters are chosen. Rows without a text or a language teach
+    Texts of any length are chosen. Rows without a text or a language teach
     nothing.
     """
-    usable = docs.select("doc_id", "text", "lang").where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= longest))
+    usable = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
@@ -88,12 +103,11 @@ def fit_languages(docs: DataFrame, per_language: int = 800, longest: int = 20_00
     rate = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / counts[lang]))))
     sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < rate[F.col("lang")] * 1_000_000)
     # The hash decides who is in; the order makes the sums the same on every run.
-    table = sample.orderBy("doc_id", "text").toArrow().combine_chunks()
+    table = trigram_shares(sample).orderBy("doc_id", "grams", "shares").toArrow().combine_chunks()
     names = np.array(table.column("lang").to_pylist())
     features = np.zeros((table.num_rows, 1 << BITS), np.float32)
-    for row, text in enumerate(table.column("text").to_pylist()):
-        grams, _ = trigrams(pa.array([text]))
-        features[row] = np.bincount(grams, minlength=1 << BITS) / len(grams)
+    for row, (grams, shares) in enumerate(zip(table.column("grams").to_pylist(), table.column("shares").to_pylist())):
+        features[row, np.frombuffer(grams, np.uint16)] = np.frombuffer(shares, np.float32)
     # Rare trigrams count more, as in tf-idf; the factor then goes into the weights.
     scale = (30 / np.sqrt(features.mean(axis=0) + 1e-5)).astype(np.float32) if len(features) else np.ones(1 << BITS)
     features *= scale

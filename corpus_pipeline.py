@@ -19,8 +19,11 @@ from bookpulse.llm.suffixes import remove_repeated_bytes
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language, with ``lang`` filled in where it was missing."""
-    judged = identify_language(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Documents in a known language, with ``lang`` filled in where it was missing; all if no language is known."""
+    model = fit_languages(docs)
+    if not model.families:
+        return docs
+    judged = identify_language(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return judged.select(*(F.coalesce("row.lang", "lang_pred").alias("lang") if c == "lang" else f"row.`{c}`" for c in docs.columns))
 
 

@@ -236,6 +236,24 @@ def test_languages_on_held_out_texts(spark, odd, empty):
     assert identify_language(docs.limit(3), fit_languages(empty)).select("lang_pred").distinct().collect()[0][0] == UNKNOWN
 
 
+def test_languages_of_long_texts_only(spark):
+    """Made-up words; every German text is as long as a book's chapter."""
+    text = lambda i, ends, words: " ".join(random.Random(i * words + k).choice("abcdefg") + ends[k % 3] for k in range(words))
+    rows = [(i, text(i, ["ing", "the", "tion"], 40), "en") for i in range(40)]
+    rows += [(i, text(i, ["ung", "sch", "keit"], 5000), "de") for i in range(40, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert docs.where("lang = 'de' AND length(text) <= 20000").count() == 0
+    judged = identify_language(docs, fit_languages(docs)).select("row.lang", "lang_pred").collect()
+    assert all(r["lang"] == r["lang_pred"] for r in judged)
+
+
+def test_pipeline_keeps_documents_when_no_language_is_known(spark, docs):
+    import corpus_pipeline
+
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_identified(spark, unlabelled, "").count() == docs.count()
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.net/en/1", "HTTPS://EXAMPLE.NET/de/", "http://example.com/de/x?y", "http://notexample.com/de/x", "http://x.org/fr/",
             "http://x.org/frx", "http://net", "http://net/?q=/en/", "no url", None, "", "a://b://c/d", "http://example.net#/en/"]
