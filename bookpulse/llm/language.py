@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookpulse.llm.common import slices
@@ -89,8 +89,18 @@ def trigram_shares(sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(count, sample.drop("text").schema.add("grams", "binary").add("shares", "binary"))
 
 
+def chosen_texts(usable: DataFrame, counts: dict[str, int], per_language: int) -> DataFrame:
+    """The trigrams of at most ``per_language`` rows of each language, those with the least hashes of id and text."""
+    # A quarter more than needed, so that few texts are read and hardly a language gets too few.
+    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 1.25 * per_language / n))))
+    hashed = usable.withColumn("hash", F.xxhash64("doc_id", "text"))
+    some = trigram_shares(hashed.where(F.pmod("hash", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000))
+    least = Window.partitionBy("lang").orderBy(F.pmod("hash", F.lit(1_000_000)), "hash")
+    return some.withColumn("rank", F.row_number().over(least)).where(F.col("rank") <= per_language)
+
+
 def fit_languages(docs: DataFrame, per_language: int = 800) -> LanguageModel:
-    """Learn from about ``per_language`` labelled documents of each language, chosen by a hash of their ids.
+    """Learn from at most ``per_language`` labelled documents of each language, chosen by a hash of id and text.
 
     Texts of any length are chosen. Rows without a text or a language teach
     nothing.
@@ -100,10 +110,8 @@ def fit_languages(docs: DataFrame, per_language: int = 800) -> LanguageModel:
     languages = sorted(counts)
     if not languages:
         return LanguageModel({}, [])
-    rate = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / counts[lang]))))
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < rate[F.col("lang")] * 1_000_000)
     # The hash decides who is in; the order makes the sums the same on every run.
-    table = trigram_shares(sample).orderBy("doc_id", "grams", "shares").toArrow().combine_chunks()
+    table = chosen_texts(usable, counts, per_language).orderBy("lang", "rank").toArrow().combine_chunks()
     names = np.array(table.column("lang").to_pylist())
     features = np.zeros((table.num_rows, 1 << BITS), np.float32)
     for row, (grams, shares) in enumerate(zip(table.column("grams").to_pylist(), table.column("shares").to_pylist())):

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from bookpulse.llm.bpe import encode_documents
 from bookpulse.llm.common import staged
 from bookpulse.llm.exact import drop_exact_duplicates, exact_duplicates
-from bookpulse.llm.language import UNKNOWN, fit_languages, identify_language
+from bookpulse.llm.language import UNKNOWN, chosen_texts, fit_languages, identify_language
 from bookpulse.llm.markov import score_documents
 from bookpulse.llm.near import near_duplicate_classes
 from bookpulse.llm.packing import best_fit, pack_documents
@@ -247,6 +247,15 @@ def test_languages_of_long_texts_only(spark):
     assert all(r["lang"] == r["lang_pred"] for r in judged)
 
 
+def test_language_sample_is_bounded_without_ids(spark):
+    """Made-up texts: half of the rows have no id, and one row occurs 300 times."""
+    rows = [(None if i % 2 else i, " ".join(sentence(i, 9)), ["en", "de"][i // 2 % 2]) for i in range(2000)] + [(7, "again", "en")] * 300
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    chosen = chosen_texts(docs, {"en": 1300, "de": 1000}, 100).collect()
+    assert all(50 < sum(r["lang"] == lang for r in chosen) <= 100 for lang in ("en", "de"))
+    assert {r["doc_id"] is None for r in chosen} == {True, False}
+
+
 def test_pipeline_keeps_documents_when_no_language_is_known(spark, docs):
     import corpus_pipeline
 
