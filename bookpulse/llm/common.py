@@ -68,9 +68,8 @@ def held_out(column: str, parts: int, part: int = 2) -> Column:
 
 def lower_ascii(column: Column) -> Column:
     """A-Z in lower case; other letters stay as they are."""
-    for upper, lower in zip("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"):
-        column = F.replace(column, F.lit(upper), F.lit(lower))
-    return column
+    plain = F.length(column) == F.octet_length(column)
+    return F.when(plain, F.lower(column)).otherwise(F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:

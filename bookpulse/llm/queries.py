@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.llm.bpe import encoding_digests
+from bookpulse.llm.classifier import fit_quality, score_quality
 from bookpulse.llm.common import held_out, read_table
 from bookpulse.llm.exact import exact_duplicates
 from bookpulse.llm.language import fit_languages, identify_language
@@ -82,3 +83,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document scored by a model that a seventh of the ids is held out from."""
     docs = read_table(spark, folder, "documents")
     return score_documents(docs.select("doc_id", "text", held_out("doc_id", 7).alias("held_out")), "held_out")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality by a classifier that a fifth of the ids is held out from."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_quality(docs.where(~held_out("doc_id", 5, 0)), read_table(spark, folder, "labels"))
+    scored = score_quality(docs.select("doc_id", "text"), model)
+    return scored.select("row.doc_id", held_out("row.doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
