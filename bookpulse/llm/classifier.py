@@ -1,11 +1,11 @@
 """A quality classifier: Naive Bayes features under a linear support vector machine.
 
 A text is the set of its n-grams: single tokens and pairs of neighbours, hashed.
-Over all labelled documents each n-gram gets the logarithm of how much likelier
-it is in good documents than in bad ones. Scaled by these ratios, the sets are
-separated by a linear machine with hinge loss, fitted by dual coordinate
-descent on a bounded sample. Documents left out of the fit turn its margins
-into probabilities.
+Each n-gram gets the logarithm of how much likelier it is in documents labelled
+good than in bad ones. Scaled by these ratios, the sets are separated by a
+linear machine with hinge loss, fitted by dual coordinate descent. Both learn
+from a sample with a fixed bound. Documents left out of the fit turn its
+margins into probabilities.
 """
 
 from __future__ import annotations
@@ -64,8 +64,12 @@ def indicators(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return (found & U((1 << BITS) - 1)).astype(np.uint32), np.searchsorted(found, np.arange(len(texts) + 1, dtype=U) << U(BITS))
 
 
-def labelled_indicators(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``good``, ``hash`` and ``grams`` of every labelled document; one labelled twice has its lower quality."""
+def labelled_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[np.ndarray, DataFrame]:
+    """The numbers of bad and good documents, and ``good``, ``hash`` and ``grams`` of ``per_class`` of each.
+
+    Ids are chosen by hash before any text is read, so that no text moves. A
+    document labelled twice has its lower quality.
+    """
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=2 << 20):
@@ -74,8 +78,18 @@ def labelled_indicators(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("good"), batch.column("hash"), packed.cast(pa.binary())], ["good", "hash", "grams"])
 
     quality = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(quality, "doc_id")
-    return texts.select("good", F.xxhash64("doc_id", "text").alias("hash"), "text").mapInArrow(extract, "good boolean, hash long, grams binary")
+    known = staged(quality.join(docs.select("doc_id"), "doc_id", "left_semi"), "labelled")
+    found = {row["good"]: row["count"] for row in known.groupBy("good").count().collect()}
+    totals = np.array([found.get(False, 0), found.get(True, 0)])
+    # A quarter more than needed pass by their hash, so that few rows are ranked.
+    bad, good = (int(min(1.0, 1.25 * per_class / max(1, n)) * 1_000_000) for n in totals)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    some = known.where(place < F.when(F.col("good"), good).otherwise(bad))
+    order = Window.partitionBy("good").orderBy(place, "doc_id")
+    chosen = some.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_class).drop("rank")
+    # At most two times ``per_class`` ids, whatever the corpus.
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    return totals, texts.select("good", F.xxhash64("doc_id", "text").alias("hash"), "text").mapInArrow(extract, "good boolean, hash long, grams binary")
 
 
 def class_counts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -143,22 +157,26 @@ def calibrate(margins: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tupl
     return max(float(at[0]), 1e-6), float(at[1])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most_grams: int = 8_000_000, cost: float = 1.0) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 50_000, fitted: int = 4000, most_grams: int = 8_000_000,
+                cost: float = 1.0) -> QualityModel:
     """Learn from the labelled documents what tells ``quality`` above 0 from the rest, by text alone.
 
-    The ratios count every labelled document. The machine is fitted on at most
-    ``per_class`` documents of each class, chosen by a hash, that together
-    have at most ``most_grams`` n-grams a class. Labels without an id or a
-    quality, and labels of no document, teach nothing. If one class has no
-    document, every text gets the same score.
+    The ratios come from at most ``per_class`` documents of each class. The
+    machine is fitted on the first ``fitted`` of them by hash, as far as they
+    have ``most_grams`` n-grams together. Labels without an id or a quality,
+    and labels of no document, teach nothing. If one class has no document,
+    every text gets the same score.
     """
-    examples = staged(labelled_indicators(docs, labels), "quality-examples")
-    totals, counts = class_counts(examples)
-    share = (counts + 1) / (totals[:, None] + 2)
+    totals, examples = labelled_examples(docs, labels, per_class)
+    examples = staged(examples, "quality-examples")
+    sampled, counts = class_counts(examples)
+    share = (counts + 1) / (sampled[:, None] + 2)
     ratios = np.log(share[1] / share[0])
-    chosen = Window.partitionBy("good").orderBy("hash", "grams")
-    size = F.sum(F.length("grams") / 4).over(chosen.rowsBetween(Window.unboundedPreceding, 0))
-    sample = examples.withColumn("rank", F.row_number().over(chosen)).where(F.col("rank") <= per_class)
+    bad, good = (int(min(1.0, 1.25 * fitted / max(1, n)) * 1_000_000) for n in sampled)
+    some = examples.where(F.pmod("hash", F.lit(1_000_000)) < F.when(F.col("good"), good).otherwise(bad))
+    order = Window.partitionBy("good").orderBy("hash", "grams")
+    sample = some.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= fitted)
+    size = F.sum(F.length("grams") / 4).over(order.rowsBetween(Window.unboundedPreceding, 0))
     table = sample.withColumn("size", size).where(F.col("size") <= most_grams).orderBy("good", "rank").toArrow()
     good = table.column("good").to_numpy().astype(bool)
     prior = float((totals[1] + 1) / (totals.sum() + 2))

@@ -16,6 +16,7 @@ from bookpulse.llm.markov import score_documents
 from bookpulse.llm.near import near_duplicate_classes
 from bookpulse.llm.packing import pack_documents
 from bookpulse.llm.quality import judge_quality
+from bookpulse.llm.search import build_index, search
 from bookpulse.llm.substrings import remove_repeated_passages
 from bookpulse.llm.suffixes import remove_repeated_bytes
 from bookpulse.llm.urls import Rule, judge_urls
@@ -91,3 +92,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality(docs.where(~held_out("doc_id", 5, 0)), read_table(spark, folder, "labels"))
     scored = score_quality(docs.select("doc_id", "text"), model)
     return scored.select("row.doc_id", held_out("row.doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for the text of every benchmark item."""
+    return search(build_index(read_table(spark, folder, "documents")), read_table(spark, folder, "benchmark"))
