@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookpulse.llm.common import lower_ascii, slices, staged
@@ -186,7 +186,8 @@ def best_documents(lists: list[tuple[PostingList, int]], n_docs: int, most: int)
 def query_terms(queries: DataFrame, index: SearchIndex) -> DataFrame:
     """``query``, ``term`` and its ``weight`` for every term that the index knows, repeats added up."""
     terms = F.explode(F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(TERM_PATTERN), F.lit(0)))
-    used = queries.select("query", terms.alias("term")).groupBy("query", "term").agg(F.count("*").alias("times"))
+    # Written first, so that its size is known when Spark chooses how to join it with the index.
+    used = staged(queries.select("query", terms.alias("term")).groupBy("query", "term").agg(F.count("*").alias("times")), "query-terms")
     known = index.lists.join(used.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("df").alias("df"))
     weight = F.floor(1000 * F.log((2.0 * index.size + 2) / (2.0 * F.col("df") + 1)))
     return used.join(known, "term").select("query", "term", (weight * F.col("times")).alias("weight")).where("weight > 0")
@@ -219,7 +220,7 @@ def search(index: SearchIndex, queries: DataFrame, most: int = 10, item: str = "
     groups = max(1, -(-queries.count() // TOGETHER))
     uses = query_terms(queries, index).groupBy(F.pmod(F.xxhash64("query"), F.lit(groups)).alias("part"), "term").agg(
         F.collect_list(F.struct("query", "weight")).alias("uses"))
-    cells = index.lists.join(uses, "term").groupBy("shard", "part")
+    cells = index.lists.join(staged(uses, "query-uses"), "term").groupBy("shard", "part")
     found = cells.applyInArrow(visit, "query long, shard long, place long, score long")
     named = found.join(index.documents, ["shard", "place"])
     order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"), "shard", "place")
