@@ -10,9 +10,11 @@ from bookpulse.operators.cleaning import lowercase_text, project_silver
 from bookpulse.operators.dedup import latest_review
 from bookpulse.operators.products import enrich_with_products
 from bookpulse.operators.summaries import product_monthly
-from bookpulse.plans.curated import BASE_PARTITIONS, PRODUCT_MONTHLY_PARTITIONS, PRODUCT_MONTHLY_TABLE
+from bookpulse.plans.curated import BASE_PARTITIONS, PARENT_SUMMARY_TABLE, PRODUCT_MONTHLY_PARTITIONS, PRODUCT_MONTHLY_TABLE
 from bookpulse.plans.merge import empty_partitions, merge_reviews
+from bookpulse.plans.refresh import refresh_lake
 from bookpulse.plans.silver import silver_columns, silver_frames
+from bookpulse.sources.catalog import read_table
 from bookpulse.sources.readers import parse_review_lines, read_partitioned
 from bookpulse.sources.schemas import REVIEW_FIELDS
 from bookpulse.sources.sinks import overwrite_partitions, stored_schema
@@ -76,3 +78,13 @@ def refresh_summaries_after_merge(spark: SparkSession, source_dir: str) -> DataF
                          [(year,) for year in changed_years if year not in left],
                          curated.product_monthly, PRODUCT_MONTHLY_PARTITIONS)
     return read_partitioned(spark, path, curated.product_monthly.schema)
+
+
+def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the lake once, then refresh it from its own tables with the landed
+    reviews and catalogue updates; returns the parent summary read back."""
+    run = Run(spark, source_dir, "nightly-refresh")
+    run.publish_silver()
+    run.curated
+    refresh_lake(spark, run.lake, run.source("review_lines"), run.source("product_lines"), run.as_of)
+    return read_table(spark, run.lake.table(run.lake.curated_db, PARENT_SUMMARY_TABLE))

@@ -94,8 +94,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_lake(spark: SparkSession, name: str) -> Lake:
-    """A fresh, empty lake root for one run, under the checkpoint folder."""
-    root = f"{checkpoint_root(spark).rstrip('/')}/bookpulse/{name}-{uuid.uuid4().hex[:12]}"
-    lake = Lake(root)
+    """A fresh, empty lake for one run, under the checkpoint folder.
+
+    Its databases are its own too, so that it never re-points the tables of
+    another lake in the same catalog.
+    """
+    run = uuid.uuid4().hex[:12]
+    lake = Lake(f"{checkpoint_root(spark).rstrip('/')}/bookpulse/{name}-{run}", f"processed_{run}", f"curated_{run}")
     lake.ensure_databases(spark)
     return lake

@@ -1,9 +1,11 @@
-"""Incremental upsert of a landed review batch into silver.
-
-Only the silver partitions that gain or lose a row are rewritten, and the new
-content is staged before it replaces them. The merge is idempotent: merging a
-batch again finds nothing to change. It also repairs a key left with two rows
-by an interrupted rewrite, so replaying a batch after a failure converges.
+"""Incremental upsert of new reviews into silver.
+
+The new rows are first compared with silver by key and order columns alone.
+Only months that may gain or lose a row are then read at full width, and only
+those that do are rewritten; their new content is staged before it replaces
+them. The merge is idempotent: merging a batch again finds nothing to change.
+It also repairs a key left with two rows by an interrupted rewrite, so
+replaying a batch after a failure converges.
 """
 
 from __future__ import annotations
@@ -16,24 +18,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.operators.cleaning import lowercase_text, project_silver
+from bookpulse.operators.dedup import keep_greatest
 from bookpulse.plans.lake import Lake
 from bookpulse.plans.silver import QUARANTINE_PARTITIONS, SILVER_PARTITIONS, silver_frames
+from bookpulse.sources.catalog import read_table, recover_partitions
 from bookpulse.sources.readers import parse_review_lines, read_partitioned
 from bookpulse.sources.schemas import LINE_POSITION
-from bookpulse.sources.sinks import append_partitions, overwrite_partitions, stored_schema, write_snapshot
+from bookpulse.sources.sinks import append_partitions, delete_scratch, overwrite_partitions, stored_schema, write_snapshot
 
 KEYS = ["user_id", "asin"]
 PARTITIONS = list(SILVER_PARTITIONS)
 
-# Order that decides the surviving review of a key across silver and a batch.
-MERGE_ORDER = ["review_time", "timestamp", "rating", "helpful_vote", "text"]
+# Order that decides the surviving review of a key across silver and a batch; the text settles ties.
+NARROW_ORDER = ["review_time", "timestamp", "rating", "helpful_vote"]
+MERGE_ORDER = [*NARROW_ORDER, "text"]
+
+
+@dataclass
+class StagedMerge:
+    """What a merge will change, worked out but not yet applied."""
+
+    current: DataFrame          # silver as it is
+    changes: DataFrame          # winning and replaced rows, told apart by ``_winner``
+    months: list                # (year, month) pairs that gain or lose a row
+    content: DataFrame          # all rows of these months after the merge
 
 
 @dataclass
 class MergeResult:
     silver: DataFrame           # silver read back after the merge
     changed_partitions: list    # (year, month) pairs that were rewritten
-    rejected: DataFrame         # the batch's rejected rows, quarantine-shaped
 
 
 def batch_frames(lines: DataFrame, landing: str, as_of: datetime | None):
@@ -96,44 +110,77 @@ def empty_partitions(spark: SparkSession, table: str, partitions: list[tuple],
         spark.catalog.dropTempView(view)
 
 
+def quarantine_table(lake: Lake) -> str:
+    return lake.table(lake.processed_db, "reviews_validation_failures")
+
+
 def quarantine_rejects(spark: SparkSession, lake: Lake, rejected: DataFrame) -> None:
     """Add the rejected lines that the quarantine doesn't hold yet."""
     stored = read_partitioned(spark, lake.quarantine, stored_schema(rejected, QUARANTINE_PARTITIONS))
     known = stored.filter(F.col("file_name").isNotNull()).select(*LINE_POSITION)
     append_partitions(rejected.join(known, list(LINE_POSITION), "left_anti"), lake.quarantine, QUARANTINE_PARTITIONS)
-    spark.catalog.recoverPartitions(lake.table(lake.processed_db, "reviews_validation_failures"))
+    recover_partitions(spark, quarantine_table(lake))
+
+
+def months_of(rows: DataFrame) -> list[tuple[int, int]]:
+    """The distinct (year, month) pairs, in order."""
+    return sorted((r["year"], r["month"]) for r in rows.select(*PARTITIONS).distinct().collect())
+
+
+def stage_merge(spark: SparkSession, lake: Lake, new_rows: DataFrame, folder: str) -> StagedMerge:
+    """Work out in the scratch folder ``folder`` what silver-shaped new rows change in the stored silver table."""
+    write_snapshot(keep_greatest(new_rows, KEYS, MERGE_ORDER), f"{folder}/batch")
+    batch = spark.read.parquet(f"{folder}/batch")
+    current = read_table(spark, lake.table(lake.processed_db, "reviews"))
+    order = F.struct(*NARROW_ORDER)
+    write_snapshot(current.select(*KEYS, order.alias("_stored"), *PARTITIONS)
+                   .join(batch.select(*KEYS, order.alias("_new")), KEYS), f"{folder}/met")
+    met = spark.read.parquet(f"{folder}/met")
+    stronger = F.col("_stored") > F.col("_new")
+    contested = current.filter(partition_filter(months_of(met.filter(~stronger))))
+    write_snapshot(merge_changes(contested, batch.join(met.filter(stronger), KEYS, "left_anti")), f"{folder}/changes")
+    changes = spark.read.parquet(f"{folder}/changes")
+    months = months_of(changes)
+    winners = changes.filter("_winner").select(*current.columns)
+    kept = current.filter(partition_filter(months)).join(winners.select(*KEYS), KEYS, "left_anti").select(*current.columns)
+    write_snapshot(kept.unionByName(winners), f"{folder}/content")
+    return StagedMerge(current, changes, months, spark.read.parquet(f"{folder}/content"))
+
+
+def replace_months(spark: SparkSession, table: str, path: str, content: DataFrame, months: list[tuple[int, int]]) -> None:
+    """Give the listed months of a table their new content; a month without rows there is cleared."""
+    if not months:
+        return
+    written = set(months_of(content))
+    if written:
+        overwrite_partitions(content, path, SILVER_PARTITIONS)
+    recover_partitions(spark, table)
+    emptied = sorted(set(months) - written)
+    if emptied:
+        empty_partitions(spark, table, emptied, content)
+        recover_partitions(spark, table)
+
+
+def apply_merge(spark: SparkSession, lake: Lake, merge: StagedMerge) -> MergeResult:
+    """Rewrite the months of silver that a staged merge changes."""
+    table = lake.table(lake.processed_db, "reviews")
+    replace_months(spark, table, lake.silver, merge.content, merge.months)
+    return MergeResult(read_table(spark, table), merge.months)
 
 
 def merge_reviews(spark: SparkSession, lake: Lake, lines: DataFrame, as_of: datetime | None) -> MergeResult:
     """Upsert a batch of landed review lines into the stored silver table.
 
-    The changed rows are staged first; the partitions they touch are then
-    read with a static partition filter, rewritten from staging, and the
-    partitions left without rows are cleared. The silver and quarantine tables
-    must be registered (as the silver job does). Rejected lines join the
-    quarantine once, however often their batch is merged: a line already there
-    is known by its file name and number. Lines without those are always added.
+    The silver and quarantine tables must be registered (as the silver job
+    does). Rejected lines join the quarantine once, however often their batch
+    is merged: a line already there is known by its file name and number.
+    Lines without those are always added.
     """
-    table = lake.table(lake.processed_db, "reviews")
-    new_rows, rejected = batch_frames(lines, lake.staging("review-lines"), as_of)
-    silver_schema = stored_schema(new_rows, SILVER_PARTITIONS)
-    current = read_partitioned(spark, lake.silver, silver_schema)
-    changes_path = lake.staging("silver-changes")
-    write_snapshot(merge_changes(current, new_rows), changes_path)
-    changes = spark.read.parquet(changes_path)
-    affected = sorted((r["year"], r["month"]) for r in changes.select(*PARTITIONS).distinct().collect())
-    if affected:
-        winners = changes.filter(F.col("_winner")).drop("_winner")
-        kept = current.filter(partition_filter(affected)).join(winners.select(*KEYS), KEYS, "left_anti")
-        rewrite_path = lake.staging("silver-rewrite")
-        write_snapshot(kept.unionByName(winners.select(*current.columns)), rewrite_path)
-        rewrite = spark.read.parquet(rewrite_path).select(*current.columns)
-        written = {(r["year"], r["month"]) for r in rewrite.select(*PARTITIONS).distinct().collect()}
-        if written:
-            overwrite_partitions(rewrite, lake.silver, SILVER_PARTITIONS)
-        emptied = sorted(set(affected) - written)
-        if emptied:
-            empty_partitions(spark, table, emptied, current)
-        spark.catalog.recoverPartitions(table)
-    quarantine_rejects(spark, lake, rejected)
-    return MergeResult(read_partitioned(spark, lake.silver, silver_schema), affected, rejected)
+    folder = lake.staging("merge")
+    try:
+        new_rows, rejected = batch_frames(lines, f"{folder}/lines", as_of)
+        result = apply_merge(spark, lake, stage_merge(spark, lake, new_rows, folder))
+        quarantine_rejects(spark, lake, rejected)
+        return result
+    finally:
+        delete_scratch(spark, folder)

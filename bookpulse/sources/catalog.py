@@ -76,8 +76,9 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
 
 
 def recover_partitions(spark: SparkSession, name: str) -> None:
-    """Add the partitions found on disk to the catalog."""
+    """Add the partitions found on disk to the catalog and forget its old list of files."""
     spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -55,3 +55,9 @@ def stored_schema(df: DataFrame, by: Sequence[str]) -> T.StructType:
     the write held no rows, and keeps partition column types."""
     fields = [f for f in df.schema.fields if f.name not in by] + [df.schema[c] for c in by]
     return T.StructType(fields)
+
+
+def delete_scratch(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder that the caller created in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
