@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from bookpulse.operators.dedup import latest_review
 from bookpulse.operators.products import enrich_with_products
 from bookpulse.operators.summaries import product_monthly
 from bookpulse.plans.curated import BASE_PARTITIONS, PARENT_SUMMARY_TABLE, PRODUCT_MONTHLY_PARTITIONS, PRODUCT_MONTHLY_TABLE
-from bookpulse.plans.merge import empty_partitions, merge_reviews
+from bookpulse.plans.merge import empty_partitions, merge_reviews, release_quarantined
 from bookpulse.plans.refresh import refresh_lake
 from bookpulse.plans.silver import silver_columns, silver_frames
 from bookpulse.sources.catalog import read_table
@@ -19,6 +21,9 @@ from bookpulse.sources.readers import parse_review_lines, read_partitioned
 from bookpulse.sources.schemas import REVIEW_FIELDS
 from bookpulse.sources.sinks import overwrite_partitions, stored_schema
 
+# The later date as of which quarantined reviews are judged again.
+RELEASE_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
+
 # The month that the recent-partition refresh rebuilds.
 RECENT_YEAR = 2023
 RECENT_MONTH = 9
@@ -88,3 +93,21 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     run.curated
     refresh_lake(spark, run.lake, run.source("review_lines"), run.source("product_lines"), run.as_of)
     return read_table(spark, run.lake.table(run.lake.curated_db, PARENT_SUMMARY_TABLE))
+
+
+def review_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What merging the landed review batch changed in silver, with old and new
+    values, so that tables built on silver can follow."""
+    run = Run(spark, source_dir, "change-feed")
+    run.publish_silver()
+    feed = run.lake.path("processed", "review_changes")
+    merge_reviews(spark, run.lake, run.source("review_lines"), run.as_of, feed)
+    return spark.read.parquet(feed)
+
+
+def release_quarantined_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge the quarantined reviews again at a later date and move those now
+    valid into silver; returns silver read back."""
+    run = Run(spark, source_dir, "release")
+    run.publish_silver()
+    return silver_columns(release_quarantined(spark, run.lake, RELEASE_AS_OF))

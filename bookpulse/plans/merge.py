@@ -14,11 +14,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.operators.cleaning import lowercase_text, project_silver
 from bookpulse.operators.dedup import keep_greatest
+from bookpulse.operators.quality import validation_error
 from bookpulse.plans.lake import Lake
 from bookpulse.plans.silver import QUARANTINE_PARTITIONS, SILVER_PARTITIONS, silver_frames
 from bookpulse.sources.catalog import read_table, recover_partitions
@@ -82,11 +83,19 @@ def merge_changes(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     return winners.unionByName(replaced)
 
 
-def partition_filter(parts: list[tuple[int, int]]):
-    """A predicate selecting the listed (year, month) partitions."""
+def partitions_of(rows: DataFrame, by: Sequence[str] = SILVER_PARTITIONS) -> list[tuple]:
+    """The distinct partitions that rows belong to, in order."""
+    return sorted(tuple(row) for row in rows.select(*by).distinct().collect())
+
+
+def partition_filter(partitions: Sequence[tuple], by: Sequence[str] = SILVER_PARTITIONS) -> Column:
+    """A predicate selecting the listed partitions, by default of (year, month)."""
     cond = F.lit(False)
-    for year, month in parts:
-        cond = cond | ((F.col("year") == year) & (F.col("month") == month))
+    for values in partitions:
+        own = F.lit(True)
+        for column, value in zip(by, values):
+            own = own & (F.col(column) == value)
+        cond = cond | own
     return cond
 
 
@@ -95,19 +104,24 @@ def empty_partitions(spark: SparkSession, table: str, partitions: list[tuple],
     """Replace each listed partition of a catalog table, given by its values of
     ``by``, with no rows, removing rows that moved to another partition."""
     data_cols = [c for c in schema_of.columns if c not in by]
-    schema = schema_of.select(*data_cols).schema
-    empty = spark.createDataFrame([], schema)
-    view = f"_empty_{abs(hash((table, tuple(partitions)))) % 10**9}"
-    empty.createOrReplaceTempView(view)
-    try:
-        for values in partitions:
-            where = ", ".join(f"{column} = {int(value)}" for column, value in zip(by, values))
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION ({where}) "
-                f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {view}"
-            )
-    finally:
-        spark.catalog.dropTempView(view)
+    nothing = ", ".join(f"CAST(NULL AS {schema_of.schema[c].dataType.simpleString()}) AS `{c}`" for c in data_cols)
+    for values in partitions:
+        where = ", ".join(f"`{column}` = {value!r}" for column, value in zip(by, values))
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({where}) SELECT {nothing} WHERE false")
+
+
+def replace_partitions(spark: SparkSession, table: str, path: str, content: DataFrame, partitions: list[tuple],
+                       by: Sequence[str] = SILVER_PARTITIONS) -> None:
+    """Give the listed partitions of a table their new content; one without rows there is cleared."""
+    if not partitions:
+        return
+    written = set(partitions_of(content, by))
+    if written:
+        overwrite_partitions(content, path, by)
+    recover_partitions(spark, table)
+    if emptied := sorted(set(partitions) - written):
+        empty_partitions(spark, table, emptied, content, by)
+        recover_partitions(spark, table)
 
 
 def quarantine_table(lake: Lake) -> str:
@@ -122,11 +136,6 @@ def quarantine_rejects(spark: SparkSession, lake: Lake, rejected: DataFrame) ->
     recover_partitions(spark, quarantine_table(lake))
 
 
-def months_of(rows: DataFrame) -> list[tuple[int, int]]:
-    """The distinct (year, month) pairs, in order."""
-    return sorted((r["year"], r["month"]) for r in rows.select(*PARTITIONS).distinct().collect())
-
-
 def stage_merge(spark: SparkSession, lake: Lake, new_rows: DataFrame, folder: str) -> StagedMerge:
     """Work out in the scratch folder ``folder`` what silver-shaped new rows change in the stored silver table."""
     write_snapshot(keep_greatest(new_rows, KEYS, MERGE_ORDER), f"{folder}/batch")
@@ -137,50 +146,87 @@ def stage_merge(spark: SparkSession, lake: Lake, new_rows: DataFrame, folder: st
                    .join(batch.select(*KEYS, order.alias("_new")), KEYS), f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
     stronger = F.col("_stored") > F.col("_new")
-    contested = current.filter(partition_filter(months_of(met.filter(~stronger))))
+    contested = current.filter(partition_filter(partitions_of(met.filter(~stronger))))
     write_snapshot(merge_changes(contested, batch.join(met.filter(stronger), KEYS, "left_anti")), f"{folder}/changes")
     changes = spark.read.parquet(f"{folder}/changes")
-    months = months_of(changes)
+    months = partitions_of(changes)
     winners = changes.filter("_winner").select(*current.columns)
     kept = current.filter(partition_filter(months)).join(winners.select(*KEYS), KEYS, "left_anti").select(*current.columns)
     write_snapshot(kept.unionByName(winners), f"{folder}/content")
     return StagedMerge(current, changes, months, spark.read.parquet(f"{folder}/content"))
 
 
-def replace_months(spark: SparkSession, table: str, path: str, content: DataFrame, months: list[tuple[int, int]]) -> None:
-    """Give the listed months of a table their new content; a month without rows there is cleared."""
-    if not months:
-        return
-    written = set(months_of(content))
-    if written:
-        overwrite_partitions(content, path, SILVER_PARTITIONS)
-    recover_partitions(spark, table)
-    emptied = sorted(set(months) - written)
-    if emptied:
-        empty_partitions(spark, table, emptied, content)
-        recover_partitions(spark, table)
-
-
 def apply_merge(spark: SparkSession, lake: Lake, merge: StagedMerge) -> MergeResult:
     """Rewrite the months of silver that a staged merge changes."""
     table = lake.table(lake.processed_db, "reviews")
-    replace_months(spark, table, lake.silver, merge.content, merge.months)
+    replace_partitions(spark, table, lake.silver, merge.content, merge.months)
     return MergeResult(read_table(spark, table), merge.months)
 
 
-def merge_reviews(spark: SparkSession, lake: Lake, lines: DataFrame, as_of: datetime | None) -> MergeResult:
+def list_changes(merge: StagedMerge) -> DataFrame:
+    """What a staged merge changes, one row per reviewer and variant with old and new values.
+
+    A stored review that only gets another title, image or parent isn't listed.
+    """
+    shown = ["parent_asin", "review_time", "rating", "helpful_vote"]
+    columns = [*KEYS, *shown, "timestamp", "text", "text_processed"]
+    new = merge.changes.filter("_winner").select(*columns)
+    old = keep_greatest(merge.changes.filter("NOT _winner").select(*columns), KEYS, MERGE_ORDER).withColumn("_known", F.lit(True))
+    both = new.alias("new").join(old.alias("old"), KEYS, "left")
+    same = F.lit(True)
+    for column in ("timestamp", "rating", "helpful_vote", "text"):
+        same = same & F.col(f"new.{column}").eqNullSafe(F.col(f"old.{column}"))
+    known = F.coalesce("_known", F.lit(False))
+    return both.filter(~known | ~same).select(
+        *KEYS, F.when(known, "update").otherwise("insert").alias("change_type"),
+        *[F.col(f"{side}.{column}").alias(f"{side}_{column}") for column in shown for side in ("old", "new")],
+        (~known | (F.col("new.text_processed") != F.col("old.text_processed"))).alias("text_changed"))
+
+
+def merge_reviews(spark: SparkSession, lake: Lake, lines: DataFrame, as_of: datetime | None, change_feed: str | None = None) -> MergeResult:
     """Upsert a batch of landed review lines into the stored silver table.
 
     The silver and quarantine tables must be registered (as the silver job
     does). Rejected lines join the quarantine once, however often their batch
     is merged: a line already there is known by its file name and number.
-    Lines without those are always added.
+    Lines without those are always added. ``change_feed`` names a folder in
+    which the merge's changes replace those of the merge before.
     """
     folder = lake.staging("merge")
     try:
         new_rows, rejected = batch_frames(lines, f"{folder}/lines", as_of)
-        result = apply_merge(spark, lake, stage_merge(spark, lake, new_rows, folder))
+        merge = stage_merge(spark, lake, new_rows, folder)
+        if change_feed:
+            write_snapshot(list_changes(merge), change_feed)
+        result = apply_merge(spark, lake, merge)
         quarantine_rejects(spark, lake, rejected)
         return result
     finally:
         delete_scratch(spark, folder)
+
+
+def release_quarantined(spark: SparkSession, lake: Lake, as_of: datetime | None) -> DataFrame:
+    """Judge the stored quarantine again as of a later date; returns silver.
+
+    Reviews that now break no rule join silver, the others get the name of the
+    last rule they break now. Silver takes its reviews in before they leave the
+    quarantine, so a run that was broken off can be repeated.
+    """
+    folder, table = lake.staging("release"), quarantine_table(lake)
+    stored = read_table(spark, table)
+    judged = stored.withColumn("_error", validation_error(as_of))
+    changed = judged.filter(~F.col("_error").eqNullSafe(F.col("validation_error")))
+    place = [*PARTITIONS, "validation_error"]
+    left = partitions_of(changed, place)
+    try:
+        if left:
+            released = changed.filter("_error IS NULL").drop("_error", "validation_error")
+            apply_merge(spark, lake, stage_merge(spark, lake, project_silver(lowercase_text(released), for_merging=True), folder))
+            entered = partitions_of(changed.filter("_error IS NOT NULL").drop("validation_error").withColumnRenamed("_error", "validation_error"), place)
+            partitions = sorted({*left, *entered})
+            content = judged.filter(partition_filter(partitions, place)).filter("_error IS NOT NULL")
+            write_snapshot(content.withColumn("validation_error", F.col("_error")).select(*stored.columns), f"{folder}/quarantine")
+            replace_partitions(spark, table, lake.quarantine, spark.read.parquet(f"{folder}/quarantine"), partitions, place)
+        return read_table(spark, lake.table(lake.processed_db, "reviews"))
+    finally:
+        delete_scratch(spark, folder)

@@ -23,7 +23,7 @@ from bookpulse.plans.curated import (
 )
 from bookpulse.plans.lake import Lake
 from bookpulse.plans.merge import (
-    apply_merge, batch_frames, empty_partitions, months_of, partition_filter, quarantine_rejects, replace_months, stage_merge,
+    apply_merge, batch_frames, empty_partitions, partition_filter, partitions_of, quarantine_rejects, replace_partitions, stage_merge,
 )
 from bookpulse.sources.catalog import read_table, recover_partitions
 from bookpulse.sources.sinks import delete_scratch, overwrite_partitions, write_partitioned, write_snapshot
@@ -72,7 +72,7 @@ def update_curated(spark: SparkSession, lake: Lake, content: DataFrame, months:
     the years in which reviews changed.
     """
     table = lake.table(lake.curated_db, BASE_TABLE)
-    replace_months(spark, table, lake.curated(BASE_TABLE), enrich_with_products(content, products), months)
+    replace_partitions(spark, table, lake.curated(BASE_TABLE), enrich_with_products(content, products), months)
     base = read_table(spark, table)
     if years:
         refresh_monthly(spark, lake, base, years)
@@ -99,7 +99,7 @@ def refresh_lake(spark: SparkSession, lake: Lake, review_lines: DataFrame, produ
         write_snapshot(merge.changes.select("parent_asin").union(listings).distinct(), f"{folder}/parents")
         parents = spark.read.parquet(f"{folder}/parents")
 
-        relisted = sorted(set(months_of(merge.current.join(listings, "parent_asin", "left_semi"))) - set(merge.months))
+        relisted = sorted(set(partitions_of(merge.current.join(listings, "parent_asin", "left_semi"))) - set(merge.months))
         content = merge.content.unionByName(merge.current.filter(partition_filter(relisted)))
         if not parents.isEmpty():
             update_curated(spark, lake, content, merge.months + relisted, products, parents, sorted({year for year, _ in merge.months}), folder)

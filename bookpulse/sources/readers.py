@@ -16,16 +16,6 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_reviews_jsonl(spark: SparkSession, path: str) -> DataFrame:
-    """JSON Lines reviews with the fixed ten-field schema; bad input becomes NULLs."""
-    return spark.read.schema(REVIEW_SCHEMA).option("mode", "PERMISSIVE").json(path)
-
-
-def read_products_jsonl(spark: SparkSession, path: str) -> DataFrame:
-    """JSON Lines listings with the fixed fourteen-field schema."""
-    return spark.read.schema(PRODUCT_SCHEMA).option("mode", "PERMISSIVE").json(path)
-
-
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A partitioned Parquet dataset with its partition columns recovered.
 
@@ -63,7 +53,7 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType, landing: str, keep:
     text = F.when(F.col("line").rlike(r"^[ \t\r]*\{"), F.concat(F.lit("{"), head, comma, rest))
     land_lines(lines.filter(~is_spaces_only("line")).select(
         F.coalesce(text, F.concat(F.lit("{"), head, F.lit("}"))).alias("line")), landing)
-    reader = lines.sparkSession.read.option("mode", "PERMISSIVE").option("lineSep", LINE_SEPARATOR)
+    reader = lines.sparkSession.read.options(mode="PERMISSIVE", lineSep=LINE_SEPARATOR, allowSingleQuotes=False)
     if not keep:
         return reader.schema(schema).json(landing)
     fields = T.StructType([T.StructField(POSITION, position), *schema.fields, T.StructField("_broken", T.StringType())])
@@ -90,3 +80,19 @@ def all_fields_null(schema: T.StructType):
         c = F.col(f.name).isNull()
         cond = c if cond is None else cond & c
     return cond
+
+
+def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all text files at any depth below a folder."""
+    reader = spark.read.option("lineSep", LINE_SEPARATOR).option("recursiveFileLookup", "true")
+    return reader.text(folder).withColumnRenamed("value", "line")
+
+
+def read_reviews_jsonl(spark: SparkSession, folder: str, landing: str) -> DataFrame:
+    """JSON Lines reviews from a folder of text files, landed in ``landing`` on the way; unreadable lines become NULLs."""
+    return parse_review_lines(read_line_files(spark, folder), landing)
+
+
+def read_products_jsonl(spark: SparkSession, folder: str, landing: str) -> DataFrame:
+    """JSON Lines listings from a folder of text files, likewise."""
+    return parse_product_lines(read_line_files(spark, folder), landing)
