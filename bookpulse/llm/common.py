@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 from weakref import WeakKeyDictionary
 
 import numpy as np
@@ -22,6 +23,22 @@ FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
+# What the last operator left in this Python worker for its next tasks.
+HELD: dict[str, Any] = {}
+
+
+def held(name: str, create: Callable[[], Any], suits: Callable[[Any], bool] = lambda _: True) -> Any:
+    """A value kept between the tasks of a Python worker, made anew if it doesn't suit.
+
+    Workers serve one operator after another. Only the value asked for last is
+    kept, so that their memory doesn't grow with the number of operators.
+    """
+    if name not in HELD or not suits(HELD[name]):
+        HELD.clear()
+        HELD[name] = create()
+    return HELD[name]
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookpulse.llm.common import slices
+from bookpulse.llm.common import held, slices
 
 UNKNOWN = "und"
 # Language families; a language that is not listed forms a family of its own.
@@ -152,6 +152,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("languages", lambda: None)  # frees what other operators left in this worker
         # The texts are sent once, within their rows; their trigrams take many times their size.
         texts = (batch.append_column("text", pc.struct_field(batch.column("row"), "text")) for batch in batches)
         for batch in slices(texts, limit=2 << 20):

@@ -14,7 +14,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bookpulse.llm.common import slices, staged, whole_text
+from bookpulse.llm.common import held, slices, staged, whole_text
 
 END_ID = 1
 # Words, and pieces of words, whose ids a task remembers, so that frequent ones are encoded once. Beyond
@@ -111,6 +110,7 @@ class WordIds:
 
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.content = content
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -157,12 +157,6 @@ class WordIds:
                 self.words[word] = np.array(ids, "<u4").tobytes()
 
 
-@lru_cache(maxsize=1)
-def word_ids(content: str) -> WordIds:
-    """Kept for the next tasks of this Python worker."""
-    return WordIds(content)
-
-
 def cut_documents(docs: DataFrame, tokenizer_file: str, size: int) -> DataFrame:
     """Each document's ids and the end id, cut into pieces of at most ``size`` ids.
 
@@ -175,7 +169,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, size: int) -> DataFrame:
     end = np.uint32(END_ID).tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(content)
+        words = held("words", lambda: WordIds(content), lambda found: found.content == content)
         part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in slices(batches):
             texts = [text.split() for text in batch.column("text").to_pylist()]

@@ -3,7 +3,7 @@
 Each rule compares one measure of a document with a cutoff of its stratum.
 Documents labelled good are the holdout: a cutoff is allowed only if the exact
 binomial (Clopper-Pearson) upper bound of its false-rejection rate stays
-below the accepted risk. The error level is divided among all strata and
+below its part of the stratum's accepted risk. The error level is divided among all strata and
 rules (Bonferroni); within one of them the cutoffs are tested in order from
 the most lenient on, which needs no further correction. Of the allowed cutoffs
 the one that best separates bad from good documents is used.
@@ -108,8 +108,9 @@ def most_rejections(n: Column, risk: float, error: Column) -> Column:
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.01, error: float = 0.05) -> DataFrame:
     """Per stratum and measure the ``cutoff`` above which a document is rejected.
 
-    With probability 1 - ``error`` every cutoff rejects at most a share
-    ``risk`` of the good documents of its stratum. Where too few labels exist
+    With probability 1 - ``error`` the cutoffs of every stratum together reject
+    at most a share ``risk`` of its good documents; each measure may reject an
+    equal part of that. Where too few labels exist
     for that, or no cutoff separates bad from good, there is none. Rows of
     ``labels`` without an id or a quality count for nothing; a document
     labelled twice has its lower quality.
@@ -127,7 +128,7 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.01, e
                                F.coalesce(F.sum("good").over(above), F.lit(0)).alias("good_above"),
                                F.coalesce(F.sum("bad").over(above), F.lit(0)).alias("bad_above"))
     limits = (levels.groupBy("stratum", "measure").agg(F.sum("good").alias("n")).join(F.broadcast(tests))
-              .select("stratum", "measure", most_rejections(F.col("n"), risk, error / F.col("tests")).alias("most")))
+              .select("stratum", "measure", most_rejections(F.col("n"), risk / len(MEASURES), error / F.col("tests")).alias("most")))
     # A wrongly rejected good document weighs as much as ten bad ones that stay.
     gain = F.col("bad_above") - 10 * F.col("good_above")
     return (candidates.join(limits, ["stratum", "measure"]).where((F.col("good_above") <= F.col("most")) & (gain > 0))

@@ -12,7 +12,6 @@ windows: their texts are brought together by anchor and compared by the caller.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookpulse.llm.common import slices, staged, whole_text
+from bookpulse.llm.common import held, slices, staged, whole_text
 
 U = np.uint64
 BASE, MIX = U(0x9E3779B97F4A7C15), U(0xBF58476D1CE4E5B9)
@@ -66,15 +65,14 @@ class Texts:
             self.tokens, self.start, self.stop = BYTES[flat], first, first + size - 1
 
 
-@lru_cache(maxsize=4)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = U(pow(int(BASE), -1, 1 << 64))
-    return tuple(np.cumprod(np.append(U(1), np.full(n - 1, x)), dtype=U) for x in (BASE, inverse))
-
-
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """At least ``n`` powers of the hash base and of its inverse, modulo 2 to the 64."""
-    return _powers(1 << max(20, (n - 1).bit_length()))
+
+    def table() -> tuple[np.ndarray, np.ndarray]:
+        size, inverse = 1 << max(20, (n - 1).bit_length()), U(pow(int(BASE), -1, 1 << 64))
+        return tuple(np.cumprod(np.append(U(1), np.full(size - 1, x)), dtype=U) for x in (BASE, inverse))
+
+    return held("powers", table, lambda found: len(found[0]) >= n)
 
 
 def prefix_sums(tokens: np.ndarray) -> np.ndarray:
