@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.jobs.common import Run
-from bookpulse.operators import reports, summaries
+from bookpulse.functions.strings import trim_spaces
+from bookpulse.operators import journeys, reports, summaries
+from bookpulse.operators.products import keyed_listings
 from bookpulse.sources.export import prepare_export
 from bookpulse.sources.schemas import BASE_COLUMNS
 
@@ -104,3 +106,21 @@ def rating_trend_by_parent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-over-month change of each parent's mean rating, to flag products
     whose reception is turning."""
     return summaries.rating_trend(Run(spark, source_dir, "rating-trend").lazy_base)
+
+
+def products_reviewed_next(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product the ten that its reviewers most often turn to next."""
+    run = Run(spark, source_dir, "reviewed-next")
+    return journeys.reviewed_next(run.silver_frames.silver, run.products)
+
+
+def recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products that each reviewer has not reviewed yet but is likely to."""
+    return journeys.recommend_unseen(Run(spark, source_dir, "recommendations").silver_frames.silver)
+
+
+def category_tree_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products, reviews and mean rating for every node of the category tree, to drill down in dashboards."""
+    run = Run(spark, source_dir, "category-tree")
+    listings = keyed_listings(run.source("products_raw")).withColumn("parent_asin", trim_spaces("parent_asin"))
+    return reports.category_tree(listings, run.silver_frames.silver)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.jobs.common import Run
 from bookpulse.operators import sampling
+from bookpulse.operators.sentiment import fit_sentiment_model, star_label
 from bookpulse.operators.text import with_terms
 from bookpulse.plans.enrichment import enrich_sample, scored_terms, write_enriched, write_monthly_sentiment
 from bookpulse.sources.schemas import BASE_COLUMNS
@@ -29,16 +31,12 @@ def assess_sample_size(spark: SparkSession, source_dir: str) -> DataFrame:
     return sampling.assess_sample_size(Run(spark, source_dir, "sample-size").sample)
 
 
-def build_enriched_sample_into(run: Run) -> DataFrame:
-    """Build, write and register the enriched sample in the run's lake."""
-    return _enriched(run)
-
-
-def _enriched(run: Run) -> DataFrame:
+def write_enriched_sample(run: Run, sentiment: DataFrame | PipelineModel | None = None) -> DataFrame:
+    """The enriched sample, written and registered; sentiment by the supplied term weights unless a model is given."""
     sample = run.stored_sample
     sampling.check_sample(sample)
     enriched, _ = enrich_sample(run.spark, sample, run.source("lemma_forms"), run.source("stop_words"),
-                                run.source("sentiment_terms"))
+                                sentiment or run.source("sentiment_terms"))
     return write_enriched(run.spark, enriched, run.lake)
 
 
@@ -52,13 +50,21 @@ def _sentiment_rows(run: Run) -> DataFrame:
 def build_enriched_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sampled reviews with sentiment, dominant topic and keywords, written by
     year and month and registered; returns the stored table."""
-    return _enriched(Run(spark, source_dir, "enriched"))
+    return write_enriched_sample(Run(spark, source_dir, "enriched"))
+
+
+def enrich_with_trained_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The enriched sample with sentiment by a classifier, trained on the star
+    ratings of all reviews outside the sample and seeing only their text."""
+    run = Run(spark, source_dir, "trained-sentiment")
+    labelled = sampling.outside_sample(run.stored_base).select("text_processed", star_label().alias("label"))
+    return write_enriched_sample(run, fit_sentiment_model(labelled.checkpoint()))
 
 
 def monthly_sentiment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched reviews per month and sentiment label, from the stored table."""
     run = Run(spark, source_dir, "monthly-sentiment")
-    return write_monthly_sentiment(spark, _enriched(run), run.lake)
+    return write_monthly_sentiment(spark, write_enriched_sample(run), run.lake)
 
 
 def sentiment_by_parent(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,7 +85,7 @@ def sentiment_rating_crosstab(spark: SparkSession, source_dir: str) -> DataFrame
 
 def topic_share_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched reviews per month and dominant topic, with the topic's keywords."""
-    enriched = _enriched(Run(spark, source_dir, "topic-share"))
+    enriched = write_enriched_sample(Run(spark, source_dir, "topic-share"))
     return enriched.groupBy("year", "month", "dominant_topic", "topic_keywords").agg(
         F.count(F.lit(1)).alias("review_count")
     )

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from bookpulse.jobs.common import Run
-from bookpulse.jobs.enrichment import build_enriched_sample_into
+from bookpulse.jobs.enrichment import write_enriched_sample
 from bookpulse.plans.curated import (
     BASE_TABLE, MONTHLY_STATS_TABLE, PARENT_SUMMARY_TABLE, PRODUCT_MONTHLY_TABLE, PRODUCT_SUMMARY_TABLE,
 )
@@ -24,7 +24,7 @@ def export_curated_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     table; a failing table does not stop the others."""
     run = Run(spark, source_dir, "export")
     run.curated.base  # writes and registers the base and the four summaries
-    build_enriched_sample_into(run)
+    write_enriched_sample(run)
     db = run.lake.curated_db
     sources = {
         "build_reviews_base": BASE_TABLE,

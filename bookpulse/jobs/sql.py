@@ -448,3 +448,39 @@ with_cohort AS (SELECT *, min(idx) OVER (PARTITION BY user_id) AS cohort FROM us
 SELECT CAST(floor(cohort / 12) AS INTEGER) AS cohort_year, CAST(cohort % 12 + 1 AS INTEGER) AS cohort_month,
        year, month, CAST(idx - cohort AS INTEGER) AS months_since_first, count(*) AS active_reviewers
 FROM with_cohort GROUP BY cohort, year, month, idx"""
+
+# First review of each reviewer and parent, and the parent after it.
+PRODUCTS_REVIEWED_NEXT_SQL = f"""WITH {BASE_CTE},
+firsts AS (SELECT user_id, parent_asin, min(review_time) AS first_time FROM base WHERE parent_asin IS NOT NULL GROUP BY ALL),
+steps AS (SELECT parent_asin, lead(parent_asin) OVER (PARTITION BY user_id ORDER BY first_time, parent_asin) AS next_parent_asin FROM firsts),
+counts AS (
+    SELECT parent_asin, next_parent_asin, count(*) AS reviewer_count, sum(count(*)) OVER (PARTITION BY parent_asin) AS went_on
+    FROM steps WHERE next_parent_asin IS NOT NULL GROUP BY parent_asin, next_parent_asin
+),
+best_steps AS (SELECT *, row_number() OVER (PARTITION BY parent_asin ORDER BY reviewer_count DESC, next_parent_asin) AS rank FROM counts)
+SELECT b.parent_asin, rank, next_parent_asin, parent_title AS next_parent_title, reviewer_count, reviewer_count / went_on AS next_share
+FROM best_steps b JOIN (SELECT parent_asin, min(parent_title) AS parent_title FROM base GROUP BY ALL) t ON t.parent_asin = next_parent_asin
+WHERE rank <= 10"""
+
+COMPLAINT_TERMS_BY_CATEGORY_SQL = f"""WITH {TERMS_CTE},
+docs AS (SELECT main_category, rating <= 2 AS unhappy, rating >= 4 AS happy, list_distinct(terms) AS terms
+         FROM termed JOIN sample USING (user_id, asin) WHERE len(terms) > 0),
+totals AS (SELECT main_category, count(*) FILTER (unhappy) AS all_unhappy, count(*) FILTER (happy) AS all_happy FROM docs GROUP BY ALL),
+found AS (SELECT main_category, unhappy, happy, unnest(terms) AS term FROM docs)
+SELECT main_category, term, count(*) FILTER (unhappy) AS negative_reviews, count(*) FILTER (happy) AS positive_reviews,
+       count(*) FILTER (unhappy) / nullif(any_value(all_unhappy), 0) AS negative_share,
+       count(*) FILTER (happy) / nullif(any_value(all_happy), 0) AS positive_share
+FROM found JOIN totals USING (main_category) GROUP BY main_category, term HAVING count(*) >= 5"""
+
+CATEGORY_TREE_SUMMARY_SQL = f"""WITH {SILVER_CTE},
+paths AS (
+    SELECT trim(parent_asin, ' ') AS parent_asin, list_filter(categories, lambda x: x IS NOT NULL) AS path
+    FROM products_raw WHERE trim(parent_asin, ' ') <> ''
+),
+nodes AS (
+    SELECT DISTINCT parent_asin, level, array_to_string(path[1:level], ' > ') AS node_path
+    FROM (SELECT *, unnest(range(1, len(path) + 1)) AS level FROM paths)
+),
+reviews AS (SELECT parent_asin, count(*) AS n, sum(CAST(rating AS DOUBLE)) AS stars FROM silver GROUP BY ALL)
+SELECT level, node_path, count(*) AS num_products, coalesce(sum(n), 0) AS total_reviews, sum(stars) / sum(n) AS avg_rating
+FROM nodes LEFT JOIN reviews USING (parent_asin) GROUP BY level, node_path"""

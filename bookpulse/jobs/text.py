@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.jobs.common import Run
-from bookpulse.operators import sentiment, text, topics
+from bookpulse.operators import reports, sentiment, text, topics
 from bookpulse.plans.enrichment import fit_review_topics as fit_topic_model
 from bookpulse.plans.enrichment import mixtures_of, scored_terms
 
@@ -124,3 +124,8 @@ def review_topic_mixtures(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixtures_of(fitted).select(
         *KEYS, "topic_distribution", "dominant_topic"
     )
+
+
+def complaint_terms_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each term occurs in unhappy and in happy reviews of a department."""
+    return reports.complaint_terms(_docs(Run(spark, source_dir, "complaint-terms")))

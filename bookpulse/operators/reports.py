@@ -138,3 +138,36 @@ def products_without_reviews(products: DataFrame, silver: DataFrame) -> DataFram
     return products.join(reviewed, "parent_asin", "left_anti").select(
         "parent_asin", "parent_title", "main_category"
     )
+
+
+def complaint_terms(docs: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """Per department and term: unhappy (1 and 2 stars) and happy (4 and 5) reviews with the term.
+
+    Shares refer to all the department's reviews of that side, NULL if it has
+    none. A review counts once per term; rare terms are left out.
+    """
+    unhappy, happy = F.col("rating").isin(1.0, 2.0), F.col("rating").isin(4.0, 5.0)
+    sides = [F.count_if(unhappy).alias("negative_reviews"), F.count_if(happy).alias("positive_reviews")]
+    totals = docs.groupBy("main_category").agg(F.count_if(unhappy).alias("_unhappy"), F.count_if(happy).alias("_happy"))
+    terms = docs.select("main_category", "rating", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = terms.groupBy("main_category", "term").agg(F.count(F.lit(1)).alias("_reviews"), *sides).filter(F.col("_reviews") >= min_reviews)
+    return counts.join(totals, "main_category").select(
+        "main_category", "term", "negative_reviews", "positive_reviews",
+        F.try_divide("negative_reviews", "_unhappy").alias("negative_share"), F.try_divide("positive_reviews", "_happy").alias("positive_share"))
+
+
+def category_tree(listings: DataFrame, silver: DataFrame) -> DataFrame:
+    """Products, reviews and mean rating at or below every node of the category tree.
+
+    A node is the beginning of a listing's category path. Reviews are added up
+    per product before they meet the tree.
+    """
+    path = F.filter("categories", lambda x: x.isNotNull())
+    listed = listings.select("parent_asin", path.alias("_path")).filter(F.size("_path") > 0).distinct()
+    parts = F.transform(F.sequence(F.lit(1), F.size("_path")), lambda n: F.struct(
+        n.alias("level"), F.array_join(F.slice("_path", F.lit(1), n), " > ").alias("node_path")))
+    nodes = listed.select("parent_asin", F.inline(parts)).distinct()
+    reviews = silver.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("_reviews"), F.sum(F.col("rating").cast("double")).alias("_stars"))
+    return nodes.join(reviews, "parent_asin", "left").groupBy("level", "node_path").agg(
+        F.count(F.lit(1)).alias("num_products"), F.coalesce(F.sum("_reviews"), F.lit(0)).alias("total_reviews"),
+        (F.sum("_stars") / F.sum("_reviews")).alias("avg_rating"))

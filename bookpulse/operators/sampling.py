@@ -60,6 +60,14 @@ def purposeful_sample(base: DataFrame, years: Sequence[int] = SAMPLE_YEARS,
     return keep_eligible_parents(kept, parents).select(*base.columns)
 
 
+def outside_sample(base: DataFrame, years: Sequence[int] = SAMPLE_YEARS, ratings: Sequence[float] = SAMPLE_RATINGS,
+                   min_reviews: int = MIN_REVIEWS) -> DataFrame:
+    """Base rows with a listed rating that ``purposeful_sample`` leaves out: other years, or a parent that isn't eligible."""
+    eligible = eligible_parents(base, years, ratings, min_reviews).select("parent_asin", F.lit(True).alias("_eligible"))
+    rated = base.filter(F.col("rating").isin([float(r) for r in ratings])).join(eligible, "parent_asin", "left")
+    return rated.filter(~F.col("year").isin(list(years)) | F.col("_eligible").isNull()).select(*base.columns)
+
+
 def check_sample(sample: DataFrame, minimum: int = MINIMUM_ROWS) -> int:
     """Count the sample; stop on an empty one and warn on a small one."""
     n = sample.count()

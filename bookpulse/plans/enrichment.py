@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.operators.sentiment import NEUTRAL, label_sentiment, monthly_sentiment, score_with_weights
+from bookpulse.operators.sentiment import NEUTRAL, classify_sentiment, label_sentiment, monthly_sentiment
 from bookpulse.operators.text import build_vocabulary, terms_of, with_terms
 from bookpulse.operators.topics import (
     MAX_ITERATIONS, NO_KEYWORDS, NO_TOPIC, NUM_TOPICS, SEED, attach_topic_keywords, fit_topics,
@@ -36,9 +37,9 @@ class TopicModel:
     k: int = NUM_TOPICS
 
 
-def scored_terms(sample: DataFrame, lemmas: DataFrame, words: DataFrame, weights: DataFrame) -> DataFrame:
-    """Every sample row with its terms and sentiment label and score."""
-    return label_sentiment(score_with_weights(terms_of(sample, lemmas, words), weights))
+def scored_terms(sample: DataFrame, lemmas: DataFrame, words: DataFrame, sentiment: DataFrame | PipelineModel) -> DataFrame:
+    """Every sample row with its terms and sentiment label and score, by supplied term weights or a fitted model."""
+    return label_sentiment(classify_sentiment(terms_of(sample, lemmas, words), sentiment))
 
 
 def fit_review_topics(spark: SparkSession, docs: DataFrame, k: int = NUM_TOPICS,
@@ -78,10 +79,10 @@ def project_enriched(df: DataFrame) -> DataFrame:
 
 
 def enrich_sample(spark: SparkSession, sample: DataFrame, lemmas: DataFrame, words: DataFrame,
-                  weights: DataFrame, k: int = NUM_TOPICS, max_iter: int = MAX_ITERATIONS,
+                  sentiment: DataFrame | PipelineModel, k: int = NUM_TOPICS, max_iter: int = MAX_ITERATIONS,
                   seed: int = SEED) -> tuple[DataFrame, TopicModel]:
     """The enriched rows (sample rows with at least one term) and the topic model."""
-    docs = with_terms(scored_terms(sample, lemmas, words, weights))
+    docs = with_terms(scored_terms(sample, lemmas, words, sentiment))
     topics = fit_review_topics(spark, docs, k, max_iter, seed)
     if topics.model is None:
         # No vocabulary, so no mixture: the topic defaults apply.
