@@ -215,7 +215,7 @@ def test_quality_measures_and_bound(spark, docs, odd, empty):
 
 def test_quality_cutoffs_keep_good_documents(spark):
     """Made-up texts: every tenth is full of symbols and labelled bad."""
-    rows = [(i, " ".join(w + "#" * 3 * (i % 10 == 0) for w in sentence(i, 60)), "en", int(i % 10 != 0)) for i in range(1500)]
+    rows = [(i, " ".join(w + "#" * 3 * (i % 10 == 0) for w in sentence(i, 60)), "en", int(i % 10 != 0)) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
     kept = {r["doc_id"]: r["kept"] for r in judge_quality(docs.drop("quality"), docs).collect()}
     assert all(kept[i] == bool(good) for i, _, _, good in rows)
