@@ -3,17 +3,13 @@
 Distinct counts use DataSketches HLL sketches, which keep small sets in an
 almost exact list form and switch to registers only as they grow; quantiles
 use Spark's percentile sketch. Both keep a bounded buffer per group and merge
-partial buffers before the shuffle. Frequent terms use mergeable Misra-Gries summaries: each
-task keeps at most ``capacity`` counters, and the summaries are added up per
-term by an ordinary aggregation.
+partial buffers before the shuffle, and so does the sketch of frequent terms.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +22,9 @@ MONTHLY_USERS_LG_K = 18
 VOTE_QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 
-# Heavy hitters: counts are within ERROR_FRACTION of all occurrences.
+# Heavy hitters, and the terms that their sketch keeps count of.
 TOP_TERMS = 100
-ERROR_FRACTION = 0.0005
+TRACKED_TERMS = 20_000
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, out: str, lg_k: int) -> DataFrame:
@@ -48,31 +44,12 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], col: str,
     return out.select(*keys, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
 
 
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["term"].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        yield pd.DataFrame({"term": counters.index.astype(str), "count": counters.values.astype("int64")})
+def approx_top_terms(docs: DataFrame, k: int = TOP_TERMS, tracked: int = TRACKED_TERMS, col: str = "terms") -> DataFrame:
+    """Approximately the ``k`` most frequent terms with their counts, from a frequent-items sketch.
 
-    return summarize
-
-
-def approx_top_terms(docs: DataFrame, k: int = TOP_TERMS, error_fraction: float = ERROR_FRACTION,
-                     col: str = "terms") -> DataFrame:
-    """Approximately the ``k`` most frequent terms with under-estimated counts.
-
-    Every count is at most ``error_fraction`` of all occurrences below the
-    true count, so any term whose count exceeds the k-th largest by twice that
-    margin is listed.
+    Counts are within four ``tracked``-ths of all occurrences. Documents
+    without terms give no row.
     """
-    capacity = math.ceil(1.0 / error_fraction)
     terms = docs.select(F.explode(col).alias("term"))
-    summaries = terms.mapInPandas(_misra_gries(capacity), "term string, count long")
-    merged = summaries.groupBy("term").agg(F.sum("count").alias("approx_count"))
-    return merged.orderBy(F.col("approx_count").desc(), F.col("term").asc()).limit(k)
+    top = terms.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})").alias("_top"))
+    return top.select(F.inline("_top")).select(F.col("item").alias("term"), F.col("count").alias("approx_count"))

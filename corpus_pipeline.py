@@ -28,7 +28,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text; null and empty texts count as one text, repeated rows as copies."""
     return drop_exact_duplicates(docs)
 
 
@@ -39,15 +39,18 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without strings of 100 bytes that occur earlier; those of which only space is left go."""
+    """The documents without strings of 100 bytes that occur earlier; those of which only space is left go.
+
+    A null text counts as empty and stays as an empty one.
+    """
     left = remove_repeated_bytes(docs, characters=True).withColumn("text", F.col("left").cast("string"))
     left = left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
-    return left.select(*(new[c].alias(c) if c in new else f"row.`{c}`" for c in docs.columns))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*(new[c].cast(docs.schema[c].dataType).alias(c) if c in new else f"row.`{c}`" for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document's pieces and their places in training sequences."""
+    """Every document's pieces and their places in training sequences; a null or empty text is its end token alone."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
