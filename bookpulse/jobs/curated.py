@@ -50,12 +50,14 @@ def review_stats_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Core measures per department and month."""
-    return summaries.category_monthly(Run(spark, source_dir, "category-monthly").lazy_base)
+    run = Run(spark, source_dir, "category-monthly")
+    return summaries.category_monthly(run.silver_frames.silver, run.products)
 
 
 def verified_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of verified purchases per department and month, a trust signal for dashboards."""
-    return summaries.verified_share(Run(spark, source_dir, "verified-share").lazy_base)
+    run = Run(spark, source_dir, "verified-share")
+    return summaries.verified_share(run.silver_frames.silver, run.products)
 
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,19 +95,19 @@ def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_parents_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten most-reviewed parent products of each department."""
     run = Run(spark, source_dir, "top-parents")
-    return reports.top_parents_per_category(summaries.parent_summary(run.lazy_base), TOP_PARENTS)
+    return reports.top_parents_per_category(summaries.parent_summary(run.silver_frames.silver, run.products), TOP_PARENTS)
 
 
 def prepare_export_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The variant summary shaped for a row store."""
     run = Run(spark, source_dir, "export-rows")
-    return prepare_export(summaries.product_summary(run.lazy_base))
+    return prepare_export(summaries.product_summary(run.silver_frames.silver, run.products))
 
 
 def rating_trend_by_parent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-over-month change of each parent's mean rating, to flag products
     whose reception is turning."""
-    return summaries.rating_trend(Run(spark, source_dir, "rating-trend").lazy_base)
+    return summaries.rating_trend(Run(spark, source_dir, "rating-trend").silver_frames.silver)
 
 
 def products_reviewed_next(spark: SparkSession, source_dir: str) -> DataFrame:

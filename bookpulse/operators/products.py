@@ -92,8 +92,11 @@ def enrich_with_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
     side when its measured size is under the threshold and otherwise runs a
     sort-merge join whose skewed partitions are split.
     """
-    joined = reviews.join(products.select(*PRODUCT_COLUMNS), "parent_asin", "left")
-    filled = joined.withColumns(
-        {name: F.coalesce(F.col(name), F.lit(value)) for name, value in PRODUCT_DEFAULTS.items()}
-    )
-    return filled.select(*BASE_COLUMNS)
+    return attach_products(reviews, products).select(*BASE_COLUMNS)
+
+
+def attach_products(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Adds the title, department and leaf category of each row's ``parent_asin``,
+    with defaults for unmatched and NULL keys."""
+    joined = rows.join(products.select(*PRODUCT_COLUMNS), "parent_asin", "left")
+    return joined.withColumns({name: F.coalesce(F.col(name), F.lit(value)) for name, value in PRODUCT_DEFAULTS.items()})

@@ -46,8 +46,8 @@ def fit_review_topics(spark: SparkSession, docs: DataFrame, k: int = NUM_TOPICS,
                       max_iter: int = MAX_ITERATIONS, seed: int = SEED) -> TopicModel:
     """Vocabulary, count vectors and the fitted LDA model for documents with terms.
 
-    The documents are checkpointed first so the iterative fit re-reads a
-    short lineage instead of recomputing the text chain each iteration.
+    The documents are checkpointed first so that the text chain runs once. The
+    iterative fit reads a checkpoint of the count vectors alone.
     """
     docs = docs.checkpoint(eager=True)
     vocab_rows = build_vocabulary(docs).collect()
@@ -55,7 +55,7 @@ def fit_review_topics(spark: SparkSession, docs: DataFrame, k: int = NUM_TOPICS,
     if not vocab_rows:
         return TopicModel(vocabulary, docs, None, k)
     vectors = term_vectors(docs, vocabulary)
-    model = fit_topics(vectors, k=k, max_iter=max_iter, seed=seed)
+    model = fit_topics(vectors.select("features").checkpoint(eager=True), k=k, max_iter=max_iter, seed=seed)
     return TopicModel(vocabulary, vectors, model, k)
 
 

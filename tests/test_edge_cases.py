@@ -192,21 +192,27 @@ def test_terms_pipeline_examples(spark):
     assert sorted(r.user_id for r in text.with_terms(text.terms_of(docs, lemmas, words)).collect()) == ["U1", "U3"]
 
 
-def test_dictionaries_of_any_size(spark):
+@pytest.mark.parametrize("most", [200_000, 1])
+def test_dictionaries_of_any_size(spark, monkeypatch, most):
+    from bookpulse.functions import lookup
     from bookpulse.functions.lookup import drop_tokens, replace_tokens, sum_token_weights
 
+    monkeypatch.setattr(lookup, "MOST_ENTRIES", most)  # a larger dictionary is joined
+    in_order = lambda rows: sorted(rows, key=lambda r: r.place)
+
     # A NULL key, repeated keys, repeated rows and a row without keys.
     docs = spark.createDataFrame([("U1", ["a", "b", "a", "c", None]), ("U2", []), (None, ["c"]), (None, ["c"]), ("U3", None)],
-                                 "user_id string, tokens array<string>")
+                                 "user_id string, tokens array<string>").coalesce(1).withColumn("place", F.monotonically_increasing_id())
+    docs = docs.checkpoint()
     for size in (0, 30_000):
         more = [(f"word{i}", "z") for i in range(size)]
         table = spark.createDataFrame([("a", "x"), ("c", "y"), ("a", "zz"), (None, "q"), *more], "form string, lemma string")
-        rows = replace_tokens(docs, "tokens", table, "form", "lemma").collect()
+        rows = in_order(replace_tokens(docs, "tokens", table, "form", "lemma").collect())
         assert [r.tokens for r in rows] == [["x", "b", "x", "y", None], [], ["y"], ["y"], None]
-        rows = drop_tokens(docs, "tokens", "terms", table, "form").collect()
+        rows = in_order(drop_tokens(docs, "tokens", "terms", table, "form").collect())
         assert [r.terms for r in rows] == [["b", None], [], [], [], None]
         weights = table.select("form", F.when(F.col("form") == "a", 1.5).otherwise(-0.5).alias("weight"))
-        rows = sum_token_weights(docs, "tokens", "total", weights, "form", "weight").collect()
+        rows = in_order(sum_token_weights(docs, "tokens", "total", weights, "form", "weight").collect())
         assert [r.total for r in rows] == [2.5, 0.0, -0.5, -0.5, None]
 
 
