@@ -8,6 +8,9 @@ texts themselves fetched from those places and compared in full.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,31 +78,40 @@ def exact_duplicates(docs: DataFrame, state: str | None = None, digest_bits: int
     then the smallest id. Rows are told apart by their place, so null and
     repeated ids are allowed; the documents must be read from Parquet files.
     ``digest_bits`` shortens the digest under which texts are remembered.
+
+    With the ``state`` of earlier calls, groups include the documents of those
+    calls, whose files must still exist; only the new ones are returned.
     """
-    spark = docs.sparkSession
+    spark, reused, call = docs.sparkSession, state is not None, uuid.uuid4().hex
     state = state or new_folder(spark, "exact")
     texts = located(docs.select("doc_id", whole_text())).withColumn("normal", without_space(F.col("text")))
     prints = texts.select("doc_id", *PLACE, F.length("text").alias("n_chars"), F.sha2("normal", 256).alias("text_sha256"))
     prints = prints.withColumn("digest", F.unhex(F.substring("text_sha256", 1, digest_bits // 4)))
     feed = f"{state}/feed"
-    prints.write.mode("append").parquet(feed)
+    prints.withColumn("call", F.lit(call)).write.mode("append").parquet(feed)
     prints = spark.read.parquet(feed)
     groups = remember(spark, feed, state)
     known = prints.join(groups, "digest")
+    new = F.col("call") == call
 
     # Texts whose digest occurs again are compared with the text the state points to.
     again = known.where("seen > 1")
+    if reused:
+        again = staged(again.join(again.where(new).select("digest").distinct(), "digest", "left_semi"), "again")
+        files = [unquote(row["file"]) for row in again.select("file").distinct().collect()]
+        if files:
+            texts = located(spark.read.parquet(*files).select(whole_text())).withColumn("normal", without_space(F.col("text")))
     members = staged(texts.select(*PLACE, "normal").join(again, PLACE), "members")
     firsts = members.where(F.col("first.file").eqNullSafe(F.col("file")) & (F.col("first.row") == F.col("row")))
     firsts = firsts.select(F.col("file").alias("first_file"), F.col("row").alias("first_row"), F.col("normal").alias("first_text"))
     compared = members.join(firsts, (F.col("first.file") == F.col("first_file")) & (F.col("first.row") == F.col("first_row")))
     # Other texts with the same digest form groups of their own.
     compared = compared.withColumn("other", F.when(F.col("normal") != F.col("first_text"), F.col("normal")))
-    compared = staged(compared.select("doc_id", *PLACE, "n_chars", "text_sha256", "digest", "other"), "compared")
+    compared = staged(compared.select("doc_id", *PLACE, "n_chars", "text_sha256", "digest", "call", "other"), "compared")
     equal = compared.groupBy("digest", "other").agg(F.count("*").alias("seen"), F.min(preference()).alias("first"))
-    confirmed = compared.alias("a").join(equal.alias("b"), (F.col("a.digest") == F.col("b.digest")) & F.col("a.other").eqNullSafe(F.col("b.other")))
+    confirmed = compared.where(new).alias("a").join(equal.alias("b"), (F.col("a.digest") == F.col("b.digest")) & F.col("a.other").eqNullSafe(F.col("b.other")))
     columns = ["doc_id", *PLACE, "text_sha256", "seen", "first"]
-    return known.where("seen = 1").select(columns).unionByName(confirmed.select("a.doc_id", *(f"a.{c}" for c in PLACE), "a.text_sha256", "b.seen", "b.first")).select(
+    return known.where(new & (F.col("seen") == 1)).select(columns).unionByName(confirmed.select("a.doc_id", *(f"a.{c}" for c in PLACE), "a.text_sha256", "b.seen", "b.first")).select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), F.col("seen").alias("group_size"),
         ((F.col("first.file") == F.col("file")) & (F.col("first.row") == F.col("row"))).alias("kept"), "text_sha256", *PLACE)
 
@@ -108,5 +120,6 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without those that repeat another's text; all columns stay."""
     dropped = exact_duplicates(docs).where("NOT kept").select(*(F.col(c).alias(f"_{c}") for c in PLACE))
     place = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    named = docs.withColumn("_place", place)
-    return named.join(dropped.select(F.struct("_file", "_row").alias("_place")), "_place", "left_anti").select(docs.columns)
+    name = max(docs.columns, key=len) + "_place"  # longer than any column's name
+    named = docs.withColumn(name, place)
+    return named.join(dropped.select(F.struct("_file", "_row").alias(name)), name, "left_anti").select(docs.columns)

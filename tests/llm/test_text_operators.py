@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bookpulse.llm.bpe import encode_documents
-from bookpulse.llm.common import staged
+from bookpulse.llm.common import new_folder, staged
 from bookpulse.llm.exact import drop_exact_duplicates, exact_duplicates
 from bookpulse.llm.language import UNKNOWN, chosen_texts, fit_languages, identify_language
 from bookpulse.llm.markov import score_documents
@@ -122,6 +122,23 @@ def test_exact_duplicates(docs, odd, empty):
     assert exact_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("bits", [256, 4])
+def test_exact_duplicates_of_earlier_calls(spark, bits):
+    # Made-up texts; 3 repeats 1, 4 repeats 2 with more characters, 5 and 6 are equal and new.
+    calls = [[(1, "same text"), (2, "a b"), (7, "once")], [(3, "sametext"), (4, "a  b"), (5, "new"), (6, "new")], [(8, None)]]
+    state, found = new_folder(spark, "test-state"), []
+    for rows in calls:
+        docs = staged(spark.createDataFrame(rows, "doc_id long, text string"), "test-call")
+        found.append({r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in exact_duplicates(docs, state, bits).collect()})
+    assert found == [{1: (1, 1, True), 2: (2, 1, True), 7: (7, 1, True)},
+                     {3: (1, 2, False), 4: (4, 2, True), 5: (5, 2, True), 6: (5, 2, False)}, {8: (8, 1, True)}]
+
+
+def test_dropping_duplicates_keeps_columns_of_any_name(spark):
+    docs = staged(spark.createDataFrame([(1, "a", 7), (2, "a ", 8)], "doc_id long, text string, _place int"), "test-place")
+    assert [tuple(r) for r in drop_exact_duplicates(docs).collect()] == [(2, "a ", 8)]
+
+
 def test_repeated_passages_and_strings(docs, odd, empty):
     found = {r["doc_id"]: r for r in remove_repeated_passages(docs).collect()}
     seen: set = set()
