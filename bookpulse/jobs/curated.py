@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bookpulse.jobs.common import Run
 from bookpulse.functions.strings import trim_spaces
-from bookpulse.operators import journeys, reports, summaries
+from bookpulse.operators import journeys, reports, summaries, tastes
 from bookpulse.operators.products import keyed_listings
 from bookpulse.sources.export import prepare_export
 from bookpulse.sources.schemas import BASE_COLUMNS
@@ -126,3 +126,14 @@ def category_tree_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run(spark, source_dir, "category-tree")
     listings = keyed_listings(run.source("products_raw")).withColumn("parent_asin", trim_spaces("parent_asin"))
     return reports.category_tree(listings, run.silver_frames.silver)
+
+
+def core_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews among active reviewers and widely reviewed products, where tastes can be compared."""
+    silver = Run(spark, source_dir, "core-reviews").silver_frames.silver
+    return tastes.dense_core(silver.select("user_id", "asin", "parent_asin", "rating", "review_time"))
+
+
+def fair_product_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's rating corrected for generous and harsh reviewers, to compare products with different audiences."""
+    return tastes.fair_ratings(Run(spark, source_dir, "fair-ratings").silver_frames.silver)

@@ -7,19 +7,21 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookpulse.functions.strings import trim_spaces
 from bookpulse.jobs.common import Run
 from bookpulse.operators.cleaning import lowercase_text, project_silver
 from bookpulse.operators.dedup import latest_review
 from bookpulse.operators.products import enrich_with_products
 from bookpulse.operators.summaries import product_monthly
 from bookpulse.plans.curated import BASE_PARTITIONS, PARENT_SUMMARY_TABLE, PRODUCT_MONTHLY_PARTITIONS, PRODUCT_MONTHLY_TABLE
+from bookpulse.plans.erasure import erase_from_lake
 from bookpulse.plans.merge import empty_partitions, merge_reviews, release_quarantined
 from bookpulse.plans.refresh import refresh_lake
 from bookpulse.plans.silver import silver_columns, silver_frames
 from bookpulse.sources.catalog import read_table
 from bookpulse.sources.readers import parse_review_lines, read_partitioned
 from bookpulse.sources.schemas import REVIEW_FIELDS
-from bookpulse.sources.sinks import overwrite_partitions, stored_schema
+from bookpulse.sources.sinks import delete_scratch, overwrite_partitions, stored_schema
 
 # The later date as of which quarantined reviews are judged again.
 RELEASE_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -111,3 +113,18 @@ def release_quarantined_reviews(spark: SparkSession, source_dir: str) -> DataFra
     run = Run(spark, source_dir, "release")
     run.publish_silver()
     return silver_columns(release_quarantined(spark, run.lake, RELEASE_AS_OF))
+
+
+def erase_reviewers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove every trace of the reviewers named in the landed lines from a stored
+    lake; returns the parent summary read back."""
+    run = Run(spark, source_dir, "erasure")
+    run.publish_silver()
+    run.curated
+    landing = run.lake.staging("requests")
+    try:
+        requests = parse_review_lines(run.source("review_lines"), landing).select(trim_spaces("user_id").alias("user_id"))
+        erase_from_lake(spark, run.lake, requests.filter("user_id <> ''"))
+    finally:
+        delete_scratch(spark, landing)
+    return read_table(spark, run.lake.table(run.lake.curated_db, PARENT_SUMMARY_TABLE))

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bookpulse.jobs.common import Run
 from bookpulse.operators import dedup, quality, summaries
+from bookpulse.operators.returning import return_probabilities
 from bookpulse.plans.silver import silver_columns
 from bookpulse.sources.schemas import QUARANTINE_COLUMNS
 
+# Returning reviewers are predicted from this date for the nine months after it.
+PREDICTED_FROM = datetime(2023, 1, 1, tzinfo=timezone.utc)
+PREDICTED_FOR = timedelta(days=273)
+
 
 def build_silver_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean, validate, lower-case and deduplicate raw reviews into silver.
@@ -67,3 +74,9 @@ def reviewer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviewers by month of first review, counted in each later active month."""
     run = Run(spark, source_dir, "reviewer-cohorts")
     return summaries.reviewer_cohorts(silver_columns(run.silver_frames.silver))
+
+
+def predict_returning_reviewers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every reviewer the chance of another review in the coming nine months, to see whose interest fades."""
+    run = Run(spark, source_dir, "returning", PREDICTED_FROM)
+    return return_probabilities(run.silver_frames.valid, run.as_of, PREDICTED_FOR)
