@@ -2,20 +2,22 @@
 
 Every word of the training texts, and the end of a text, has a probability of
 its own in each state, however many words there are. Texts are kept in blocks
-of bounded size. What the states emit is a table with one row per block and
-word: it is summed by word over all blocks, and each block gets the rows of
-its own words back, so no task holds the whole vocabulary.
+of bounded size. Words are dealt to buckets by a checksum: a block sends each
+bucket the counts of its words there as one packed array, the bucket adds up
+what all blocks sent, and each block gets the sums for its own words back. So no
+task holds the whole vocabulary, and a frequent word is one number per block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,11 +26,22 @@ from bookpulse.llm.common import discard, slices, staged, whole_text
 
 # Three bits of a document's first guess.
 STATES = 8
-SUMS = [f"s{k}" for k in range(STATES)]
 # The end of a text in the table of words; no word is empty.
 END = b""
 # A block ends with the text that reaches this many tokens.
 BLOCK = 1 << 22
+# Bytes of text for each bucket of words, and the buckets that any table has.
+BUCKET, LEAST_BUCKETS = 1 << 25, 8
+# The words of a block in one bucket, or a row with sums over many words (``total``).
+PARTS = "block long, bucket long, places binary, numbers binary, n binary, sums binary, total array<double>"
+
+
+@dataclass
+class Words:
+    """The words of a block."""
+
+    n: np.ndarray  # count in all texts to learn from
+    sums: np.ndarray  # expected counts by state
 
 
 @dataclass
@@ -47,11 +60,11 @@ class Totals:
     lean: np.ndarray  # mean sign of a token, by bit of the first guess
     sums: np.ndarray | None = None  # rows for the states before, for the first state and for all tokens
 
-    def prior(self, words: pa.Table) -> np.ndarray:
+    def prior(self, words: Words) -> np.ndarray:
         """Each word's share by its count alone; one more share is left for a word that was never seen."""
-        return (words.column("n").to_numpy() + 1.0) / (self.tokens + self.types + 1)
+        return (words.n + 1.0) / (self.tokens + self.types + 1)
 
-    def model(self, words: pa.Table) -> Model:
+    def model(self, words: Words) -> Model:
         """The model for the words of a block.
 
         A state's counts are joined by as many tokens, spread like all words,
@@ -59,7 +72,7 @@ class Totals:
         every state.
         """
         extra = max(1, self.types)
-        emit = np.stack([words.column(s).to_numpy() for s in SUMS], axis=1) + extra * self.prior(words)[:, None]
+        emit = words.sums + extra * self.prior(words)[:, None]
         move, start = self.sums[:STATES] + 0.1 / STATES, self.sums[STATES] + 1.0
         return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / (self.sums[-1] + extra))
 
@@ -132,22 +145,49 @@ def first_counts(signs: np.ndarray, sequences: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([emitted, np.diag(np.bincount(state, size - 1, STATES)), np.bincount(state, minlength=STATES)[None]])
 
 
-def number_words(docs: DataFrame, held: str) -> DataFrame:
-    """Blocks of texts with the words of each block numbered by ``place``.
+def packed(values: np.ndarray) -> bytes:
+    """An array as compressed bytes; the bytes of equal weight stand together."""
+    flat = np.ascontiguousarray(values).reshape(-1)
+    return pa.compress(flat.view(np.uint8).reshape(len(flat), -1).T.tobytes(), codec="zstd", asbytes=True) + len(flat).to_bytes(8, "little")
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(data[-8:], "little"), np.dtype(kind).itemsize
+    flat = np.frombuffer(pa.decompress(data[:-8], size * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(flat.reshape(width, size).T).reshape(-1).view(kind)
+
+
+def packed_counts(counts: np.ndarray) -> bytes:
+    """Expected counts with 12 significant bits, which is closer than training ever gets them."""
+    return packed(((counts.astype(np.float32).view(np.uint32) + 0x800) & 0xFFFFF000).view(np.float32))
 
-    A row is either a text with its words' places (``symbols``), or a ``word``
-    of a block with its count in the texts to learn from (``n``).
+
+def rows_of(schema: pa.Schema, rows: int, **columns: list | pa.Array) -> list[pa.Array]:
+    """The columns of ``rows`` rows in the schema's order; those not given are null."""
+    return [pa.array(columns[f.name], f.type) if isinstance(columns.get(f.name), list) else columns.get(f.name, pa.nulls(rows, f.type)) for f in schema]
+
+
+def number_words(docs: DataFrame, held: str, buckets: int) -> DataFrame:
+    """Blocks of texts with the words of each block numbered by place.
+
+    A row is either a text with its words' places (``symbols``), or those
+    ``words`` of a block that fall into one ``bucket``, with their ``places``
+    and their counts in the texts to learn from (``n``).
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"block long, doc_id {kind}, held_out boolean, symbols binary, place int, word binary, n long"
+    schema = f"block long, doc_id {kind}, held_out boolean, symbols binary, bucket long, places binary, words binary, n binary"
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size, places, learned = TaskContext.get().partitionId() << 12, 0, {}, [np.zeros(0, np.uint32)]
 
         def words() -> pa.RecordBatch:
             n = np.bincount(np.concatenate(learned), minlength=len(places))
-            return batch_of(len(places), block=pa.array(np.full(len(places), block)), place=pa.array(np.arange(len(places)), pa.int32()),
-                            word=pa.array(list(places), pa.binary()), n=pa.array(n))
+            own, bucket = np.array(list(places), object), np.fromiter(map(crc32, places), np.int64, len(places)) % buckets
+            order = np.argsort(bucket, kind="stable")
+            parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
+            return pa.RecordBatch.from_arrays(rows_of(
+                fields, len(parts), block=[block] * len(parts), bucket=[int(bucket[x[0]]) for x in parts], places=[packed(x.astype(np.uint32)) for x in parts],
+                words=[b" ".join(own[x]) for x in parts], n=[packed(n[x]) for x in parts]), schema=fields)
 
         for batch in slices(batches):
             blocks, found = [], []
@@ -155,56 +195,99 @@ def number_words(docs: DataFrame, held: str) -> DataFrame:
                 own = [*text.lower().split(), END]
                 symbols = np.fromiter((places.setdefault(word, len(places)) for word in own), np.uint32, len(own))
                 blocks.append(block)
-                found.append(symbols.tobytes())
+                found.append(packed(symbols))
                 size += len(own)
                 if out is False:
                     learned.append(symbols)
                 if size >= BLOCK:
                     yield words()
                     block, size, places, learned = block + 1, 0, {}, learned[:1]
-            yield batch_of(len(found), block=pa.array(blocks, pa.int64()), doc_id=batch.column("doc_id"),
-                           held_out=batch.column("held_out"), symbols=pa.array(found, pa.binary()))
+            yield pa.RecordBatch.from_arrays(rows_of(fields, len(found), block=blocks, doc_id=batch.column("doc_id"),
+                                                     held_out=batch.column("held_out"), symbols=found), schema=fields)
         if places:
             yield words()
 
-    def batch_of(rows: int, **columns: pa.Array) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(rows, f.type) for f in fields], schema=fields)
-
     docs = docs.select("doc_id", F.col(held).alias("held_out"), whole_text().cast("binary").alias("text"))
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return docs.mapInArrow(number, schema)
 
 
-def symbol_lists(texts: pa.Table) -> list[np.ndarray]:
-    return [np.frombuffer(x, np.uint32).astype(np.int64) for x in texts.column("symbols").to_pylist()]
+def column(table: pa.Table, name: str, kind: type) -> list[np.ndarray]:
+    return [unpacked(x, kind) for x in table.column(name).to_pylist()]
 
 
-def summed_counts(texts: DataFrame, words: DataFrame, counts_of: Callable[[pa.Table, list[np.ndarray]], np.ndarray]) -> tuple[DataFrame, np.ndarray]:
-    """``counts_of`` each block, by block and word, and their sums by state over all blocks."""
+def known_words(parts: DataFrame) -> DataFrame:
+    """The parts with each word's ``number`` in its bucket, its count in all blocks and its first guess.
+
+    A row more per bucket has the ``total`` of tokens, of different words and of the guess's signs.
+    """
+
+    def know(own: pa.Table) -> pa.Table:
+        words = [x.split(b" ") for x in own.column("words").to_pylist()]
+        ends = np.cumsum([len(x) for x in words])[:-1]
+        known = pa.array([word for part in words for word in part], pa.binary()).dictionary_encode()
+        numbers = known.indices.to_numpy()
+        n = np.bincount(numbers, np.concatenate(column(own, "n", np.int64))).astype(np.int64)
+        guess = np.fromiter((crc32(word, 1) >> 16 & STATES - 1 for word in known.dictionary.to_pylist()), np.uint8, len(n))
+        total = [float(n.sum()), float((n > 0).sum()), *(float(n @ signs) for signs in signs_of(guess).T)]
+        return pa.Table.from_arrays(rows_of(
+            fields, own.num_rows + 1, block=[*own.column("block").to_pylist(), None], bucket=[*own.column("bucket").to_pylist(), None],
+            places=[*own.column("places").to_pylist(), None], numbers=[*(packed(x) for x in np.split(numbers, ends)), None],
+            n=[*(packed(x) for x in np.split(n[numbers], ends)), None], sums=[*(packed(x) for x in np.split(guess[numbers], ends)), None],
+            total=[None] * own.num_rows + [total]), schema=fields)
+
+    fields = to_arrow_schema(StructType.fromDDL(PARTS))
+    return parts.groupBy("bucket").applyInArrow(know, PARTS)
+
+
+def signs_of(guess: np.ndarray) -> np.ndarray:
+    """The bits of each word's guess as -1 or 1."""
+    return (guess[:, None] >> np.arange(STATES.bit_length() - 1) & 1) * 2.0 - 1
+
+
+def totals_of(parts: DataFrame) -> np.ndarray:
+    """The sum of all rows' ``total``."""
+    rows = parts.where("total IS NOT NULL").select(F.posexplode("total")).groupBy("pos").agg(F.sum("col")).collect()
+    return np.array([value for _, value in sorted(rows)])
 
-    def count(own: pa.Table, known: pa.Table) -> pa.Table:
-        known, n = known.sort_by("place"), known.num_rows
-        counts = counts_of(known, symbol_lists(own)) if own.num_rows else np.zeros((n + STATES + 1, STATES))
-        counts = np.concatenate([counts, counts[:n].sum(axis=0)[None]]).astype(np.float32)
-        more = len(counts) - n
-        columns = {"block": pa.array(np.full(len(counts), known.column("block")[0].as_py())), "place": pa.array(np.append(np.arange(n), np.arange(more)), pa.int32())}
-        columns |= {c: pa.chunked_array([*known.column(c).chunks, pa.nulls(more, pa.int64())]) for c in ("word", "n")}
-        return pa.table(columns | {s: pa.array(x) for s, x in zip(SUMS, counts.T)})
 
-    found = texts.select("block", "symbols").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
-        count, "block long, place int, word long, n long, " + ", ".join(f"{s} float" for s in SUMS))
-    found = staged(found, "counts")
-    sums = np.zeros((STATES + 2, STATES))
-    for row in found.where("n IS NULL").groupBy("place").agg(*(F.sum(s) for s in SUMS)).collect():
-        sums[row["place"]] = row[1:]
-    return found, sums
+def words_of(known: pa.Table, kind: type = np.float32) -> Words:
+    """The words of a block by place, from its parts."""
+    places, n, sums = np.concatenate(column(known, "places", np.uint32)), np.concatenate(column(known, "n", np.int64)), np.concatenate(column(known, "sums", kind))
+    order = np.argsort(places)
+    return Words(n[order], sums.reshape(len(places), -1)[order])
 
 
-def summed_words(found: DataFrame) -> DataFrame:
-    """The words of each block with their counts summed over all blocks."""
-    by_word = Window.partitionBy("word")
-    shared = found.where("word IS NOT NULL").select("block", "place", "word", "n", *(F.sum(s).over(by_word).cast("float").alias(s) for s in SUMS))
-    return found.where("word IS NULL AND n IS NOT NULL").unionAll(shared)
+def symbol_lists(texts: pa.Table) -> list[np.ndarray]:
+    return [x.astype(np.int64) for x in column(texts, "symbols", np.uint32)]
+
+
+def summed_counts(texts: DataFrame, parts: DataFrame, counts_of: Callable[[pa.Table, list[np.ndarray]], np.ndarray]) -> tuple[DataFrame, np.ndarray]:
+    """The parts with ``counts_of`` each block summed by word over all blocks, and the sums by state over all words."""
+
+    def count(own: pa.Table, known: pa.Table) -> pa.Table:
+        places = column(known, "places", np.uint32)
+        n = sum(map(len, places))
+        counts = counts_of(known, symbol_lists(own)) if own.num_rows else np.zeros((n + STATES + 1, STATES))
+        total = np.concatenate([counts[n:], counts[:n].sum(axis=0)[None]]).ravel().tolist()
+        block, kept = known.column("block")[0].as_py(), {c: [*known.column(c).to_pylist(), None] for c in ("places", "numbers", "n")}
+        return pa.Table.from_arrays(rows_of(
+            fields, len(places) + 1, block=[block] * (len(places) + 1), bucket=[*known.column("bucket").to_pylist(), -1 - block], **kept,
+            sums=[*(packed_counts(counts[x]) for x in places), None], total=[None] * len(places) + [total]), schema=fields)
+
+    def add(own: pa.Table) -> pa.Table:
+        if own.column("total").null_count == 0:
+            return own
+        numbers = column(own, "numbers", np.int32)
+        ends, flat = np.cumsum([len(x) for x in numbers])[:-1], np.concatenate(numbers)
+        counts = np.concatenate(column(own, "sums", np.float32)).reshape(-1, STATES)
+        sums = np.stack([np.bincount(flat, counts[:, k]) for k in range(STATES)], axis=1).astype(np.float32)
+        return own.set_column(own.schema.get_field_index("sums"), "sums", pa.array([packed_counts(x) for x in np.split(sums[flat], ends)], pa.binary()))
+
+    fields = to_arrow_schema(StructType.fromDDL(PARTS))
+    found = texts.select("block", "symbols").groupBy("block").cogroup(parts.where("total IS NULL").groupBy("block")).applyInArrow(count, PARTS)
+    found = staged(found.groupBy("bucket").applyInArrow(add, PARTS), "counts")
+    return found, totals_of(found).reshape(-1, STATES)
 
 
 def score_documents(docs: DataFrame, held: str, rounds: int = 3) -> DataFrame:
@@ -215,41 +298,34 @@ def score_documents(docs: DataFrame, held: str, rounds: int = 3) -> DataFrame:
     text, which is all that a null or empty text has. With nothing to learn
     from, every token is equally unlikely. Repeated rows are scored alike.
     """
-    rows = staged(number_words(docs, held), "blocks")
-    texts = rows.where("word IS NULL").select("block", "doc_id", "held_out", "symbols")
-    # A word of several blocks is known by the first block and place that have it; others need no name.
-    by_word, at = Window.partitionBy("word"), F.shiftleft("block", 31) + F.col("place")
-    words = staged(rows.where("word IS NOT NULL").select(
-        "block", "place", F.when(F.count("*").over(by_word) > 1, F.min(at).over(by_word)).alias("word"), F.sum("n").over(by_word).alias("n"),
-        F.pmod(F.xxhash64("word"), F.lit(STATES)).alias("guess")), "words")
-    bits = range(STATES.bit_length() - 1)
-    tokens, types, *lean = words.where(F.col("word").isNull() | (F.col("word") == at)).agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1)),
-        *(F.coalesce(F.sum(F.col("n") * (F.shiftright("guess", b) % 2 * 2 - 1)), F.lit(0)) for b in bits)).first()
-    totals = Totals(tokens, types, np.array(lean) / max(1, tokens))
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    rows = staged(number_words(docs, held, LEAST_BUCKETS + size // BUCKET), "blocks")
+    texts = rows.where("words IS NULL").select("block", "doc_id", "held_out", "symbols")
+    found = staged(known_words(rows.where("words IS NOT NULL").select("block", "bucket", "places", "words", "n")), "words")
+    counted = totals_of(found)
+    tokens, types, *lean = counted if len(counted) else np.zeros(1 + STATES.bit_length())
+    totals = Totals(int(tokens), int(types), np.array(lean) / max(1, tokens))
+    learned = texts.where("NOT held_out")
 
     def guess(known: pa.Table, sequences: list[np.ndarray]) -> np.ndarray:
-        guesses = known.column("guess").to_numpy()
-        return first_counts(np.stack([(guesses >> b) % 2 * 2 - 1 for b in bits], axis=1) - totals.lean, sequences)
+        return first_counts(signs_of(words_of(known, np.uint8).sums[:, 0]) - totals.lean, sequences)
 
-    learned = texts.where("NOT held_out")
-    found, totals.sums = summed_counts(learned, words, guess)
-    discard(words)
-    for _ in range(rounds):
+    for step in range(rounds + 1):
         before, now = found, replace(totals)
-        found, totals.sums = summed_counts(learned, summed_words(before), lambda known, x, now=now: expected_counts(now.model(known), x))
+        found, sums = summed_counts(learned, before, guess if step == 0 else lambda known, x, now=now: expected_counts(now.model(words_of(known)), x))
+        totals.sums = sums if len(sums) else np.zeros((STATES + 2, STATES))
         discard(before)
 
     def score(own: pa.Table, known: pa.Table) -> pa.Table:
-        known, sequences = known.sort_by("place"), symbol_lists(own)
-        seen, logs = known.column("n").to_numpy() > 0, np.log10(totals.prior(known))
+        known, sequences = words_of(known), symbol_lists(own)
+        seen, logs = known.n > 0, np.log10(totals.prior(known))
         found = own.select(["doc_id", "held_out"])
         for name, values in {"n_tokens": [len(x) for x in sequences], "n_known": [int(seen[x].sum()) for x in sequences],
                              "base_score": [float(logs[x].sum()) for x in sequences], "score": likelihoods(totals.model(known), sequences)}.items():
             found = found.append_column(name, pa.array(values))
-        return found.append_column("train_tokens", pa.array(np.full(len(sequences), tokens))).select(names)
+        return found.append_column("train_tokens", pa.array(np.full(len(sequences), totals.tokens))).select(names)
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.groupBy("block").cogroup(summed_words(found).groupBy("block")).applyInArrow(
+    return texts.groupBy("block").cogroup(found.where("total IS NULL").groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
