@@ -148,7 +148,7 @@ def first_counts(signs: np.ndarray, sequences: list[np.ndarray]) -> np.ndarray:
 def packed(values: np.ndarray) -> bytes:
     """An array as compressed bytes; the bytes of equal weight stand together."""
     flat = np.ascontiguousarray(values).reshape(-1)
-    return pa.compress(flat.view(np.uint8).reshape(len(flat), -1).T.tobytes(), codec="zstd", asbytes=True) + len(flat).to_bytes(8, "little")
+    return pa.compress(flat.view(np.uint8).reshape(len(flat), flat.itemsize).T.tobytes(), codec="zstd", asbytes=True) + len(flat).to_bytes(8, "little")
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -18,7 +19,7 @@ from bookpulse.llm.bpe import encode_documents
 from bookpulse.llm.common import new_folder, staged
 from bookpulse.llm.exact import drop_exact_duplicates, exact_duplicates
 from bookpulse.llm.language import UNKNOWN, chosen_texts, fit_languages, identify_language
-from bookpulse.llm.markov import score_documents
+from bookpulse.llm.markov import Model, expected_counts, likelihoods, packed, packed_counts, score_documents, unpacked
 from bookpulse.llm.near import near_duplicate_classes
 from bookpulse.llm.packing import best_fit, pack_documents
 from bookpulse.llm.quality import judge_quality, measure_documents, most_rejections
@@ -200,6 +201,33 @@ def test_language_model(docs, odd, empty):
     assert score_documents(empty.withColumn("out", F.lit(False)), "out").count() == 0
 
 
+def test_forward_recursion_and_expected_counts_equal_all_paths():
+    """Each sequence's probability and counts, summed over every path of states."""
+    rng = np.random.default_rng(1)
+    start, move, emit = rng.dirichlet(np.ones(8)), rng.dirichlet(np.ones(8), 8), rng.dirichlet(np.ones(5), 8).T
+    model, sequences = Model(start, move, emit), [np.array(x) for x in ([0], [3, 3, 1, 4], [2, 0, 1])]
+    expected, logs = np.zeros((5 + 8 + 1, 8)), []
+    for own in sequences:
+        paths = {}
+        for path in itertools.product(range(8), repeat=len(own)):
+            paths[path] = start[path[0]] * math.prod(move[a, b] for a, b in itertools.pairwise(path)) * math.prod(emit[w, k] for w, k in zip(own, path))
+        total = sum(paths.values())
+        logs.append(math.log10(total))
+        for path, p in paths.items():
+            np.add.at(expected, (own, list(path)), p / total)
+            np.add.at(expected, ([5 + a for a in path[:-1]], list(path[1:])), p / total)
+            expected[13, path[0]] += p / total
+    assert likelihoods(model, sequences) == pytest.approx(logs)
+    assert expected_counts(model, sequences) == pytest.approx(expected, abs=1e-5)
+
+
+def test_packed_arrays_come_back():
+    for values in (np.arange(1000, dtype=np.uint32) ** 2, np.array([-5, 1 << 40]), np.array([], np.int64), np.array([7], np.uint8)):
+        assert (unpacked(packed(values), values.dtype) == values).all()
+    counts = np.array([[0.0, 1e-9], [0.3, 12345678.9]])
+    assert unpacked(packed_counts(counts), np.float32) == pytest.approx(counts.ravel(), rel=3e-4)
+
+
 def test_language_model_learns_which_rare_words_go_together(spark):
     """Made-up texts: of 180,000 words, each of 20 rare ones occurs eight times, in texts of one of two kinds."""
     kinds = [[f"{kind}{i}" for i in range(10)] for kind in ("left", "right")]
