@@ -89,14 +89,15 @@ def partitions_of(rows: DataFrame, by: Sequence[str] = SILVER_PARTITIONS) -> lis
 
 
 def partition_filter(partitions: Sequence[tuple], by: Sequence[str] = SILVER_PARTITIONS) -> Column:
-    """A predicate selecting the listed partitions, by default of (year, month)."""
-    cond = F.lit(False)
-    for values in partitions:
-        own = F.lit(True)
-        for column, value in zip(by, values):
-            own = own & (F.col(column) == value)
-        cond = cond | own
-    return cond
+    """A predicate selecting the listed partitions, by default of (year, month).
+
+    One membership test for all of them: the time to plan a chain of ORs grows
+    much faster than its length.
+    """
+    if not partitions:
+        return F.lit(False)
+    listed = ", ".join(f"struct({', '.join(map(repr, values))})" for values in partitions)
+    return F.expr(f"struct({', '.join(by)}) IN ({listed})")
 
 
 def empty_partitions(spark: SparkSession, table: str, partitions: list[tuple],

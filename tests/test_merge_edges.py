@@ -10,8 +10,8 @@ import json
 
 from bookpulse.jobs.merge import refresh_summaries_after_merge
 from bookpulse.plans.lake import new_lake
-from bookpulse.plans.merge import merge_reviews
-from bookpulse.plans.silver import build_silver
+from bookpulse.plans.merge import merge_reviews, partition_filter
+from bookpulse.plans.silver import QUARANTINE_PARTITIONS, build_silver
 from bookpulse.sources.schemas import PRODUCT_SCHEMA, REVIEW_SCHEMA
 
 AS_OF = dt.datetime(2023, 10, 1, tzinfo=dt.timezone.utc)
@@ -89,3 +89,12 @@ def test_summary_forgets_a_year_emptied_by_a_merge(spark, tmp_path):
     lines(spark, [review("U1", SEPT_2023)]).write.parquet(f"{tmp_path}/review_lines.parquet")
     rows = refresh_summaries_after_merge(spark, str(tmp_path)).collect()
     assert [(r.year, r.month, r.total_reviews) for r in rows] == [(2023, 9, 1)]
+
+
+def test_partition_filter_takes_every_month_and_rule_at_once(spark):
+    places = [(year, month, f"Rule {rule}") for year in range(1990, 2026) for month in range(1, 13) for rule in range(4)]
+    rows = spark.createDataFrame(places, "year int, month int, validation_error string")
+    assert rows.filter(partition_filter(places, QUARANTINE_PARTITIONS)).count() == len(places)
+    listed = places[::3]
+    assert sorted(map(tuple, rows.filter(partition_filter(listed, QUARANTINE_PARTITIONS)).collect())) == listed
+    assert rows.filter(partition_filter([], QUARANTINE_PARTITIONS)).count() == 0
