@@ -7,6 +7,9 @@ letter if they have the same pair around a skipped letter; one has a letter
 more if its pair around that letter is the other's pair at an inserted place.
 Words that share a pair differ in one letter only, so no more of them meet than
 the alphabet has letters. They are counted and ranked as a group, not in pairs.
+
+Joins ask for a sort-merge join: a split word makes many rows that Spark's size
+estimate doesn't foresee, so it would broadcast them through the driver.
 """
 
 from __future__ import annotations
@@ -54,7 +57,7 @@ def near_words(words: DataFrame) -> DataFrame:
     """``id``, ``n_near`` and ``best_id`` of each word with near ones, of which ``best_id`` is the least."""
     splits = split_words(words)
     before, after = numbered_nodes(splits, "before", "prefix_node"), numbered_nodes(splits, "after", "suffix_node")
-    pairs = splits.join(before, "before").join(after, "after").select("prefix_node", "suffix_node", "id", "letter", "first")
+    pairs = splits.join(before.hint("merge"), "before").join(after.hint("merge"), "after").select("prefix_node", "suffix_node", "id", "letter", "first")
     pair = Window.partitionBy("prefix_node", "suffix_node")
     least = lambda rows: F.min(F.when(rows, F.col("id"))).over(pair)
     longer = F.col("letter") & F.col("first")
@@ -73,7 +76,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     roots = staged(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        longer = staged(roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "roots")
+        longer = staged(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "roots")
         discard(roots)
         roots = longer
         if not roots.where("moved").limit(1).count():
@@ -95,9 +98,9 @@ def spelling_variants(occurrences: DataFrame, least_letters: int = 6, least_coun
     # Ids in order of preference: most frequent first, then by code points.
     words = staged(words.orderBy(F.desc("n"), "word").withColumn("id", F.monotonically_increasing_id()), "words")
     best = words.select(F.col("id").alias("best_id"), F.col("word").alias("best"), F.col("n").alias("best_n"))
-    near = words.join(near_words(words), "id", "left").join(best, "best_id", "left")
+    near = words.join(near_words(words).hint("merge"), "id", "left").join(best.hint("merge"), "best_id", "left")
     is_form = F.col("best_n") >= ratio * F.col("n")
     judged = staged(near.select("word", F.when(is_form, F.col("best")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
                                 F.when(is_form, F.col("best_n")).alias("form_n")), "variants")
     roots = follow_forms(judged.where("form IS NOT NULL"))
-    return judged.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return judged.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -8,11 +8,12 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from bookpulse.llm import search as engine
 from bookpulse.llm.classifier import fit_quality, indicators, score_quality
 from bookpulse.llm.search import build_index, search
-from bookpulse.llm.spelling import letter_runs, spelling_variants
+from bookpulse.llm.spelling import letter_runs, near_words, spelling_variants
 
 # Extra columns whose names the operators use inside.
 SCHEMA = "doc_id long, text string, row string, score string, word int, good string, shard int"
@@ -135,3 +136,9 @@ def test_quality_of_odd_texts(spark, judged):
         scores = [r["score"] for r in score_quality(odd, fit_quality(docs, known)).collect()]
         assert len(scores) == 4 and all(0 <= s <= 1 for s in scores) and scores[0] == scores[1]
     assert score_quality(odd.where("false"), fit_quality(docs.where("false"), labels)).count() == 0
+
+
+def test_split_words_are_not_broadcast(spark):
+    words = spark.range(50).select("id", F.concat(F.lit("letter"), F.col("id").cast("string")).alias("word"))
+    plan = near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
