@@ -10,6 +10,7 @@ from support import data_dir
 from bookpulse.jobs import curated, enrichment
 from bookpulse.jobs.common import Run
 from bookpulse.operators.sampling import outside_sample, purposeful_sample
+from bookpulse.operators.sentiment import train_sentiment
 from bookpulse.plans.silver import silver_frames
 from bookpulse.sources.readers import parse_review_lines
 
@@ -50,3 +51,18 @@ def test_trained_sentiment_beats_the_more_common_side(spark):
     assert all(r.sentiment_score >= 0.6 for r in sure) and all(r.sentiment_score == 0 for r in rows if r.sentiment_label == "neutral")
     right = sum((r.sentiment_label == "positive") == (r.rating >= 4) for r in sure)
     assert right > max(Counter(r.rating >= 4 for r in sure).values())
+
+
+def test_sentiment_training_draws_its_sample_once(spark):
+    # Made-up reviews that count how often their text is worked out.
+    seen = spark.sparkContext.accumulator(0)
+
+    def text_of(number):
+        seen.add(1)
+        return "great fun" if number % 2 else "poor thing"
+
+    reviews = spark.range(200).select(
+        F.col("id").cast("string").alias("user_id"), F.lit("A").alias("asin"), F.when(F.col("id") % 2 == 1, 5.0).otherwise(1.0).alias("rating"),
+        F.udf(text_of, "string")("id").alias("text_processed"))
+    assert {(r.label, r.predicted_label) for r in train_sentiment(reviews).collect()} == {("positive",) * 2, ("negative",) * 2}
+    assert seen.value <= 2 * 200  # writing a checkpoint works the rows out at most twice
