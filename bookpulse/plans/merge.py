@@ -2,15 +2,15 @@
 
 The new rows are first compared with silver by key and order columns alone.
 Only months that may gain or lose a row are then read at full width, and only
-those that do are rewritten; their new content is staged before it replaces
-them. The merge is idempotent: merging a batch again finds nothing to change.
+those that do are rewritten; all their new files are written before they
+replace the old ones. The merge is idempotent: merging a batch again finds nothing to change.
 It also repairs a key left with two rows by an interrupted rewrite, so
 replaying a batch after a failure converges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -21,7 +21,7 @@ from bookpulse.operators.cleaning import lowercase_text, project_silver
 from bookpulse.operators.dedup import keep_greatest
 from bookpulse.operators.quality import validation_error
 from bookpulse.plans.lake import Lake
-from bookpulse.plans.silver import QUARANTINE_PARTITIONS, SILVER_PARTITIONS, silver_frames
+from bookpulse.plans.silver import QUARANTINE_PARTITIONS, SILVER_PARTITIONS, derived_columns, silver_frames
 from bookpulse.sources.catalog import read_table, recover_partitions
 from bookpulse.sources.readers import parse_review_lines, read_partitioned
 from bookpulse.sources.schemas import LINE_POSITION
@@ -42,7 +42,7 @@ class StagedMerge:
     current: DataFrame          # silver as it is
     changes: DataFrame          # winning and replaced rows, told apart by ``_winner``
     months: list                # (year, month) pairs that gain or lose a row
-    content: DataFrame          # all rows of these months after the merge
+    content: DataFrame          # all rows of these months after the merge, read from silver as it is
 
 
 @dataclass
@@ -60,27 +60,26 @@ def batch_frames(lines: DataFrame, landing: str, as_of: datetime | None):
 def merge_changes(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The rows a batch changes, flagged by ``_winner``.
 
-    Current rows take part only for keys the batch touches. A key is changed
-    when a batch row wins or when silver holds more than one row for it; for
-    each changed key the result holds its winning row (``_winner`` true) and
-    every current row it replaces (``_winner`` false).
+    ``new_rows`` holds one row per key. A key is changed when its batch row
+    wins or when silver holds more than one row for it; for each changed key
+    the result holds its winning row (``_winner`` true) and every current row
+    it replaces (``_winner`` false). One join finds them all, so that current
+    rows move once.
     """
-    columns = current.columns
-    touched = new_rows.select(*KEYS).distinct()
-    existing = current.join(touched, KEYS, "left_semi")
-    candidates = existing.withColumn("_current", F.lit(1)).unionByName(
-        new_rows.select(*columns).withColumn("_current", F.lit(0))
-    )
-    rest = [c for c in columns if c not in KEYS and c not in MERGE_ORDER]
+    columns, derived = current.columns, derived_columns()
+    rest = [c for c in columns if c not in KEYS and c not in MERGE_ORDER and c not in derived]
+    packed = F.struct(*MERGE_ORDER, *rest)
+    met = new_rows.select(*KEYS, packed.alias("_new")).join(current.select(*KEYS, packed.alias("_old")), KEYS, "left")
+    keyed = met.groupBy(*KEYS).agg(F.max("_new").alias("_new"), F.max("_old").alias("_best"), F.collect_list("_old").alias("_old"))
     # On a full tie the current row wins, so a repeated batch changes nothing.
-    packed = F.struct(*[F.col(c) for c in MERGE_ORDER + rest + ["_current"]])
-    best = candidates.groupBy(*KEYS).agg(
-        F.max(packed).alias("_best"), F.sum("_current").alias("_current_rows")
-    )
-    changed = best.filter((F.col("_best._current") == 0) | (F.col("_current_rows") > 1))
-    winners = changed.select(*KEYS, "_best.*").select(*columns).withColumn("_winner", F.lit(True))
-    replaced = existing.join(changed.select(*KEYS), KEYS, "left_semi").withColumn("_winner", F.lit(False))
-    return winners.unionByName(replaced)
+    newer = F.col("_best").isNull() | (F.col("_new") > F.col("_best"))
+    changed = keyed.filter(newer | (F.size("_old") > 1)).withColumn("_best", F.when(newer, F.col("_new")).otherwise(F.col("_best")))
+
+    def flagged(row: Column, winner: bool) -> Column:
+        return F.struct(row.alias("_row"), F.lit(winner).alias("_winner"))
+
+    rows = F.concat(F.array(flagged(F.col("_best"), True)), F.transform("_old", lambda row: flagged(row, False)))
+    return changed.select(*KEYS, F.explode(rows).alias("_each")).select(*KEYS, "_each._row.*", "_each._winner").withColumns(derived).select(*columns, "_winner")
 
 
 def partitions_of(rows: DataFrame, by: Sequence[str] = SILVER_PARTITIONS) -> list[tuple]:
@@ -112,13 +111,13 @@ def empty_partitions(spark: SparkSession, table: str, partitions: list[tuple],
 
 
 def replace_partitions(spark: SparkSession, table: str, path: str, content: DataFrame, partitions: list[tuple],
-                       by: Sequence[str] = SILVER_PARTITIONS) -> None:
+                       by: Sequence[str] = SILVER_PARTITIONS, derived: Mapping[str, Column] | None = None) -> None:
     """Give the listed partitions of a table their new content; one without rows there is cleared."""
     if not partitions:
         return
     written = set(partitions_of(content, by))
     if written:
-        overwrite_partitions(content, path, by)
+        overwrite_partitions(content, path, by, derived)
     recover_partitions(spark, table)
     if emptied := sorted(set(partitions) - written):
         empty_partitions(spark, table, emptied, content, by)
@@ -153,14 +152,13 @@ def stage_merge(spark: SparkSession, lake: Lake, new_rows: DataFrame, folder: st
     months = partitions_of(changes)
     winners = changes.filter("_winner").select(*current.columns)
     kept = current.filter(partition_filter(months)).join(winners.select(*KEYS), KEYS, "left_anti").select(*current.columns)
-    write_snapshot(kept.unionByName(winners), f"{folder}/content")
-    return StagedMerge(current, changes, months, spark.read.parquet(f"{folder}/content"))
+    return StagedMerge(current, changes, months, kept.unionByName(winners))
 
 
 def apply_merge(spark: SparkSession, lake: Lake, merge: StagedMerge) -> MergeResult:
     """Rewrite the months of silver that a staged merge changes."""
     table = lake.table(lake.processed_db, "reviews")
-    replace_partitions(spark, table, lake.silver, merge.content, merge.months)
+    replace_partitions(spark, table, lake.silver, merge.content, merge.months, derived=derived_columns())
     return MergeResult(read_table(spark, table), merge.months)
 
 

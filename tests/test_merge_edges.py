@@ -7,8 +7,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 
-from bookpulse.jobs.merge import refresh_summaries_after_merge
+from support import data_dir
+
+from bookpulse.jobs.merge import incremental_review_merge, refresh_summaries_after_merge
 from bookpulse.plans.lake import new_lake
 from bookpulse.plans.merge import merge_reviews, partition_filter
 from bookpulse.plans.silver import QUARANTINE_PARTITIONS, build_silver
@@ -98,3 +101,16 @@ def test_partition_filter_takes_every_month_and_rule_at_once(spark):
     listed = places[::3]
     assert sorted(map(tuple, rows.filter(partition_filter(listed, QUARANTINE_PARTITIONS)).collect())) == listed
     assert rows.filter(partition_filter([], QUARANTINE_PARTITIONS)).count() == 0
+
+
+def test_merge_needs_no_broadcast(spark):
+    # Large batches exceed what Spark broadcasts, so every join then shuffles.
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before, merged = spark.conf.get(key), []
+    try:
+        for threshold in (before, "-1"):
+            spark.conf.set(key, threshold)
+            merged.append(Counter(map(str, incremental_review_merge(spark, data_dir("sf0.001")).collect())))
+    finally:
+        spark.conf.set(key, before)
+    assert merged[0] and merged[0] == merged[1]
