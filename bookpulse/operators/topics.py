@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookpulse.functions import mixtures
 from bookpulse.functions.collections import argmax_index
+from bookpulse.functions.mixtures import blocks, exp_digamma, settle, term_shares, trigamma
 
 # Topic model defaults.
 NUM_TOPICS = 15
@@ -18,6 +24,22 @@ KEYWORDS_PER_TOPIC = 7
 KEYWORD_SEPARATOR = ", "
 NO_KEYWORDS = "N/A"
 NO_TOPIC = -1
+# How fast the online updates slow down: step i has the weight (DELAY + i) ** -DECAY.
+DELAY, DECAY = 1024, 0.51
+# Tasks carry these functions with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(mixtures)
+
+
+@dataclass
+class FittedTopics:
+    """A topic model: the weight of every term in each topic, and the prior weight of each topic."""
+
+    terms: np.ndarray
+    prior: np.ndarray
+
+    def likely(self) -> np.ndarray:
+        """exp(E[log probability]) of every term in each topic."""
+        return exp_digamma(self.terms) / exp_digamma(self.terms.sum(axis=1, keepdims=True))
 
 
 def term_vectors(docs: DataFrame, vocabulary: DataFrame, col: str = "terms",
@@ -32,23 +54,81 @@ def term_vectors(docs: DataFrame, vocabulary: DataFrame, col: str = "terms",
     return model.transform(docs)
 
 
-def fit_topics(vectors: DataFrame, k: int = NUM_TOPICS, max_iter: int = MAX_ITERATIONS,
-               seed: int = SEED, subsampling_rate: float = 1.0, features: str = "features") -> LDAModel:
-    """Online variational LDA on the count vectors."""
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol=features,
-              subsamplingRate=subsampling_rate, topicDistributionCol="topic_distribution")
-    return lda.fit(vectors)
+def topic_counts(vectors: DataFrame, model: FittedTopics, features: str = "features") -> tuple[np.ndarray, np.ndarray, int]:
+    """What one pass over the count vectors tells about the model.
+
+    Returns how often each term was used for each topic, the sum over documents
+    of the expected log share of each topic, and the number of documents with
+    terms. Tasks send one sum per topic and term, whatever the number of documents.
+    """
+    (k, size), likely, prior = model.terms.shape, model.likely(), model.prior
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used, logs, documents = np.zeros((k, size)), np.zeros(k), 0
+        for batch in batches:
+            terms, counts = batch.column("indices"), batch.column("values")
+            for docs, *block in blocks(terms.offsets.to_numpy(), terms.values.to_numpy(), counts.values.to_numpy()):
+                weights = settle(*block, likely, prior)
+                used += term_shares(*block, likely, weights)
+                logs += np.log(exp_digamma(weights) / exp_digamma(weights.sum(axis=0))).sum(axis=1)
+                documents += len(docs)
+        sums = np.concatenate([(used * likely).ravel(), logs, [documents]])
+        cell = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(sums[cell])], ["cell", "total"])
+
+    counts = vectors.select(F.unwrap_udt(features).alias("counts")).select("counts.indices", "counts.values")
+    found = counts.mapInArrow(count, "cell long, total double").groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    sums = np.zeros(k * size + k + 1)
+    sums[found.column("cell").to_numpy()] = found.column("total").to_numpy()
+    return sums[:k * size].reshape(k, size), sums[k * size:-1], int(sums[-1])
+
+
+def moved_prior(prior: np.ndarray, logs: np.ndarray, documents: int, weight: float) -> np.ndarray:
+    """The topics' prior weights after a part (``weight``) of a Newton step; unchanged if one would not stay positive."""
+    slope = documents * (np.log(exp_digamma(prior.sum()) / exp_digamma(prior))) + logs
+    own, shared = -documents * trigamma(prior), documents * trigamma(prior.sum())
+    common = (slope / own).sum() / (1 / shared + (1 / own).sum())
+    moved = prior - weight * (slope - common) / own
+    return moved if (moved > 0).all() else prior
+
 
+def fit_topics(vectors: DataFrame, k: int = NUM_TOPICS, max_iter: int = MAX_ITERATIONS,
+               seed: int = SEED, subsampling_rate: float = 1.0, features: str = "features") -> FittedTopics:
+    """Latent Dirichlet allocation by online variational Bayes on sparse count vectors.
 
-def topic_mixtures(vectors: DataFrame, model: LDAModel) -> DataFrame:
+    Each of the ``max_iter`` steps infers the mixture of every document anew
+    (or of the asked share of them) and moves the model towards the terms that
+    they use for each topic. Tasks work on many documents at a time.
+    """
+    size = vectors.select(features).first()[0].size
+    model = FittedTopics(np.random.default_rng(seed).gamma(100, 1 / 100, (k, size)), np.full(k, 1 / k))
+    for step in range(1, max_iter + 1):
+        batch = vectors if subsampling_rate == 1 else vectors.sample(subsampling_rate, seed + step)
+        used, logs, documents = topic_counts(batch, model, features)
+        if documents:
+            weight = (DELAY + step) ** -DECAY
+            terms = (1 - weight) * model.terms + weight * (used / subsampling_rate + 1 / k)
+            model = FittedTopics(terms, moved_prior(model.prior, logs, documents, weight))
+    return model
+
+
+def topic_mixtures(vectors: DataFrame, model: FittedTopics, features: str = "features") -> DataFrame:
     """Adds ``topic_distribution`` (array of k doubles) and ``dominant_topic``.
 
     A document with no vocabulary term gets all zeros and so topic 0.
     """
-    mixed = model.transform(vectors)
-    return mixed.withColumn("topic_distribution", vector_to_array("topic_distribution")).withColumn(
-        "dominant_topic", argmax_index("topic_distribution")
-    )
+    likely, prior = model.likely(), model.prior
+
+    def mix(terms: pa.Array, counts: pa.Array) -> pa.Array:
+        shares = np.zeros((len(terms), len(prior)))
+        for docs, *block in blocks(terms.offsets.to_numpy(), terms.values.to_numpy(), counts.values.to_numpy()):
+            weights = settle(*block, likely, prior)
+            shares[docs] = (weights / weights.sum(axis=0)).T
+        return pa.ListArray.from_arrays(np.arange(len(terms) + 1, dtype=np.int32) * len(prior), shares.ravel())
+
+    counts = F.unwrap_udt(features)
+    mixed = vectors.withColumn("topic_distribution", F.arrow_udf(mix, "array<double>")(counts["indices"], counts["values"]))
+    return mixed.withColumn("dominant_topic", argmax_index("topic_distribution"))
 
 
 def dominant_topic(df: DataFrame, col: str = "embedding", out: str = "dominant_topic") -> DataFrame:
@@ -75,13 +155,13 @@ def keywords_from_weights(topic_terms: DataFrame, n: int = KEYWORDS_PER_TOPIC,
     )
 
 
-def model_topic_terms(model: LDAModel, vocabulary: DataFrame, n: int = KEYWORDS_PER_TOPIC) -> DataFrame:
+def model_topic_terms(model: FittedTopics, vocabulary: DataFrame, n: int = KEYWORDS_PER_TOPIC) -> DataFrame:
     """(topic, term, weight) rows of the ``n`` heaviest terms of each fitted topic."""
-    described = model.describeTopics(n)
-    exploded = described.select(
-        "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("_pos", "_tw")
-    ).select("topic", F.col("_tw.termIndices").alias("term_index"), F.col("_tw.termWeights").alias("weight"))
-    return exploded.join(F.broadcast(vocabulary.select("term_index", "term")), "term_index").select(
+    shares = model.terms / model.terms.sum(axis=1, keepdims=True)
+    heaviest = [(topic, int(term), float(row[term])) for topic, row in enumerate(shares)
+                for term in np.argsort(-row, kind="stable")[:n]]
+    rows = vocabulary.sparkSession.createDataFrame(heaviest, "topic int, term_index int, weight double")
+    return rows.join(F.broadcast(vocabulary.select("term_index", "term")), "term_index").select(
         "topic", "term", "weight"
     )
 

@@ -6,14 +6,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.operators.sentiment import NEUTRAL, classify_sentiment, label_sentiment, monthly_sentiment
 from bookpulse.operators.text import build_vocabulary, terms_of, with_terms
 from bookpulse.operators.topics import (
-    MAX_ITERATIONS, NO_KEYWORDS, NO_TOPIC, NUM_TOPICS, SEED, attach_topic_keywords, fit_topics,
+    MAX_ITERATIONS, NO_KEYWORDS, NO_TOPIC, NUM_TOPICS, SEED, FittedTopics, attach_topic_keywords, fit_topics,
     keywords_from_weights, model_topic_terms, term_vectors, topic_mixtures,
 )
 from bookpulse.plans.lake import Lake
@@ -27,13 +26,15 @@ log = logging.getLogger(__name__)
 ENRICHED_TABLE = "reviews_enriched_sample"
 MONTHLY_SENTIMENT_TABLE = "monthly_sentiment_summary_sample"
 ENRICHED_PARTITIONS = ("year", "month")
+# Tasks per core in each step of the topic fit.
+TASKS_PER_CORE = 2
 
 
 @dataclass
 class TopicModel:
     vocabulary: DataFrame
     vectors: DataFrame          # documents with count vectors (or the documents alone without a model)
-    model: LDAModel | None      # None when no term reaches the vocabulary
+    model: FittedTopics | None  # None when no term reaches the vocabulary
     k: int = NUM_TOPICS
 
 
@@ -44,10 +45,11 @@ def scored_terms(sample: DataFrame, lemmas: DataFrame, words: DataFrame, sentime
 
 def fit_review_topics(spark: SparkSession, docs: DataFrame, k: int = NUM_TOPICS,
                       max_iter: int = MAX_ITERATIONS, seed: int = SEED) -> TopicModel:
-    """Vocabulary, count vectors and the fitted LDA model for documents with terms.
+    """Vocabulary, count vectors and the fitted topic model for documents with terms.
 
     The documents are checkpointed first so that the text chain runs once. The
-    iterative fit reads a checkpoint of the count vectors alone.
+    iterative fit reads a checkpoint of the count vectors alone, spread evenly
+    because each of its steps waits for the slowest task.
     """
     docs = docs.checkpoint(eager=True)
     vocab_rows = build_vocabulary(docs).collect()
@@ -55,7 +57,8 @@ def fit_review_topics(spark: SparkSession, docs: DataFrame, k: int = NUM_TOPICS,
     if not vocab_rows:
         return TopicModel(vocabulary, docs, None, k)
     vectors = term_vectors(docs, vocabulary)
-    model = fit_topics(vectors.select("features").checkpoint(eager=True), k=k, max_iter=max_iter, seed=seed)
+    spread = vectors.select("features").repartition(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    model = fit_topics(spread.checkpoint(eager=True), k=k, max_iter=max_iter, seed=seed)
     return TopicModel(vocabulary, vectors, model, k)
 
 
