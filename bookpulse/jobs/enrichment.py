@@ -58,7 +58,7 @@ def enrich_with_trained_classifier(spark: SparkSession, source_dir: str) -> Data
     ratings of all reviews outside the sample and seeing only their text."""
     run = Run(spark, source_dir, "trained-sentiment")
     labelled = sampling.outside_sample(run.stored_base).select("text_processed", star_label().alias("label"))
-    return write_enriched_sample(run, fit_sentiment_model(labelled.checkpoint()))
+    return write_enriched_sample(run, fit_sentiment_model(labelled))
 
 
 def monthly_sentiment_summary(spark: SparkSession, source_dir: str) -> DataFrame:

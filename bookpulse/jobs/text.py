@@ -106,8 +106,7 @@ def train_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def fit_review_topics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit the fifteen-topic model; returns each topic's ten heaviest terms."""
     run = Run(spark, source_dir, "topic-model")
-    docs = _docs(run)
-    fitted = fit_topic_model(spark, docs)
+    fitted = fit_topic_model(spark, _terms(run))
     if fitted.model is None:
         return spark.createDataFrame([], "topic int, terms array<string>")
     described = topics.model_topic_terms(fitted.model, fitted.vocabulary, 10)
@@ -119,8 +118,7 @@ def fit_review_topics(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_topic_mixtures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Topic mixture and dominant topic of each review with terms."""
     run = Run(spark, source_dir, "topic-mixtures")
-    docs = _docs(run)
-    fitted = fit_topic_model(spark, docs)
+    fitted = fit_topic_model(spark, _terms(run))
     return mixtures_of(fitted).select(
         *KEYS, "topic_distribution", "dominant_topic"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookpulse.functions.lookup import sum_token_weights
-from bookpulse.operators.text import REVIEW_KEYS, normalize_tokens, tokenize
+from bookpulse.operators.text import REVIEW_KEYS, words_of
 
 POSITIVE = "positive"
 NEGATIVE = "negative"
@@ -20,6 +20,9 @@ NEUTRAL = "neutral"
 # Probability a label needs before it is used; below it a review is neutral.
 LABEL_THRESHOLD = 0.6
 
+# Tasks per core in each step of fitting a classifier.
+TASKS_PER_CORE = 2
+
 # Size of the hashed feature vector of a review.
 EMBEDDING_SIZE = 256
 
@@ -58,7 +61,7 @@ def monthly_sentiment(enriched: DataFrame) -> DataFrame:
 def embed_text(df: DataFrame, col: str = "text_processed", size: int = EMBEDDING_SIZE) -> DataFrame:
     """A fixed-length, L2-normalised vector of hashed term counts per review,
     as ``embedding`` (array of doubles)."""
-    tokens = normalize_tokens(tokenize(df, col, "_tokens"), "_tokens")
+    tokens = words_of(df, col, "_tokens")
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=size).transform(tokens)
     normed = Normalizer(inputCol="_tf", outputCol="_vec", p=2.0).transform(tf)
     return normed.withColumn("embedding", vector_to_array("_vec")).drop("_tokens", "_tf", "_vec")
@@ -70,27 +73,33 @@ def star_label(rating: str = "rating"):
     return F.when(r >= 4, F.lit(POSITIVE)).when(r <= 2, F.lit(NEGATIVE))
 
 
-def _tokens(df: DataFrame, col: str) -> DataFrame:
-    return normalize_tokens(tokenize(df, col, "_tokens"), "_tokens")
-
-
 def fit_sentiment_model(labelled: DataFrame, col: str = "text_processed", features: int = 1 << 16,
                         label: str = "label") -> PipelineModel:
     """Fit a logistic regression on hashed, IDF-weighted tokens of ``col`` with
-    ``label`` ('positive' or 'negative') as the target."""
-    train = _tokens(labelled, col).withColumn("_y", F.when(F.col(label) == POSITIVE, 1.0).otherwise(0.0))
+    ``label`` ('positive' or 'negative') as the target.
+
+    Fitting reads the token counts several times, so they are worked out once
+    and kept until it ends. They are spread evenly, because each step waits for
+    the slowest task.
+    """
+    tasks = TASKS_PER_CORE * labelled.sparkSession.sparkContext.defaultParallelism
+    spread = labelled.select(col, F.when(F.col(label) == POSITIVE, 1.0).otherwise(0.0).alias("_y")).repartition(tasks)
+    counter = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=features)
+    train = counter.transform(words_of(spread, col, "_tokens")).select("_tf", "_y").persist()
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=features),
         IDF(inputCol="_tf", outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_y", maxIter=50, regParam=0.01,
                            probabilityCol="_prob", predictionCol="_pred", rawPredictionCol="_raw"),
     ])
-    return pipeline.fit(train)
+    try:
+        return PipelineModel([counter, *pipeline.fit(train).stages])
+    finally:
+        train.unpersist()
 
 
 def apply_sentiment_model(df: DataFrame, model: PipelineModel, col: str = "text_processed") -> DataFrame:
     """Adds ``positive_probability`` and ``negative_probability`` from a fitted model."""
-    scored = model.transform(_tokens(df, col)).withColumn("positive_probability", vector_to_array("_prob")[1])
+    scored = model.transform(words_of(df, col, "_tokens")).withColumn("positive_probability", vector_to_array("_prob")[1])
     return scored.withColumn("negative_probability", F.lit(1.0) - F.col("positive_probability")).drop(
         "_tokens", "_tf", "_features", "_prob", "_pred", "_raw"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookpulse.functions.lookup import drop_tokens, replace_tokens
-from bookpulse.functions.strings import ascii_word_chars, whitespace_tokens
+from bookpulse.functions.strings import ascii_word_chars, ascii_words, whitespace_tokens
 
 REVIEW_KEYS = ("user_id", "asin")
 
@@ -34,6 +34,11 @@ def normalize_tokens(df: DataFrame, col: str = "tokens") -> DataFrame:
     return df.withColumn(col, F.filter(cleaned, lambda t: t != F.lit("")))
 
 
+def words_of(df: DataFrame, col: str = "text_processed", out: str = "tokens") -> DataFrame:
+    """The same tokens as ``tokenize`` and ``normalize_tokens`` give, in one step."""
+    return df.withColumn(out, ascii_words(col))
+
+
 def lemmatize(df: DataFrame, lemmas: DataFrame, col: str = "tokens",
               form: str = "form", lemma: str = "lemma") -> DataFrame:
     """Replace tokens equal to a dictionary form by its lemma."""
@@ -49,7 +54,7 @@ def remove_stopwords(df: DataFrame, words: DataFrame, col: str = "tokens", out:
 def terms_of(df: DataFrame, lemmas: DataFrame, words: DataFrame, col: str = "text_processed") -> DataFrame:
     """Tokenize, normalise, lemmatise and remove stop words into ``terms``
     (every row kept, possibly with an empty array)."""
-    tokens = normalize_tokens(tokenize(df, col))
+    tokens = words_of(df, col)
     return remove_stopwords(lemmatize(tokens, lemmas), words).drop("tokens")
 
 

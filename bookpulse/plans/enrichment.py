@@ -45,13 +45,14 @@ def scored_terms(sample: DataFrame, lemmas: DataFrame, words: DataFrame, sentime
 
 def fit_review_topics(spark: SparkSession, docs: DataFrame, k: int = NUM_TOPICS,
                       max_iter: int = MAX_ITERATIONS, seed: int = SEED) -> TopicModel:
-    """Vocabulary, count vectors and the fitted topic model for documents with terms.
+    """Vocabulary, count vectors and the fitted topic model for the documents that have terms.
 
-    The documents are checkpointed first so that the text chain runs once. The
+    The documents are checkpointed first so that the text chain runs once; a
+    filter on the terms before that would work them out a second time. The
     iterative fit reads a checkpoint of the count vectors alone, spread evenly
     because each of its steps waits for the slowest task.
     """
-    docs = docs.checkpoint(eager=True)
+    docs = with_terms(docs.checkpoint(eager=True))
     vocab_rows = build_vocabulary(docs).collect()
     vocabulary = spark.createDataFrame(vocab_rows, "term string, term_index int, term_count bigint, doc_count bigint")
     if not vocab_rows:
@@ -85,7 +86,7 @@ def enrich_sample(spark: SparkSession, sample: DataFrame, lemmas: DataFrame, wor
                   sentiment: DataFrame | PipelineModel, k: int = NUM_TOPICS, max_iter: int = MAX_ITERATIONS,
                   seed: int = SEED) -> tuple[DataFrame, TopicModel]:
     """The enriched rows (sample rows with at least one term) and the topic model."""
-    docs = with_terms(scored_terms(sample, lemmas, words, sentiment))
+    docs = scored_terms(sample, lemmas, words, sentiment)
     topics = fit_review_topics(spark, docs, k, max_iter, seed)
     if topics.model is None:
         # No vocabulary, so no mixture: the topic defaults apply.
